@@ -12,12 +12,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import decode as dec
+from ..operators import documents as doc
+from ..operators import generate as gen
 from ..operators import latest as lat
+from ..operators import publish as pub
 from ..operators import running as run
 from ..operators import totals as tot
+from ..operators import upsert as ups
+from ..schema import (
+    CATEGORY_TOTALS_KEY,
+    CATEGORY_TOTALS_SCHEMA,
+    COLUMNS,
+    DAY_TOTALS_KEY,
+    DAY_TOTALS_SCHEMA,
+    INDEX_SCHEMA,
+    MONTH_TOTALS_KEY,
+    MONTH_TOTALS_SCHEMA,
+    TRANSACTION_SCHEMA,
+    TRANSACTIONS_KEY,
+    VALUE_COLUMNS,
+)
 from ..session import new_work_folder, use_utc
 from ..sources.files import write_folder
+from ..sources.keyed import KeyedTable
 from ..sources.tables import read_messages, read_table
+from . import backfill
 
 
 def _accepted(
@@ -137,3 +156,156 @@ def totals_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     computed = tot.sales_by_day(_accepted(spark, tables_dir, columns=_TOTALS_COLUMNS))
     drift = tot.totals_drift(stored, computed, ["transaction_date"])
     return drift
+
+
+# Documents ------------------------------------------------------------------
+
+# Mapping the reindexed copy declares: its sale date is UTC text to the second.
+REINDEX_MAPPING = (
+    '{"mappings":{"properties":{"transactionDate":'
+    '{"type":"date","format":"yyyy-MM-dd\'T\'HH:mm:ss"}}}}'
+)
+
+
+def _search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The existing search index, or no documents when it does not exist."""
+    try:
+        return read_table(spark, tables_dir, "search_docs")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return spark.createDataFrame([], INDEX_SCHEMA)
+        raise
+
+
+def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One search document per transaction id, from its latest version."""
+    return doc.encode_documents(_latest(spark, tables_dir))
+
+
+def startup_reindex(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Copy the search index with dates as UTC text; reject documents without one.
+
+    Writes the target (keyed by ``doc_id``), its mapping and the rejects under
+    a fresh folder, and returns the copied documents.
+    """
+    use_utc(spark)
+    copied, rejected = doc.reindex_documents(_search_docs(spark, tables_dir))
+    folder = new_work_folder(spark, "reindex")
+    spark.createDataFrame([(REINDEX_MAPPING,)], "mapping string").write.mode("overwrite").json(
+        f"{folder}/mapping"
+    )
+    write_folder(rejected, f"{folder}/rejected")
+    return write_folder(copied, f"{folder}/index")
+
+
+def index_documents_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index with the latest documents merged in, written as a new folder."""
+    index = _search_docs(spark, tables_dir)
+    merged = doc.merge_documents(index, doc.encode_documents(_latest(spark, tables_dir)))
+    return write_folder(merged, new_work_folder(spark, "index"))
+
+
+def index_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids on which the search index and the transactions table disagree."""
+    use_utc(spark)
+    return doc.index_table_drift(
+        _search_docs(spark, tables_dir), read_table(spark, tables_dir, "stored_transactions")
+    )
+
+
+# Publishing and synthetic data ---------------------------------------------
+
+
+def publish_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored transactions as keyed wire-form messages, written to a folder."""
+    use_utc(spark)
+    messages = pub.publish_transactions(read_table(spark, tables_dir, "stored_transactions"))
+    return write_folder(messages, new_work_folder(spark, "published"))
+
+
+# Seed of the synthetic jobs over a tables folder.
+SYNTHETIC_SEED = 42
+
+
+def _synthetic_count(spark: SparkSession, tables_dir: str) -> int:
+    """As many synthetic sales as the topic holds messages."""
+    return read_messages(spark, tables_dir).count()
+
+
+def generate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic sales from the product catalogue, as many as the topic has messages."""
+    use_utc(spark)
+    catalogue = read_table(spark, tables_dir, "product_catalogue")
+    return gen.generate_transactions(
+        spark, catalogue, _synthetic_count(spark, tables_dir), SYNTHETIC_SEED
+    )
+
+
+def sales_message_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Synthetic sales published as keyed messages, written to a folder."""
+    tx = generate_transactions(spark, tables_dir)
+    return write_folder(pub.publish_transactions(tx), new_work_folder(spark, "produced"))
+
+
+# Upserts --------------------------------------------------------------------
+
+
+def _stored_table(
+    spark: SparkSession, tables_dir: str, name: str, schema, key: list[str]
+) -> KeyedTable:
+    """A copy of a stored table as a keyed table in a fresh folder (version 0)."""
+    table = KeyedTable(spark, new_work_folder(spark, name), schema, key)
+    table.create_if_missing(read_table(spark, tables_dir, name))
+    return table
+
+
+def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored transactions table after merging the latest decoded versions."""
+    table = _stored_table(spark, tables_dir, "stored_transactions", TRANSACTION_SCHEMA, TRANSACTIONS_KEY)
+    batch = _latest(spark, tables_dir).select(*COLUMNS)
+    return table.merge(batch, version=1)
+
+
+def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many ids the transaction upsert inserts, updates or leaves unchanged."""
+    use_utc(spark)
+    target = read_table(spark, tables_dir, "stored_transactions")
+    batch = _latest(spark, tables_dir).select(*COLUMNS)
+    return ups.change_summary(target, batch, TRANSACTIONS_KEY, VALUE_COLUMNS)
+
+
+def upsert_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored category totals after writing the all-time category totals."""
+    table = _stored_table(
+        spark, tables_dir, "stored_category_totals", CATEGORY_TOTALS_SCHEMA, CATEGORY_TOTALS_KEY
+    )
+    return table.merge(sales_by_category(spark, tables_dir), version=1)
+
+
+def upsert_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored month totals after writing the all-time month totals."""
+    table = _stored_table(
+        spark, tables_dir, "stored_month_totals", MONTH_TOTALS_SCHEMA, MONTH_TOTALS_KEY
+    )
+    return table.merge(sales_by_month(spark, tables_dir), version=1)
+
+
+def upsert_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored day totals after writing the all-time day totals."""
+    table = _stored_table(spark, tables_dir, "stored_day_totals", DAY_TOTALS_SCHEMA, DAY_TOTALS_KEY)
+    return table.merge(sales_by_day(spark, tables_dir), version=1)
+
+
+# Backfill -------------------------------------------------------------------
+
+
+def batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replay the whole topic once into fresh tables, a fresh index and a quarantine.
+
+    The topic is decoded once; the decoded rows are saved in the shared
+    folder and every output is derived from that copy. Returns one row per
+    output with its row count and grand total.
+    """
+    use_utc(spark)
+    folder = new_work_folder(spark, "backfill")
+    return backfill.replay_topic(read_messages(spark, tables_dir), folder)

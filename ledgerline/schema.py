@@ -96,3 +96,12 @@ TRANSACTIONS_KEY = ["transaction_id"]
 CATEGORY_TOTALS_KEY = ["transaction_date", "category"]
 MONTH_TOTALS_KEY = ["year", "month"]
 DAY_TOTALS_KEY = ["transaction_date"]
+
+# The search index as the jobs keep it: one document per id with its version.
+STORED_INDEX_SCHEMA = T.StructType(
+    [
+        T.StructField("doc_id", T.StringType(), True),
+        T.StructField("doc", T.StringType(), True),
+        T.StructField("doc_version", T.LongType(), True),
+    ]
+)
