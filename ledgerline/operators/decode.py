@@ -198,7 +198,11 @@ classified AS (
       WHEN len(list_filter(names, lambda x: NOT list_contains(['transactionId', 'productId',
              'productName', 'productBrand', 'productCategory', 'productPrice',
              'productQuantity', 'totalAmount', 'currency', 'paymentMethod',
-             'customerId', 'transactionDate'], x))) > 0 THEN 'unknown field'
+             'customerId', 'transactionDate'], x))) > 0
+        THEN 'unknown field ' || list_filter(names, lambda x: NOT list_contains(['transactionId',
+             'productId', 'productName', 'productBrand', 'productCategory', 'productPrice',
+             'productQuantity', 'totalAmount', 'currency', 'paymentMethod', 'customerId',
+             'transactionDate'], x))[1]
       WHEN t_id IS NULL THEN 'missing transactionId'
       WHEN t_cat IS NULL THEN 'missing productCategory'
       WHEN COALESCE(length(t_id) > 255, FALSE) OR COALESCE(length(t_name) > 255, FALSE)
@@ -231,12 +235,3 @@ latest AS (
   QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY seq DESC) = 1
 )
 """
-
-DECODE_TRANSACTIONS_SQL = "WITH " + CLASSIFIED_MESSAGES_SQL + "SELECT * FROM decoded"
-
-QUARANTINE_MESSAGES_SQL = (
-    "WITH "
-    + CLASSIFIED_MESSAGES_SQL
-    + "SELECT DISTINCT ON (seq) seq, msg_key, msg_value, reason "
-    + "FROM classified WHERE reason IS NOT NULL ORDER BY seq"
-)

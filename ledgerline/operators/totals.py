@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from ..functions.dates import utc_date
 from ..functions.money import sum_money, to_cents
 
-TS = F.col("transaction_date")
+
+def _ts():
+    return F.col("transaction_date")
 
 
 def sales_by_category(tx: DataFrame) -> DataFrame:
@@ -30,14 +32,14 @@ def sales_by_category(tx: DataFrame) -> DataFrame:
     amounts leaves it, not the earliest sale date.
     """
     return tx.groupBy(F.col("product_category").alias("category")).agg(
-        F.min_by(utc_date(TS), F.col("seq")).alias("transaction_date"),
+        F.min_by(utc_date(_ts()), F.col("seq")).alias("transaction_date"),
         sum_money(F.col("total_amount")).alias("total_sales"),
     ).select("transaction_date", "category", "total_sales")
 
 
 def sales_by_month(tx: DataFrame) -> DataFrame:
     """Total per UTC calendar year and month of the sale."""
-    day = utc_date(TS)
+    day = utc_date(_ts())
     return tx.groupBy(
         F.year(day).cast("int").alias("year"), F.month(day).cast("int").alias("month")
     ).agg(sum_money(F.col("total_amount")).alias("total_sales"))
@@ -45,7 +47,7 @@ def sales_by_month(tx: DataFrame) -> DataFrame:
 
 def sales_by_day(tx: DataFrame) -> DataFrame:
     """Total per UTC calendar date of the sale; dates without sales have no row."""
-    return tx.groupBy(utc_date(TS).alias("transaction_date")).agg(
+    return tx.groupBy(utc_date(_ts()).alias("transaction_date")).agg(
         sum_money(F.col("total_amount")).alias("total_sales")
     )
 
@@ -53,7 +55,7 @@ def sales_by_day(tx: DataFrame) -> DataFrame:
 def sales_by_day_category(tx: DataFrame) -> DataFrame:
     """Total per UTC sale date and exact category string."""
     return tx.groupBy(
-        utc_date(TS).alias("transaction_date"), F.col("product_category").alias("category")
+        utc_date(_ts()).alias("transaction_date"), F.col("product_category").alias("category")
     ).agg(sum_money(F.col("total_amount")).alias("total_sales"))
 
 
@@ -64,7 +66,7 @@ def totals_by_grain(tx: DataFrame) -> DataFrame:
     columns a grain does not use are null. The three groupings share one scan
     and one shuffle (grouping sets).
     """
-    day = utc_date(TS)
+    day = utc_date(_ts())
     keyed = tx.select(
         F.col("product_category").alias("category"),
         day.alias("day"),
@@ -110,7 +112,7 @@ def grain_totals_check(all_messages: DataFrame, latest: DataFrame) -> DataFrame:
     grains = {0b0111: "category", 0b1001: "month", 0b1110: "day", 0b0110: "day_category"}
     parts = []
     for basis, tx in (("all_messages", all_messages), ("latest_per_id", latest)):
-        day = utc_date(TS)
+        day = utc_date(_ts())
         keyed = tx.select(
             F.col("product_category").alias("category"),
             F.year(day).cast("int").alias("year"),
@@ -142,7 +144,7 @@ def rebuild_totals_from_table(transactions: DataFrame) -> DataFrame:
 
     The table has no arrival order, so category rows carry a null date.
     """
-    day = utc_date(TS)
+    day = utc_date(_ts())
     keyed = transactions.select(
         F.col("product_category").alias("category"),
         day.alias("day"),
