@@ -58,17 +58,17 @@ def _running_sum(rows: DataFrame, key: list[str], out: str, dedupe: bool) -> Dat
         *part, F.coalesce(F.sum("_chunk_sum").over(earlier), F.lit(0)).alias("_before")
     )
     joined = rows.join(before, on=part, how="inner")
-    return joined.withColumn(out, (F.col("_within") + F.col("_before")).cast("double")).drop(
+    return joined.withColumn(out, F.col("_within") + F.col("_before")).drop(
         "_within", "_chunk_sum", "_before"
     )
 
 
-def running_totals(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
-    """Per message: its category's, UTC month's and UTC day's total so far.
+def running_sums(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
+    """Running totals as exact decimals, with each message's grouping keys.
 
-    ``tx`` holds decoded transactions; copies of a message (same ``seq``) count
-    once. Totals include the message itself and every earlier ``seq`` with the
-    same key; repeated transaction ids count each time.
+    Columns: seq, transaction_id, product_category, _year, _month, _day,
+    _cents and the three ``*_total`` columns. Copies of a message (same
+    ``seq``) count once.
     """
     day = utc_date(F.col("transaction_date"))
     rows = tx.select(
@@ -83,4 +83,19 @@ def running_totals(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
     )
     for i, (out, key) in enumerate(GRAINS):
         rows = _running_sum(rows, key, out, dedupe=(i == 0))
-    return rows.select("seq", "transaction_id", "category_total", "month_total", "day_total")
+    return rows.drop("_chunk")
+
+
+def running_totals(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
+    """Per message: its category's, UTC month's and UTC day's total so far.
+
+    ``tx`` holds decoded transactions; copies of a message (same ``seq``) count
+    once. Totals include the message itself and every earlier ``seq`` with the
+    same key; repeated transaction ids count each time.
+    """
+    sums = running_sums(tx, chunk_span)
+    return sums.select(
+        "seq",
+        "transaction_id",
+        *[F.col(out).cast("double").alias(out) for out, _ in GRAINS],
+    )

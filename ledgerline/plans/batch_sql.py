@@ -11,69 +11,69 @@ from __future__ import annotations
 from ..operators.decode import CLASSIFIED_MESSAGES_SQL
 
 
-def _with_decoded(body: str) -> str:
+def with_decoded(body: str) -> str:
     return "WITH " + CLASSIFIED_MESSAGES_SQL + ", " + body
 
 
 # Reusable pieces: totals over decoded (all messages) or latest (one per id).
-_CENTS = "CAST(total_amount AS DECIMAL(18,2))"
+CENTS_SQL = "CAST(total_amount AS DECIMAL(18,2))"
 
 
-def _by_category(source: str) -> str:
+def by_category_sql(source: str) -> str:
     return f"""
 SELECT CAST(arg_min(transaction_date, seq) AS DATE) AS transaction_date,
        product_category AS category,
-       CAST(SUM({_CENTS}) AS DOUBLE) AS total_sales
+       CAST(SUM({CENTS_SQL}) AS DOUBLE) AS total_sales
 FROM {source} GROUP BY product_category"""
 
 
-def _by_month(source: str) -> str:
+def by_month_sql(source: str) -> str:
     return f"""
 SELECT CAST(year(transaction_date) AS INTEGER) AS year,
        CAST(month(transaction_date) AS INTEGER) AS month,
-       CAST(SUM({_CENTS}) AS DOUBLE) AS total_sales
+       CAST(SUM({CENTS_SQL}) AS DOUBLE) AS total_sales
 FROM {source} GROUP BY 1, 2"""
 
 
-def _by_day(source: str) -> str:
+def by_day_sql(source: str) -> str:
     return f"""
 SELECT CAST(transaction_date AS DATE) AS transaction_date,
-       CAST(SUM({_CENTS}) AS DOUBLE) AS total_sales
+       CAST(SUM({CENTS_SQL}) AS DOUBLE) AS total_sales
 FROM {source} GROUP BY 1"""
 
 
-def _by_day_category(source: str) -> str:
+def by_day_category_sql(source: str) -> str:
     return f"""
 SELECT CAST(transaction_date AS DATE) AS transaction_date,
        product_category AS category,
-       CAST(SUM({_CENTS}) AS DOUBLE) AS total_sales
+       CAST(SUM({CENTS_SQL}) AS DOUBLE) AS total_sales
 FROM {source} GROUP BY 1, 2"""
 
 
-DECODE_TRANSACTIONS_SQL = _with_decoded("x AS (SELECT 1) SELECT * FROM decoded")
+DECODE_TRANSACTIONS_SQL = with_decoded("x AS (SELECT 1) SELECT * FROM decoded")
 
-QUARANTINE_MESSAGES_SQL = _with_decoded(
+QUARANTINE_MESSAGES_SQL = with_decoded(
     "x AS (SELECT 1) SELECT DISTINCT ON (seq) seq, msg_key, msg_value, reason "
     "FROM classified WHERE reason IS NOT NULL ORDER BY seq"
 )
 
-LATEST_TRANSACTIONS_SQL = _with_decoded("x AS (SELECT 1) SELECT * FROM latest")
+LATEST_TRANSACTIONS_SQL = with_decoded("x AS (SELECT 1) SELECT * FROM latest")
 
-SALES_BY_CATEGORY_SQL = _with_decoded("x AS (SELECT 1)" + _by_category("decoded"))
-SALES_BY_MONTH_SQL = _with_decoded("x AS (SELECT 1)" + _by_month("decoded"))
-SALES_BY_DAY_SQL = _with_decoded("x AS (SELECT 1)" + _by_day("decoded"))
-SALES_BY_DAY_CATEGORY_SQL = _with_decoded("x AS (SELECT 1)" + _by_day_category("decoded"))
+SALES_BY_CATEGORY_SQL = with_decoded("x AS (SELECT 1)" + by_category_sql("decoded"))
+SALES_BY_MONTH_SQL = with_decoded("x AS (SELECT 1)" + by_month_sql("decoded"))
+SALES_BY_DAY_SQL = with_decoded("x AS (SELECT 1)" + by_day_sql("decoded"))
+SALES_BY_DAY_CATEGORY_SQL = with_decoded("x AS (SELECT 1)" + by_day_category_sql("decoded"))
 
-RECONCILED_SALES_BY_CATEGORY_SQL = _with_decoded("x AS (SELECT 1)" + _by_category("latest"))
-RECONCILED_SALES_BY_MONTH_SQL = _with_decoded("x AS (SELECT 1)" + _by_month("latest"))
-RECONCILED_SALES_BY_DAY_SQL = _with_decoded("x AS (SELECT 1)" + _by_day("latest"))
-RECONCILED_SALES_BY_DAY_CATEGORY_SQL = _with_decoded(
-    "x AS (SELECT 1)" + _by_day_category("latest")
+RECONCILED_SALES_BY_CATEGORY_SQL = with_decoded("x AS (SELECT 1)" + by_category_sql("latest"))
+RECONCILED_SALES_BY_MONTH_SQL = with_decoded("x AS (SELECT 1)" + by_month_sql("latest"))
+RECONCILED_SALES_BY_DAY_SQL = with_decoded("x AS (SELECT 1)" + by_day_sql("latest"))
+RECONCILED_SALES_BY_DAY_CATEGORY_SQL = with_decoded(
+    "x AS (SELECT 1)" + by_day_category_sql("latest")
 )
 
-RUNNING_TOTALS_SQL = _with_decoded(f"""
+RUNNING_TOTALS_SQL = with_decoded(f"""
 c AS (SELECT seq, transaction_id, product_category, CAST(transaction_date AS DATE) AS d,
-             year(transaction_date) AS y, month(transaction_date) AS m, {_CENTS} AS cents
+             year(transaction_date) AS y, month(transaction_date) AS m, {CENTS_SQL} AS cents
       FROM decoded)
 SELECT seq, transaction_id,
   CAST(SUM(cents) OVER (PARTITION BY product_category ORDER BY seq
@@ -84,14 +84,14 @@ SELECT seq, transaction_id,
                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS day_total
 FROM c""")
 
-REPEATED_TRANSACTION_IDS_SQL = _with_decoded(f"""
+REPEATED_TRANSACTION_IDS_SQL = with_decoded(f"""
 x AS (SELECT 1)
 SELECT transaction_id, COUNT(*) AS messages,
   COUNT(DISTINCT {{'a': product_id, 'b': product_name, 'c': product_brand, 'd': product_category,
                    'e': product_price, 'f': product_quantity, 'g': total_amount, 'h': currency,
                    'i': payment_method, 'j': customer_id, 'k': transaction_date}}) AS versions,
   MIN(seq) AS first_seq, MAX(seq) AS last_seq,
-  CAST(SUM({_CENTS}) - arg_max({_CENTS}, seq) AS DOUBLE) AS extra_amount
+  CAST(SUM({CENTS_SQL}) - arg_max({CENTS_SQL}, seq) AS DOUBLE) AS extra_amount
 FROM decoded GROUP BY transaction_id HAVING COUNT(*) >= 2""")
 
 COMPACT_TOPIC_SQL = """
@@ -101,15 +101,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY msg_key ORDER BY seq DESC) AS rn
       FROM sale_messages WHERE msg_key IS NOT NULL)
 WHERE rn = 1 AND msg_value IS NOT NULL"""
 
-_DOC_OBJECT = """json_object('transactionId', transaction_id, 'productId', product_id,
+DOC_OBJECT_SQL = """json_object('transactionId', transaction_id, 'productId', product_id,
   'productName', product_name, 'productBrand', product_brand,
   'productCategory', product_category, 'productPrice', product_price,
   'productQuantity', product_quantity, 'totalAmount', total_amount,
   'currency', currency, 'paymentMethod', payment_method, 'customerId', customer_id,
   'transactionDate', epoch_ms(transaction_date))"""
 
-ENCODE_DOCUMENTS_SQL = _with_decoded(
-    f"x AS (SELECT 1) SELECT transaction_id AS id, CAST({_DOC_OBJECT} AS VARCHAR) AS doc FROM latest"
+ENCODE_DOCUMENTS_SQL = with_decoded(
+    f"x AS (SELECT 1) SELECT transaction_id AS id, CAST({DOC_OBJECT_SQL} AS VARCHAR) AS doc FROM latest"
 )
 
 _DATE_TOKEN = r"""'"transactionDate"\s*:\s*(-?[0-9]+)(\s*[,}])'"""
@@ -130,8 +130,8 @@ SELECT doc_id,
                                       '%Y-%m-%dT%H:%M:%S') || '"\\2') AS doc
 FROM ok"""
 
-INDEX_DOCUMENTS_MERGE_SQL = _with_decoded(f"""
-n AS (SELECT transaction_id AS doc_id, CAST({_DOC_OBJECT} AS VARCHAR) AS doc FROM latest)
+INDEX_DOCUMENTS_MERGE_SQL = with_decoded(f"""
+n AS (SELECT transaction_id AS doc_id, CAST({DOC_OBJECT_SQL} AS VARCHAR) AS doc FROM latest)
 SELECT COALESCE(n.doc_id, s.doc_id) AS doc_id,
   CASE WHEN n.doc_id IS NOT NULL THEN n.doc ELSE s.doc END AS doc,
   CASE WHEN n.doc_id IS NOT NULL THEN COALESCE(s.doc_version, 0) + 1
@@ -198,21 +198,21 @@ SELECT transaction_id AS msg_key,
     'transactionDate', strftime(timezone('UTC', transaction_date), '%Y-%m-%d')) AS VARCHAR) AS msg_value
 FROM stored_transactions"""
 
-BATCH_BACKFILL_SQL = _with_decoded(f"""
+BATCH_BACKFILL_SQL = with_decoded(f"""
 q AS (SELECT DISTINCT seq FROM classified WHERE reason IS NOT NULL)
-SELECT 'transactions' AS output, COUNT(*) AS rows, CAST(SUM({_CENTS}) AS DOUBLE) AS grand_total FROM latest
+SELECT 'transactions' AS output, COUNT(*) AS rows, CAST(SUM({CENTS_SQL}) AS DOUBLE) AS grand_total FROM latest
 UNION ALL SELECT 'sales_by_category', COUNT(*), CAST(SUM(CAST(total_sales AS DECIMAL(18,2))) AS DOUBLE)
-  FROM ({_by_category("decoded")})
+  FROM ({by_category_sql("decoded")})
 UNION ALL SELECT 'sales_by_month', COUNT(*), CAST(SUM(CAST(total_sales AS DECIMAL(18,2))) AS DOUBLE)
-  FROM ({_by_month("decoded")})
+  FROM ({by_month_sql("decoded")})
 UNION ALL SELECT 'sales_by_day', COUNT(*), CAST(SUM(CAST(total_sales AS DECIMAL(18,2))) AS DOUBLE)
-  FROM ({_by_day("decoded")})
-UNION ALL SELECT 'transactions_index', COUNT(*), CAST(SUM({_CENTS}) AS DOUBLE) FROM latest
+  FROM ({by_day_sql("decoded")})
+UNION ALL SELECT 'transactions_index', COUNT(*), CAST(SUM({CENTS_SQL}) AS DOUBLE) FROM latest
 UNION ALL SELECT 'quarantine', COUNT(*), CAST(NULL AS DOUBLE) FROM q""")
 
 REBUILD_TOTALS_FROM_TABLE_SQL = f"""
 WITH t AS (SELECT product_category, CAST(timezone('UTC', transaction_date) AS DATE) AS d,
-                  {_CENTS} AS cents FROM stored_transactions)
+                  {CENTS_SQL} AS cents FROM stored_transactions)
 SELECT 'day' AS grain, d AS transaction_date, CAST(NULL AS INTEGER) AS year,
        CAST(NULL AS INTEGER) AS month, CAST(NULL AS VARCHAR) AS category,
        CAST(SUM(cents) AS DOUBLE) AS total_sales FROM t GROUP BY d
@@ -223,8 +223,8 @@ UNION ALL
 SELECT 'category', NULL, NULL, NULL, product_category, CAST(SUM(cents) AS DOUBLE)
 FROM t GROUP BY product_category"""
 
-TOTALS_TABLE_DRIFT_SQL = _with_decoded(f"""
-c AS ({_by_day("decoded")})
+TOTALS_TABLE_DRIFT_SQL = with_decoded(f"""
+c AS ({by_day_sql("decoded")})
 SELECT COALESCE(s.transaction_date, c.transaction_date) AS transaction_date,
        s.total_sales AS stored_total, c.total_sales AS computed_total
 FROM stored_day_totals s FULL OUTER JOIN c ON s.transaction_date = c.transaction_date
@@ -235,10 +235,10 @@ WHERE s.total_sales IS NULL OR c.total_sales IS NULL
 def _grain_rows(basis: str, source: str) -> str:
     parts = []
     for grain, body in (
-        ("category", _by_category(source)),
-        ("month", _by_month(source)),
-        ("day", _by_day(source)),
-        ("day_category", _by_day_category(source)),
+        ("category", by_category_sql(source)),
+        ("month", by_month_sql(source)),
+        ("day", by_day_sql(source)),
+        ("day_category", by_day_category_sql(source)),
     ):
         parts.append(
             f"SELECT '{basis}' AS basis, '{grain}' AS grain, COUNT(*) AS groups, "
@@ -247,7 +247,7 @@ def _grain_rows(basis: str, source: str) -> str:
     return " UNION ALL ".join(parts)
 
 
-GRAIN_TOTALS_CHECK_SQL = _with_decoded(
+GRAIN_TOTALS_CHECK_SQL = with_decoded(
     "x AS (SELECT 1) "
     + _grain_rows("all_messages", "decoded")
     + " UNION ALL "
@@ -260,14 +260,14 @@ _TX_COLUMNS = (
     "customer_id, transaction_date"
 )
 
-UPSERT_TRANSACTIONS_SQL = _with_decoded(f"""
+UPSERT_TRANSACTIONS_SQL = with_decoded(f"""
 x AS (SELECT 1)
 SELECT {_TX_COLUMNS.replace('transaction_date', "timezone('UTC', transaction_date) AS transaction_date")}
 FROM stored_transactions s
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.transaction_id = s.transaction_id)
 UNION ALL SELECT {_TX_COLUMNS} FROM latest""")
 
-UPSERT_CHANGE_SUMMARY_SQL = _with_decoded("""
+UPSERT_CHANGE_SUMMARY_SQL = with_decoded("""
 j AS (
   SELECT CASE
     WHEN s.transaction_id IS NULL THEN 'inserted'
@@ -296,14 +296,14 @@ SELECT s.* FROM {stored} s WHERE NOT EXISTS (SELECT 1 FROM b WHERE {match})
 UNION ALL SELECT * FROM b"""
 
 
-UPSERT_SALES_BY_CATEGORY_SQL = _with_decoded(
-    _upsert_totals("stored_category_totals", _by_category("decoded"), ["transaction_date", "category"])
+UPSERT_SALES_BY_CATEGORY_SQL = with_decoded(
+    _upsert_totals("stored_category_totals", by_category_sql("decoded"), ["transaction_date", "category"])
 )
-UPSERT_SALES_BY_MONTH_SQL = _with_decoded(
-    _upsert_totals("stored_month_totals", _by_month("decoded"), ["year", "month"])
+UPSERT_SALES_BY_MONTH_SQL = with_decoded(
+    _upsert_totals("stored_month_totals", by_month_sql("decoded"), ["year", "month"])
 )
-UPSERT_SALES_BY_DAY_SQL = _with_decoded(
-    _upsert_totals("stored_day_totals", _by_day("decoded"), ["transaction_date"])
+UPSERT_SALES_BY_DAY_SQL = with_decoded(
+    _upsert_totals("stored_day_totals", by_day_sql("decoded"), ["transaction_date"])
 )
 
 # Statement per batch job name.

@@ -32,16 +32,20 @@ class KeyedTable:
     def _data(self, version: int) -> str:
         return f"{self.path}/data/version={version}"
 
-    def committed_version(self) -> int | None:
-        """Highest committed version, or None when the table does not exist yet."""
+    def committed_versions(self) -> list[int]:
+        """All committed versions, ascending; empty when the table does not exist."""
         try:
             commits = self.spark.read.parquet(f"{self.path}/commits")
         except Exception as err:  # a missing folder is an empty table
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
+                return []
             raise
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None else row["v"]
+        return sorted(r["version"] for r in commits.select("version").distinct().collect())
+
+    def committed_version(self, before: int | None = None) -> int | None:
+        """Highest committed version (below ``before`` if given), or None."""
+        versions = [v for v in self.committed_versions() if before is None or v < before]
+        return versions[-1] if versions else None
 
     def create_if_missing(self, initial: DataFrame | None = None) -> int:
         """Create the table (version 0) from ``initial`` rows, or empty. Returns its version."""
@@ -66,8 +70,15 @@ class KeyedTable:
         marker = self.spark.range(1).select(F.lit(True).alias("committed"))
         marker.write.mode("overwrite").parquet(f"{self.path}/commits/version={version}")
 
+    def base_for(self, version: int) -> DataFrame:
+        """The table a write of ``version`` starts from: the latest committed before it."""
+        before = self.committed_version(before=version)
+        return self.read(before) if before is not None else self.spark.createDataFrame([], self.schema)
+
     def merge(self, batch: DataFrame, version: int) -> DataFrame:
-        """Upsert ``batch`` into version ``version - 1``, writing ``version``."""
-        base = self.read(version - 1)
-        self.write_version(merge_by_key(base, batch, self.key), version)
+        """Upsert ``batch`` into the latest version before ``version``, writing ``version``.
+
+        Replaying the same batch with the same version rewrites the same rows.
+        """
+        self.write_version(merge_by_key(self.base_for(version), batch, self.key), version)
         return self.read(version)
