@@ -4,8 +4,12 @@ A plain cumulative window partitioned by category would put a whole category
 in one task, and a category can hold a third of all sales. Instead ``seq`` is
 cut into chunks. Within a (key, chunk) partition the window is small; the
 totals of earlier chunks of the same key come from a compact table of chunk
-sums with a prefix sum over chunks. Both sides of that join come from the
-same shuffle, which Spark reuses instead of recomputing the input.
+sums (a partial aggregation) with a prefix sum over chunks, joined back on
+(key, chunk).
+
+The narrow decoded rows are saved once in the checkpoint folder, so the
+three grains and their chunk sums read that copy instead of decoding the
+messages again.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
 from ..functions.money import to_cents
+from ..session import cut_lineage
 
 # Messages per chunk the chunk width aims at.
 TARGET_CHUNK_ROWS = 1 << 20
@@ -41,26 +46,18 @@ def choose_chunk_span(messages: DataFrame, target_rows: int = TARGET_CHUNK_ROWS)
     return max(1, -(-width // chunks))
 
 
-def _running_sum(rows: DataFrame, key: list[str], out: str, dedupe: bool) -> DataFrame:
+def _running_sum(rows: DataFrame, base: DataFrame, key: list[str], out: str) -> DataFrame:
+    """Add ``out``: the running sum of ``_cents`` per ``key`` in ``seq`` order."""
     part = [*key, "_chunk"]
-    if dedupe:
-        # Copies of one message share seq, key and chunk, so they meet here.
-        first = Window.partitionBy(*part, "seq").orderBy("seq")
-        rows = rows.withColumn("_copy", F.row_number().over(first)).filter("_copy = 1").drop("_copy")
     upto = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*part)
-    rows = rows.withColumn("_within", F.sum("_cents").over(upto)).withColumn(
-        "_chunk_sum", F.sum("_cents").over(whole)
-    )
-    chunks = rows.select(*part, "_chunk_sum").dropDuplicates(part)
+    within = rows.withColumn("_within", F.sum("_cents").over(upto))
+    chunk_sums = base.groupBy(*part).agg(F.sum("_cents").alias("_chunk_sum"))
     earlier = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = chunks.select(
+    before = chunk_sums.select(
         *part, F.coalesce(F.sum("_chunk_sum").over(earlier), F.lit(0)).alias("_before")
     )
-    joined = rows.join(before, on=part, how="inner")
-    return joined.withColumn(out, F.col("_within") + F.col("_before")).drop(
-        "_within", "_chunk_sum", "_before"
-    )
+    joined = within.join(before, on=part, how="inner")
+    return joined.withColumn(out, F.col("_within") + F.col("_before")).drop("_within", "_before")
 
 
 def running_sums(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
@@ -71,7 +68,7 @@ def running_sums(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
     ``seq``) count once.
     """
     day = utc_date(F.col("transaction_date"))
-    rows = tx.select(
+    narrow = tx.select(
         "seq",
         "transaction_id",
         "product_category",
@@ -80,9 +77,11 @@ def running_sums(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
         day.alias("_day"),
         to_cents(F.col("total_amount")).alias("_cents"),
         F.floor(F.col("seq") / F.lit(float(chunk_span))).cast("long").alias("_chunk"),
-    )
-    for i, (out, key) in enumerate(GRAINS):
-        rows = _running_sum(rows, key, out, dedupe=(i == 0))
+    ).distinct()
+    base = narrow if narrow.isStreaming else cut_lineage(narrow)
+    rows = base
+    for out, key in GRAINS:
+        rows = _running_sum(rows, base, key, out)
     return rows.drop("_chunk")
 
 
