@@ -32,7 +32,7 @@ from ..schema import (
     TRANSACTIONS_KEY,
     VALUE_COLUMNS,
 )
-from ..session import new_work_folder, use_utc
+from ..session import cut_lineage, new_work_folder, use_utc
 from ..sources.files import write_folder
 from ..sources.keyed import KeyedTable
 from ..sources.tables import read_messages, read_table
@@ -138,9 +138,16 @@ def compact_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def grain_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Group counts and grand totals of every grain, for both bases."""
+    """Group counts and grand totals of every grain, for both bases.
+
+    The topic is decoded once; the narrow decoded rows are saved in the
+    checkpoint folder and both bases are derived from that copy.
+    """
+    tx = _accepted(spark, tables_dir, one_per_seq=False)
+    narrow = cut_lineage(tx.select("seq", "transaction_id", *_TOTALS_COLUMNS))
     return tot.grain_totals_check(
-        _accepted(spark, tables_dir, columns=_TOTALS_COLUMNS), _latest(spark, tables_dir)
+        dec.one_row_per_seq(narrow.drop("transaction_id")),
+        lat.keep_latest(narrow, ["transaction_id"]),
     )
 
 
