@@ -33,26 +33,39 @@ def latest_transactions(tx: DataFrame) -> DataFrame:
 def repeated_transaction_ids(tx: DataFrame) -> DataFrame:
     """Transaction ids with two or more accepted messages.
 
-    ``tx`` has one row per message. ``versions`` counts distinct decoded
-    contents (nulls equal); ``extra_amount`` is what the all-message totals
-    count beyond the last version.
+    ``tx`` holds decoded messages and may contain copies (equal ``seq``),
+    which count once. ``versions`` counts distinct decoded contents (nulls
+    equal); ``extra_amount`` is what the all-message totals count beyond the
+    last version.
+
+    Rows are first grouped by (id, content): every message of such a group
+    has the same amount, so the group's sum is that amount times its number
+    of distinct ``seq``. A second, much smaller grouping by id follows; no
+    separate de-duplication shuffle is needed.
     """
-    content = F.struct(*[F.col(c) for c in COLUMNS])
-    per_id = tx.groupBy("transaction_id").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count_distinct(content).alias("versions"),
-        F.min("seq").alias("first_seq"),
-        F.max("seq").alias("last_seq"),
-        F.sum(to_cents(F.col("total_amount"))).alias("_all"),
-        F.max_by(to_cents(F.col("total_amount")), F.col("seq")).alias("_last"),
+    content = F.struct(*[F.col(c) for c in COLUMNS[1:]]).alias("_content")
+    cents = to_cents(F.col("total_amount"))
+    versions = tx.groupBy("transaction_id", content).agg(
+        F.count_distinct("seq").alias("_n"),
+        F.min("seq").alias("_first"),
+        F.max("seq").alias("_last"),
+        F.first(cents).alias("_cents"),
+    )
+    per_id = versions.groupBy("transaction_id").agg(
+        F.sum("_n").alias("messages"),
+        F.count(F.lit(1)).alias("versions"),
+        F.min("_first").alias("first_seq"),
+        F.max("_last").alias("last_seq"),
+        F.sum(F.col("_cents") * F.col("_n")).alias("_all"),
+        F.max_by("_cents", "_last").alias("_last_cents"),
     )
     return per_id.filter(F.col("messages") >= 2).select(
         "transaction_id",
-        "messages",
+        F.col("messages").cast("long").alias("messages"),
         "versions",
         "first_seq",
         "last_seq",
-        (F.col("_all") - F.col("_last")).cast("double").alias("extra_amount"),
+        (F.col("_all") - F.col("_last_cents")).cast("double").alias("extra_amount"),
     )
 
 

@@ -127,7 +127,7 @@ def running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def repeated_transaction_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction ids sent more than once, with what they add to the totals."""
-    return lat.repeated_transaction_ids(_accepted(spark, tables_dir))
+    return lat.repeated_transaction_ids(_accepted(spark, tables_dir, one_per_seq=False))
 
 
 def compact_topic(spark: SparkSession, tables_dir: str) -> DataFrame:

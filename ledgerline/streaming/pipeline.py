@@ -162,7 +162,7 @@ def write_records(targets: Targets):
             targets.table("transactions").merge(latest.select(*COLUMNS), version)
             index = targets.table("transactions_index")
             merged = doc.merge_documents(index.base_for(version), doc.encode_documents(latest))
-            index.merge(merged, version)
+            index.write_version(merged, version)
         finally:
             classified.unpersist()
 
