@@ -45,6 +45,7 @@ from ..schema import (
     TRANSACTION_SCHEMA,
     TRANSACTIONS_KEY,
 )
+from ..sources import jdbc
 from ..sources.keyed import KeyedTable
 
 # The reference interval between checkpoints of the running job.
@@ -143,6 +144,45 @@ class Targets:
         ):
             self.table(name).create_if_missing(stored.get(name))
 
+    def upsert(self, name: str, batch: DataFrame, version: int) -> None:
+        """Replace or insert ``batch``'s keys in table ``name`` as write ``version``."""
+        self.table(name).merge(batch, version)
+
+    def index_documents(self, docs: DataFrame, version: int) -> None:
+        """Merge ``(id, doc)`` documents into the index, bumping their versions."""
+        index = self.table("transactions_index")
+        index.write_version(doc.merge_documents(index.base_for(version), docs), version)
+
+
+@dataclass
+class JdbcTargets(Targets):
+    """Targets whose four tables live in a relational database.
+
+    Each micro-batch is staged by the executors and merged by key with one
+    ``MERGE`` statement run through ``execute``; the index and the
+    quarantine stay in ``folder``.
+    """
+
+    url: str = ""
+    properties: dict | None = None
+    execute: object = None
+
+    _KEYS = {
+        "transactions": (TRANSACTION_SCHEMA, TRANSACTIONS_KEY),
+        "sales_by_category": (CATEGORY_TOTALS_SCHEMA, CATEGORY_TOTALS_KEY),
+        "sales_by_month": (MONTH_TOTALS_SCHEMA, MONTH_TOTALS_KEY),
+        "sales_by_day": (DAY_TOTALS_SCHEMA, DAY_TOTALS_KEY),
+    }
+
+    def create(self, stored: dict[str, DataFrame] | None = None) -> None:
+        for name, (schema, key) in self._KEYS.items():
+            self.execute(jdbc.create_table_sql(name, schema, key))
+        self.table("transactions_index").create_if_missing((stored or {}).get("transactions_index"))
+
+    def upsert(self, name: str, batch: DataFrame, version: int) -> None:
+        _, key = self._KEYS[name]
+        jdbc.upsert(batch, self.url, name, key, self.properties or {}, self.execute, f"{name}_staging")
+
 
 def write_records(targets: Targets):
     """``foreachBatch`` writer of the records query."""
@@ -159,10 +199,8 @@ def write_records(targets: Targets):
             if latest.isEmpty():
                 return
             version = batch_id + 1
-            targets.table("transactions").merge(latest.select(*COLUMNS), version)
-            index = targets.table("transactions_index")
-            merged = doc.merge_documents(index.base_for(version), doc.encode_documents(latest))
-            index.write_version(merged, version)
+            targets.upsert("transactions", latest.select(*COLUMNS), version)
+            targets.index_documents(doc.encode_documents(latest), version)
         finally:
             classified.unpersist()
 
@@ -190,7 +228,7 @@ def write_totals(targets: Targets):
                 ),
             }
             for name, rows in parts.items():
-                targets.table(name).merge(rows, version)
+                targets.upsert(name, rows, version)
         finally:
             changed.unpersist()
 
