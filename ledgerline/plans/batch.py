@@ -316,3 +316,22 @@ def batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     folder = new_work_folder(spark, "backfill")
     return backfill.replay_topic(read_messages(spark, tables_dir), folder)
+
+
+def month_totals_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Months whose stored total disagrees with the total recomputed from the topic."""
+    stored = read_table(spark, tables_dir, "stored_month_totals")
+    computed = tot.sales_by_month(_accepted(spark, tables_dir, columns=_TOTALS_COLUMNS))
+    return tot.totals_drift(stored, computed, ["year", "month"])
+
+
+def category_totals_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored category rows that disagree with the all-time category totals.
+
+    Keyed by (transaction_date, category) as the stored table is: a stored
+    row under another date than the category's first arrival, or a total
+    that differs by half a cent or more, is drift.
+    """
+    stored = read_table(spark, tables_dir, "stored_category_totals")
+    computed = tot.sales_by_category(_accepted(spark, tables_dir, columns=_TOTALS_COLUMNS))
+    return tot.totals_drift(stored, computed, ["transaction_date", "category"])

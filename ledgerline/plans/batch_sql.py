@@ -306,6 +306,24 @@ UPSERT_SALES_BY_DAY_SQL = with_decoded(
     _upsert_totals("stored_day_totals", by_day_sql("decoded"), ["transaction_date"])
 )
 
+MONTH_TOTALS_DRIFT_SQL = with_decoded(f"""
+c AS ({by_month_sql("decoded")})
+SELECT COALESCE(s.year, c.year) AS year, COALESCE(s.month, c.month) AS month,
+       s.total_sales AS stored_total, c.total_sales AS computed_total
+FROM stored_month_totals s FULL OUTER JOIN c ON s.year = c.year AND s.month = c.month
+WHERE s.total_sales IS NULL OR c.total_sales IS NULL
+   OR abs(s.total_sales - c.total_sales) >= 0.005""")
+
+CATEGORY_TOTALS_DRIFT_SQL = with_decoded(f"""
+c AS ({by_category_sql("decoded")})
+SELECT COALESCE(s.transaction_date, c.transaction_date) AS transaction_date,
+       COALESCE(s.category, c.category) AS category,
+       s.total_sales AS stored_total, c.total_sales AS computed_total
+FROM stored_category_totals s FULL OUTER JOIN c
+  ON s.transaction_date = c.transaction_date AND s.category = c.category
+WHERE s.total_sales IS NULL OR c.total_sales IS NULL
+   OR abs(s.total_sales - c.total_sales) >= 0.005""")
+
 # Statement per batch job name.
 BATCH_SQL = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
@@ -336,4 +354,6 @@ BATCH_SQL = {
     "upsert_sales_by_category": UPSERT_SALES_BY_CATEGORY_SQL,
     "upsert_sales_by_month": UPSERT_SALES_BY_MONTH_SQL,
     "upsert_sales_by_day": UPSERT_SALES_BY_DAY_SQL,
+    "month_totals_drift": MONTH_TOTALS_DRIFT_SQL,
+    "category_totals_drift": CATEGORY_TOTALS_DRIFT_SQL,
 }
