@@ -51,8 +51,10 @@ def _accepted(
     return dec.one_row_per_seq(tx.select("seq", *columns))
 
 
-# Columns the totals read.
+# Columns the totals read (copies are removed after this projection, so the
+# de-duplication shuffle carries only these).
 _TOTALS_COLUMNS = ["product_category", "transaction_date", "total_amount"]
+_DATED_COLUMNS = ["transaction_date", "total_amount"]
 
 
 def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,12 +85,12 @@ def sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time sales per UTC year and month."""
-    return tot.sales_by_month(_accepted(spark, tables_dir, columns=_TOTALS_COLUMNS))
+    return tot.sales_by_month(_accepted(spark, tables_dir, columns=_DATED_COLUMNS))
 
 
 def sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All-time sales per UTC date."""
-    return tot.sales_by_day(_accepted(spark, tables_dir, columns=_TOTALS_COLUMNS))
+    return tot.sales_by_day(_accepted(spark, tables_dir, columns=_DATED_COLUMNS))
 
 
 def sales_by_day_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,7 +162,7 @@ def rebuild_totals_from_table(spark: SparkSession, tables_dir: str) -> DataFrame
 def totals_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days whose stored total disagrees with the total recomputed from the topic."""
     stored = read_table(spark, tables_dir, "stored_day_totals")
-    computed = tot.sales_by_day(_accepted(spark, tables_dir, columns=_TOTALS_COLUMNS))
+    computed = tot.sales_by_day(_accepted(spark, tables_dir, columns=_DATED_COLUMNS))
     drift = tot.totals_drift(stored, computed, ["transaction_date"])
     return drift
 
@@ -321,7 +323,7 @@ def batch_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def month_totals_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Months whose stored total disagrees with the total recomputed from the topic."""
     stored = read_table(spark, tables_dir, "stored_month_totals")
-    computed = tot.sales_by_month(_accepted(spark, tables_dir, columns=_TOTALS_COLUMNS))
+    computed = tot.sales_by_month(_accepted(spark, tables_dir, columns=_DATED_COLUMNS))
     return tot.totals_drift(stored, computed, ["year", "month"])
 
 
