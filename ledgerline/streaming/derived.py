@@ -91,11 +91,15 @@ def write_running_totals(spark: SparkSession, folder: str):
 
 
 def start_running_totals_query(
-    messages: DataFrame, folder: str, checkpoint: str, trigger: str | None = CHECKPOINT_INTERVAL
+    messages: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: str | None = CHECKPOINT_INTERVAL,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Emit every arriving sale's category, month and day totals so far into ``folder/rows``."""
     spark = messages.sparkSession
-    writer = drop_copies(messages).writeStream.foreachBatch(write_running_totals(spark, folder)).option(
+    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(write_running_totals(spark, folder)).option(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, trigger).start()
@@ -168,11 +172,15 @@ def write_reconciled_day_totals(spark: SparkSession, folder: str):
 
 
 def start_reconciled_totals_query(
-    messages: DataFrame, folder: str, checkpoint: str, trigger: str | None = CHECKPOINT_INTERVAL
+    messages: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: str | None = CHECKPOINT_INTERVAL,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Keep reconciled day totals in ``folder/days``."""
     spark = messages.sparkSession
-    writer = drop_copies(messages).writeStream.foreachBatch(
+    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(
         write_reconciled_day_totals(spark, folder)
     ).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
@@ -198,7 +206,11 @@ def day_category_table(spark: SparkSession, folder: str) -> KeyedTable:
 
 
 def start_day_category_query(
-    messages: DataFrame, folder: str, checkpoint: str, trigger: str | None = CHECKPOINT_INTERVAL
+    messages: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: str | None = CHECKPOINT_INTERVAL,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Totals per UTC date and category, upserted by key into ``folder``."""
     spark = messages.sparkSession
@@ -209,7 +221,7 @@ def start_day_category_query(
         if not changed.isEmpty():
             table.merge(changed, batch_id + 1)
 
-    accepted = dec.decode_transactions(drop_copies(messages), on_error="quarantine", one_per_seq=False)
+    accepted = dec.decode_transactions(drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False)
     writer = (
         tot.sales_by_day_category(accepted)
         .writeStream.outputMode("update")
@@ -220,12 +232,16 @@ def start_day_category_query(
 
 
 def start_quarantine_query(
-    messages: DataFrame, folder: str, checkpoint: str, trigger: str | None = CHECKPOINT_INTERVAL
+    messages: DataFrame,
+    folder: str,
+    checkpoint: str,
+    trigger: str | None = CHECKPOINT_INTERVAL,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Append rejected messages with a reason to ``folder``, one part per micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         dec.quarantine_messages(batch).write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
 
-    writer = drop_copies(messages).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()

@@ -13,11 +13,13 @@ Every sink is keyed by the micro-batch id, so a replayed micro-batch
 rewrites exactly what it wrote before. Offsets and aggregation state live in
 each query's checkpoint folder, so a stopped job resumes where it left off.
 
-Copies of a message (rows with the same ``seq``) are removed with a
-watermark on ``seq`` itself. The stream must arrive in ``seq`` order (a file
-feed written in order, or a topic with one partition per feed); the
-watermark then only drops copies, never a late sale, and keeps state for the
-current micro-batch only.
+Copies of a message (rows with the same ``seq``, as in a topic dump exported
+twice) are removed with a watermark on ``seq`` itself. That needs a feed in
+``seq`` order, such as dump files landed in order; the watermark then only
+drops copies, never a late sale, and keeps state for the current micro-batch
+only. A Kafka topic read by offsets has no copies and interleaves its
+partitions, so it runs with ``dedupe=False``. Sale dates carry no watermark:
+a sale of any age updates its totals.
 """
 
 from __future__ import annotations
@@ -91,13 +93,18 @@ def read_kafka_messages(
     )
 
 
-def drop_copies(messages: DataFrame) -> DataFrame:
+def drop_copies(messages: DataFrame, enabled: bool = True) -> DataFrame:
     """Remove repeated deliveries of a message (same ``seq``) from a stream.
 
     ``seq`` doubles as the event time of a zero-delay watermark: state holds
     only the seqs of the current micro-batch, and a later copy of an already
-    seen seq is at or below the watermark and dropped.
+    seen seq is at or below the watermark and dropped. This needs a feed in
+    ``seq`` order, such as dump files landed in order. A Kafka topic read by
+    offsets never repeats a message, and its partitions interleave, so pass
+    ``enabled=False`` there.
     """
+    if not enabled:
+        return messages
     timed = messages.withColumn(SEQ_TIME, F.timestamp_micros(F.col("seq")))
     return (
         timed.withWatermark(SEQ_TIME, "0 seconds")
@@ -242,27 +249,37 @@ def _trigger(writer, trigger: str | None):
 
 
 def start_records_query(
-    messages: DataFrame, targets: Targets, checkpoint: str, trigger: str | None = CHECKPOINT_INTERVAL
+    messages: DataFrame,
+    targets: Targets,
+    checkpoint: str,
+    trigger: str | None = CHECKPOINT_INTERVAL,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Quarantine, transactions table and search index. ``trigger=None`` drains and stops."""
-    writer = drop_copies(messages).writeStream.foreachBatch(write_records(targets)).option(
+    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(write_records(targets)).option(
         "checkpointLocation", checkpoint
     )
     return _trigger(writer, trigger).start()
 
 
-def changed_totals(messages: DataFrame) -> DataFrame:
+def changed_totals(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """Streaming totals by grain; in update mode each batch emits its changed keys."""
-    accepted = dec.decode_transactions(drop_copies(messages), on_error="quarantine", one_per_seq=False)
+    accepted = dec.decode_transactions(
+        drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False
+    )
     return tot.totals_by_grain(accepted)
 
 
 def start_totals_query(
-    messages: DataFrame, targets: Targets, checkpoint: str, trigger: str | None = CHECKPOINT_INTERVAL
+    messages: DataFrame,
+    targets: Targets,
+    checkpoint: str,
+    trigger: str | None = CHECKPOINT_INTERVAL,
+    dedupe: bool = True,
 ) -> StreamingQuery:
     """Category, month and day totals upserted by key. ``trigger=None`` drains and stops."""
     writer = (
-        changed_totals(messages)
+        changed_totals(messages, dedupe)
         .writeStream.outputMode("update")
         .foreachBatch(write_totals(targets))
         .option("checkpointLocation", checkpoint)
@@ -270,9 +287,13 @@ def start_totals_query(
     return _trigger(writer, trigger).start()
 
 
-def start_console_query(messages: DataFrame, trigger: str | None = CHECKPOINT_INTERVAL) -> StreamingQuery:
+def start_console_query(
+    messages: DataFrame, trigger: str | None = CHECKPOINT_INTERVAL, dedupe: bool = True
+) -> StreamingQuery:
     """Print every decoded transaction as it arrives."""
-    decoded = dec.decode_transactions(drop_copies(messages), on_error="quarantine", one_per_seq=False)
+    decoded = dec.decode_transactions(
+        drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False
+    )
     writer = decoded.writeStream.format("console").option("truncate", "false").option(
         "numRows", 2**31 - 1
     )
@@ -299,18 +320,20 @@ def start_sales_job(
     stored: dict[str, DataFrame] | None = None,
     search_docs: DataFrame | None = None,
     trigger: str | None = CHECKPOINT_INTERVAL,
+    dedupe: bool = True,
 ) -> list[StreamingQuery]:
     """Run the whole sales job: reindex, create targets, start both queries.
 
     ``stored`` maps target names to the tables an earlier run left behind;
     they seed the targets the first time. ``trigger=None`` processes what is
     available and stops (a backfill or a test); otherwise micro-batches run
-    every ``trigger`` and checkpoints are taken at the same pace.
+    every ``trigger`` and checkpoints are taken at the same pace. ``dedupe``
+    removes copies of a message (see :func:`drop_copies`).
     """
     targets = Targets(spark, targets_folder)
     startup_reindex(spark, search_docs, targets.reindexed)
     targets.create(stored)
     return [
-        start_records_query(messages, targets, f"{checkpoint_folder}/records", trigger),
-        start_totals_query(messages, targets, f"{checkpoint_folder}/totals", trigger),
+        start_records_query(messages, targets, f"{checkpoint_folder}/records", trigger, dedupe),
+        start_totals_query(messages, targets, f"{checkpoint_folder}/totals", trigger, dedupe),
     ]
