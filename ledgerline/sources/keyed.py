@@ -13,6 +13,8 @@ rewriting the table (see :mod:`ledgerline.sources.jdbc`).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +22,9 @@ from pyspark.sql import types as T
 from ..operators.upsert import merge_by_key
 
 
+_VERSION_DIR = re.compile(r"/commits/version=(\d+)/")
+
+
 class KeyedTable:
     """A keyed table in ``path`` with a fixed schema and key."""
 
@@ -33,14 +38,18 @@ class KeyedTable:
         return f"{self.path}/data/version={version}"
 
     def committed_versions(self) -> list[int]:
-        """All committed versions, ascending; empty when the table does not exist."""
+        """All committed versions, ascending; empty when the table does not exist.
+
+        Read from the marker folders' names (a file listing, no Spark job).
+        """
         try:
-            commits = self.spark.read.parquet(f"{self.path}/commits")
+            files = self.spark.read.parquet(f"{self.path}/commits").inputFiles()
         except Exception as err:  # a missing folder is an empty table
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return []
             raise
-        return sorted(r["version"] for r in commits.select("version").distinct().collect())
+        found = (_VERSION_DIR.search(f) for f in files)
+        return sorted({int(m.group(1)) for m in found if m})
 
     def committed_version(self, before: int | None = None) -> int | None:
         """Highest committed version (below ``before`` if given), or None."""

@@ -24,6 +24,7 @@ a sale of any age updates its totals.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -191,6 +192,13 @@ class JdbcTargets(Targets):
         jdbc.upsert(batch, self.url, name, key, self.properties or {}, self.execute, f"{name}_staging")
 
 
+def _run_together(*writes) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of them."""
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for done in [pool.submit(w) for w in writes]:
+            done.result()
+
+
 def write_records(targets: Targets):
     """``foreachBatch`` writer of the records query."""
 
@@ -206,8 +214,12 @@ def write_records(targets: Targets):
             if latest.isEmpty():
                 return
             version = batch_id + 1
-            targets.upsert("transactions", latest.select(*COLUMNS), version)
-            targets.index_documents(doc.encode_documents(latest), version)
+            latest = latest.persist()
+            _run_together(
+                lambda: targets.upsert("transactions", latest.select(*COLUMNS), version),
+                lambda: targets.index_documents(doc.encode_documents(latest), version),
+            )
+            latest.unpersist()
         finally:
             classified.unpersist()
 
@@ -234,8 +246,12 @@ def write_totals(targets: Targets):
                     "transaction_date", "total_sales"
                 ),
             }
-            for name, rows in parts.items():
-                targets.upsert(name, rows, version)
+            _run_together(
+                *[
+                    (lambda name=name, rows=rows: targets.upsert(name, rows, version))
+                    for name, rows in parts.items()
+                ]
+            )
         finally:
             changed.unpersist()
 
