@@ -24,6 +24,29 @@ def _ts():
     return F.col("transaction_date")
 
 
+def category_sales(tx: DataFrame) -> DataFrame:
+    """Per transaction: its category, UTC sale date, amount and arrival order."""
+    return tx.select(
+        F.col("product_category").alias("category"),
+        utc_date(_ts()).alias("transaction_date"),
+        "total_amount",
+        "seq",
+    )
+
+
+def month_sales(tx: DataFrame) -> DataFrame:
+    """Per transaction: the UTC calendar year and month (1-12) of the sale, and its amount."""
+    day = utc_date(_ts())
+    return tx.select(
+        F.year(day).cast("int").alias("year"), F.month(day).cast("int").alias("month"), "total_amount"
+    )
+
+
+def day_sales(tx: DataFrame) -> DataFrame:
+    """Per transaction: the UTC calendar date of the sale and its amount."""
+    return tx.select(utc_date(_ts()).alias("transaction_date"), "total_amount")
+
+
 def sales_by_category(tx: DataFrame) -> DataFrame:
     """All-time total per exact category string.
 
@@ -31,32 +54,31 @@ def sales_by_category(tx: DataFrame) -> DataFrame:
     transaction (the first to arrive), as a running reducer that only adds
     amounts leaves it, not the earliest sale date.
     """
-    return tx.groupBy(F.col("product_category").alias("category")).agg(
-        F.min_by(utc_date(_ts()), F.col("seq")).alias("transaction_date"),
+    return category_sales(tx).groupBy("category").agg(
+        F.min_by("transaction_date", "seq").alias("transaction_date"),
         sum_money(F.col("total_amount")).alias("total_sales"),
     ).select("transaction_date", "category", "total_sales")
 
 
 def sales_by_month(tx: DataFrame) -> DataFrame:
     """Total per UTC calendar year and month of the sale."""
-    day = utc_date(_ts())
-    return tx.groupBy(
-        F.year(day).cast("int").alias("year"), F.month(day).cast("int").alias("month")
-    ).agg(sum_money(F.col("total_amount")).alias("total_sales"))
+    return month_sales(tx).groupBy("year", "month").agg(
+        sum_money(F.col("total_amount")).alias("total_sales")
+    )
 
 
 def sales_by_day(tx: DataFrame) -> DataFrame:
     """Total per UTC calendar date of the sale; dates without sales have no row."""
-    return tx.groupBy(utc_date(_ts()).alias("transaction_date")).agg(
+    return day_sales(tx).groupBy("transaction_date").agg(
         sum_money(F.col("total_amount")).alias("total_sales")
     )
 
 
 def sales_by_day_category(tx: DataFrame) -> DataFrame:
     """Total per UTC sale date and exact category string."""
-    return tx.groupBy(
-        utc_date(_ts()).alias("transaction_date"), F.col("product_category").alias("category")
-    ).agg(sum_money(F.col("total_amount")).alias("total_sales"))
+    return category_sales(tx).groupBy("transaction_date", "category").agg(
+        sum_money(F.col("total_amount")).alias("total_sales")
+    )
 
 
 def totals_by_grain(tx: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ they wrote.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import decode as dec
@@ -35,6 +37,7 @@ from ..schema import (
 from ..session import cut_lineage, new_work_folder, use_utc
 from ..sources.files import write_folder
 from ..sources.keyed import KeyedTable
+from ..sources.search import reindex_mapping
 from ..sources.tables import read_messages, read_table
 from . import backfill
 
@@ -170,10 +173,7 @@ def totals_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Documents ------------------------------------------------------------------
 
 # Mapping the reindexed copy declares: its sale date is UTC text to the second.
-REINDEX_MAPPING = (
-    '{"mappings":{"properties":{"transactionDate":'
-    '{"type":"date","format":"yyyy-MM-dd\'T\'HH:mm:ss"}}}}'
-)
+REINDEX_MAPPING = json.dumps(reindex_mapping())
 
 
 def _search_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
