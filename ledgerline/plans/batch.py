@@ -259,20 +259,31 @@ def sales_message_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Upserts --------------------------------------------------------------------
 
 
-def _stored_table(
-    spark: SparkSession, tables_dir: str, name: str, schema, key: list[str]
-) -> KeyedTable:
-    """A copy of a stored table as a keyed table in a fresh folder (version 0)."""
+def _upsert_into_copy(
+    spark: SparkSession, tables_dir: str, name: str, schema, key: list[str], batch: DataFrame
+) -> DataFrame:
+    """Merge ``batch`` into stored table ``name``, writing the result to a fresh keyed table.
+
+    The stored table is the target as an earlier run left it (empty when it
+    does not exist); the merged table is written once, as version 1.
+    """
+    try:
+        stored = read_table(spark, tables_dir, name).select(*schema.fieldNames())
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        stored = spark.createDataFrame([], schema)
     table = KeyedTable(spark, new_work_folder(spark, name), schema, key)
-    table.create_if_missing(read_table(spark, tables_dir, name))
-    return table
+    table.write_version(ups.merge_by_key(stored, batch, key), 1)
+    return table.read(1)
 
 
 def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored transactions table after merging the latest decoded versions."""
-    table = _stored_table(spark, tables_dir, "stored_transactions", TRANSACTION_SCHEMA, TRANSACTIONS_KEY)
     batch = _latest(spark, tables_dir).select(*COLUMNS)
-    return table.merge(batch, version=1)
+    return _upsert_into_copy(
+        spark, tables_dir, "stored_transactions", TRANSACTION_SCHEMA, TRANSACTIONS_KEY, batch
+    )
 
 
 def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,24 +296,38 @@ def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def upsert_sales_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored category totals after writing the all-time category totals."""
-    table = _stored_table(
-        spark, tables_dir, "stored_category_totals", CATEGORY_TOTALS_SCHEMA, CATEGORY_TOTALS_KEY
+    return _upsert_into_copy(
+        spark,
+        tables_dir,
+        "stored_category_totals",
+        CATEGORY_TOTALS_SCHEMA,
+        CATEGORY_TOTALS_KEY,
+        sales_by_category(spark, tables_dir),
     )
-    return table.merge(sales_by_category(spark, tables_dir), version=1)
 
 
 def upsert_sales_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored month totals after writing the all-time month totals."""
-    table = _stored_table(
-        spark, tables_dir, "stored_month_totals", MONTH_TOTALS_SCHEMA, MONTH_TOTALS_KEY
+    return _upsert_into_copy(
+        spark,
+        tables_dir,
+        "stored_month_totals",
+        MONTH_TOTALS_SCHEMA,
+        MONTH_TOTALS_KEY,
+        sales_by_month(spark, tables_dir),
     )
-    return table.merge(sales_by_month(spark, tables_dir), version=1)
 
 
 def upsert_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored day totals after writing the all-time day totals."""
-    table = _stored_table(spark, tables_dir, "stored_day_totals", DAY_TOTALS_SCHEMA, DAY_TOTALS_KEY)
-    return table.merge(sales_by_day(spark, tables_dir), version=1)
+    return _upsert_into_copy(
+        spark,
+        tables_dir,
+        "stored_day_totals",
+        DAY_TOTALS_SCHEMA,
+        DAY_TOTALS_KEY,
+        sales_by_day(spark, tables_dir),
+    )
 
 
 # Backfill -------------------------------------------------------------------
