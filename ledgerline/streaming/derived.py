@@ -1,11 +1,12 @@
 """Further streaming outputs: running totals per message, reconciled day totals,
 day-and-category totals and the quarantine.
 
-Running and reconciled totals need state that Spark's streaming aggregations
-cannot chain (a per-id latest version feeding a per-day sum), so they keep it
-in keyed tables versioned by micro-batch id: micro-batch N reads the latest
-version before N+1 and writes version N+1, which makes a replay rewrite the
-same rows.
+Running totals keep their state (the total so far of every category, month
+and day, a bounded set of keys) in keyed tables versioned by micro-batch id:
+micro-batch N reads the latest version before N+1 and writes version N+1, so
+a replay rewrites the same rows. Reconciled totals keep the latest version of
+every transaction id in the streaming state store and turn each new version
+into signed day deltas, summed by a second streaming aggregation.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.dates import utc_date
 from ..functions.money import to_cents
 from ..operators import decode as dec
-from ..operators import latest as lat
 from ..operators import running as run
 from ..operators import totals as tot
 from ..sources.keyed import KeyedTable
@@ -105,85 +105,108 @@ def start_running_totals_query(
     return _trigger(writer, trigger).start()
 
 
-_LATEST_SCHEMA = T.StructType(
-    [
-        T.StructField("transaction_id", T.StringType()),
-        T.StructField("day", T.DateType()),
-        T.StructField("cents", CENTS),
-        T.StructField("seq", T.LongType()),
-    ]
-)
 _DAY_SCHEMA = T.StructType(
     [T.StructField("transaction_date", T.DateType()), T.StructField("total", CENTS)]
 )
+_DELTA_SCHEMA = "transaction_date date, cents long"
+_ID_STATE_SCHEMA = "day date, cents long, seq long"
 
 
-def write_reconciled_day_totals(spark: SparkSession, folder: str):
-    """``foreachBatch`` writer: day totals over the latest version of each id.
+def _latest_version_deltas(key, frames, state):
+    """Per transaction id: day-total changes caused by its newest version.
 
-    A new version of an id subtracts its previous amount from the previous
-    day and adds the new amount to the new day.
+    State holds the id's current (day, cents, seq). A newer version takes its
+    old amount off the old day and puts the new amount on the new day; every
+    day a message names gets a zero row so that the day exists.
     """
-    latest_state = KeyedTable(spark, f"{folder}/latest", _LATEST_SCHEMA, ["transaction_id"])
-    days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ["transaction_date"])
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        accepted = _accepted(batch)
-        newest = lat.latest_transactions(accepted).select(
-            "transaction_id",
-            utc_date(F.col("transaction_date")).alias("day"),
-            to_cents(F.col("total_amount")).cast(CENTS).alias("cents"),
-            "seq",
-        ).persist()
-        try:
-            if newest.isEmpty():
-                return
-            previous = latest_state.base_for(version)
-            replaced = previous.join(newest.select("transaction_id"), on="transaction_id", how="left_semi")
-            # Every date a message names gets a row, even when a later version
-            # of the same id in this batch moved the sale away again.
-            seen_days = accepted.select(
-                utc_date(F.col("transaction_date")).alias("transaction_date"),
-                F.lit(0).cast(CENTS).alias("cents"),
-            )
-            deltas = (
-                newest.select(F.col("day").alias("transaction_date"), "cents")
-                .unionByName(
-                    replaced.select(F.col("day").alias("transaction_date"), (-F.col("cents")).alias("cents"))
-                )
-                .unionByName(seen_days)
-                .groupBy("transaction_date")
-                .agg(F.sum("cents").alias("_delta"))
-            )
-            old_days = days.base_for(version)
-            new_days = old_days.join(deltas, on="transaction_date", how="full_outer").select(
-                "transaction_date",
-                (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_delta"), F.lit(0)))
-                .cast(CENTS)
-                .alias("total"),
-            )
-            days.write_version(new_days, version)
-            latest_state.merge(newest, version)
-        finally:
-            newest.unpersist()
-
-    return write
+    import pandas as pd
+
+    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq")
+    days = list(rows["day"].unique())
+    out = [(d, 0) for d in days]
+    newest = rows.iloc[-1]
+    new = (newest["day"], int(newest["cents"]), int(newest["seq"]))
+    if state.exists:
+        old_day, old_cents, old_seq = state.get
+        if new[2] > old_seq:
+            out.append((old_day, -int(old_cents)))
+            out.append((new[0], new[1]))
+            state.update(new)
+    else:
+        out.append((new[0], new[1]))
+        state.update(new)
+    yield pd.DataFrame(out, columns=["transaction_date", "cents"])
+
+
+def latest_version_deltas(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """A stream of signed per-day amount changes, one id's newest version at a time.
+
+    The latest version of every id lives in the streaming state store, keyed
+    by transaction id, so state grows with ids but is checkpointed
+    incrementally instead of being rewritten per micro-batch.
+    """
+    accepted = dec.decode_transactions(
+        drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False
+    )
+    rows = accepted.select(
+        "transaction_id",
+        utc_date(F.col("transaction_date")).alias("day"),
+        (to_cents(F.col("total_amount")) * 100).cast("long").alias("cents"),
+        "seq",
+    )
+    return rows.groupBy("transaction_id").applyInPandasWithState(
+        _latest_version_deltas,
+        outputStructType=_DELTA_SCHEMA,
+        stateStructType=_ID_STATE_SCHEMA,
+        outputMode="append",
+        timeoutConf="NoTimeout",
+    )
 
 
-def start_reconciled_totals_query(
+def start_reconciled_totals_queries(
     messages: DataFrame,
     folder: str,
     checkpoint: str,
     trigger: str | None = CHECKPOINT_INTERVAL,
     dedupe: bool = True,
-) -> StreamingQuery:
-    """Keep reconciled day totals in ``folder/days``."""
+) -> list[StreamingQuery]:
+    """Keep reconciled day totals in ``folder/days``.
+
+    Two queries: per-id state turns versions into signed day deltas (appended
+    to ``folder/deltas``), and a streaming sum per day upserts the changed
+    days. With ``trigger=None`` the first drains before the second starts.
+    """
     spark = messages.sparkSession
-    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(
-        write_reconciled_day_totals(spark, folder)
-    ).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ["transaction_date"])
+    days.create_if_missing()
+    deltas = _trigger(
+        latest_version_deltas(messages, dedupe)
+        .writeStream.format("parquet")
+        .option("path", f"{folder}/deltas")
+        .option("checkpointLocation", f"{checkpoint}/deltas")
+        .outputMode("append"),
+        trigger,
+    ).start()
+    if trigger is None:
+        deltas.awaitTermination()
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        if not changed.isEmpty():
+            days.merge(changed, batch_id + 1)
+
+    totals = (
+        spark.readStream.schema(_DELTA_SCHEMA)
+        .parquet(f"{folder}/deltas")
+        .groupBy("transaction_date")
+        .agg((F.sum("cents").cast(CENTS) / 100).cast(CENTS).alias("total"))
+    )
+    summed = _trigger(
+        totals.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", f"{checkpoint}/days"),
+        trigger,
+    ).start()
+    return [deltas, summed]
 
 
 def reconciled_day_totals(spark: SparkSession, folder: str) -> DataFrame:

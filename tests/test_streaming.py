@@ -80,7 +80,9 @@ def test_streamed_totals_equal_batch_totals(spark, scratch_dir):
         drain([
             derived.start_day_category_query(stream, f"{scratch_dir}/dc", f"{scratch_dir}/ck-dc", None),
             derived.start_running_totals_query(stream, f"{scratch_dir}/run", f"{scratch_dir}/ck-run", None),
-            derived.start_reconciled_totals_query(stream, f"{scratch_dir}/rec", f"{scratch_dir}/ck-rec", None),
+            *derived.start_reconciled_totals_queries(
+                stream, f"{scratch_dir}/rec", f"{scratch_dir}/ck-rec", None
+            ),
             derived.start_quarantine_query(stream, f"{scratch_dir}/q", f"{scratch_dir}/ck-q", None),
         ])
     batch = dec.decode_transactions(messages(spark, values), on_error="fail")
