@@ -2,7 +2,7 @@
 
 They run over views named like the input tables (``sale_messages``,
 ``stored_transactions``, ``search_docs`` and the stored totals) and serve as
-independent references in the tests. Timestamps come out as naive UTC
+independent statements of the expected results in the tests. Timestamps come out as naive UTC
 values; documents are compared as parsed JSON.
 """
 

@@ -51,7 +51,7 @@ from ..schema import (
 from ..sources import jdbc
 from ..sources.keyed import KeyedTable
 
-# The reference interval between checkpoints of the running job.
+# Interval between micro-batches (and checkpoints) of the running job.
 CHECKPOINT_INTERVAL = "5 seconds"
 SEQ_TIME = "_seq_time"
 

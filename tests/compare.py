@@ -1,4 +1,4 @@
-"""Helpers to compare Spark results with DuckDB reference statements."""
+"""Helpers to compare Spark results with DuckDB statements of the expected rows."""
 
 from __future__ import annotations
 

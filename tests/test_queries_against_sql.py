@@ -1,4 +1,4 @@
-"""Every batch job equals its DuckDB reference statement on small tables."""
+"""Every batch job equals its DuckDB statement of the expected rows on small tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ JSON_COLUMNS = {
 
 @pytest.mark.parametrize("tables", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(BATCH_SQL))
-def test_job_matches_reference(spark, data_dir, tables, name):
+def test_job_matches_sql(spark, data_dir, tables, name):
     tables_dir = f"{data_dir}/{tables}"
     result = getattr(batch, name)(spark, tables_dir)
     assert_same(result, duck(tables_dir), BATCH_SQL[name], JSON_COLUMNS.get(name, ()))
