@@ -215,11 +215,13 @@ def write_records(targets: Targets):
                 return
             version = batch_id + 1
             latest = latest.persist()
-            _run_together(
-                lambda: targets.upsert("transactions", latest.select(*COLUMNS), version),
-                lambda: targets.index_documents(doc.encode_documents(latest), version),
-            )
-            latest.unpersist()
+            try:
+                _run_together(
+                    lambda: targets.upsert("transactions", latest.select(*COLUMNS), version),
+                    lambda: targets.index_documents(doc.encode_documents(latest), version),
+                )
+            finally:
+                latest.unpersist()
         finally:
             classified.unpersist()
 

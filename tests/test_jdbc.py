@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from ledgerline.schema import DAY_TOTALS_SCHEMA
 from ledgerline.sources import jdbc
+from ledgerline.streaming import pipeline
 
 
 def test_merge_statement_replaces_values_by_key():
@@ -31,3 +34,25 @@ def test_staging_write_round_trip(spark):
     jdbc.stage_batch(batch.repartition(2), url, "STAGE", props)
     back = spark.read.jdbc(url, "STAGE", properties=props)
     assert sorted(r[1] for r in back.collect()) == [5.0, 7.5]
+
+
+def test_streaming_totals_writer_stages_and_merges_by_key(spark, scratch_dir):
+    url = f"jdbc:derby:memory:ledger{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    statements: list[str] = []
+    targets = pipeline.JdbcTargets(spark, scratch_dir, url=url, properties=props, execute=statements.append)
+    targets.create()
+    assert sum(s.startswith("CREATE TABLE IF NOT EXISTS") for s in statements) == 4
+    changed = spark.createDataFrame(
+        [
+            ("category", None, "home", None, None, 150.25),
+            ("month", None, None, 2023, 3, 140.0),
+            ("day", None, None, None, None, 51.25),
+        ],
+        "grain string, transaction_date date, category string, year int, month int, total_sales double",
+    ).withColumn("transaction_date", F.lit("2023-01-01").cast("date"))
+    pipeline.write_totals(targets)(changed, 0)
+    merges = [s for s in statements if s.startswith("MERGE INTO")]
+    assert sorted(m.split()[2] for m in merges) == ["sales_by_category", "sales_by_day", "sales_by_month"]
+    staged = spark.read.jdbc(url, "sales_by_month_staging", properties=props).collect()
+    assert [tuple(r) for r in staged] == [(2023, 3, 140.0)]
