@@ -51,8 +51,24 @@ class KeyedTable:
         found = (_VERSION_DIR.search(f) for f in files)
         return sorted({int(m.group(1)) for m in found if m})
 
+    def _is_committed(self, version: int) -> bool:
+        try:
+            self.spark.read.parquet(f"{self.path}/commits/version={version}").inputFiles()
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return False
+            raise
+        return True
+
     def committed_version(self, before: int | None = None) -> int | None:
-        """Highest committed version (below ``before`` if given), or None."""
+        """Highest committed version (below ``before`` if given), or None.
+
+        A streaming writer usually asks for the version just before its own,
+        which is checked directly; the full listing of markers is the
+        fallback.
+        """
+        if before is not None and before > 0 and self._is_committed(before - 1):
+            return before - 1
         versions = [v for v in self.committed_versions() if before is None or v < before]
         return versions[-1] if versions else None
 
