@@ -143,3 +143,24 @@ def test_totals_ignore_session_time_zone(spark):
 
 def test_golden_stream_totals_order_free(golden):
     assert len(GOLDEN) == golden.count()
+
+
+def test_totals_ignore_partitioning(spark, data_dir):
+    from ledgerline.sources.tables import read_messages
+
+    messages = read_messages(spark, f"{data_dir}/odd")
+    results = []
+    for parts, shuffle in ((1, "3"), (7, "11")):
+        spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+        try:
+            tx = dec.decode_transactions(messages.repartition(parts), on_error="quarantine")
+            results.append(
+                (
+                    as_set(tot.sales_by_category(tx)),
+                    as_set(tot.sales_by_day(tx)),
+                    as_set(run.running_totals(tx, chunk_span=1 << 34)),
+                )
+            )
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
