@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import decode as dec
 from ..operators import documents as doc
@@ -362,3 +363,10 @@ def category_totals_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored = read_table(spark, tables_dir, "stored_category_totals")
     computed = tot.sales_by_category(_accepted(spark, tables_dir, columns=_TOTALS_COLUMNS))
     return tot.totals_drift(stored, computed, ["transaction_date", "category"])
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages counted per reason, to watch payload faults over time."""
+    use_utc(spark)
+    rejected = dec.quarantine_messages(read_messages(spark, tables_dir))
+    return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))

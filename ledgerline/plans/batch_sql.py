@@ -324,6 +324,10 @@ FROM stored_category_totals s FULL OUTER JOIN c
 WHERE s.total_sales IS NULL OR c.total_sales IS NULL
    OR abs(s.total_sales - c.total_sales) >= 0.005""")
 
+QUARANTINE_SUMMARY_SQL = with_decoded("""
+q AS (SELECT DISTINCT ON (seq) seq, reason FROM classified WHERE reason IS NOT NULL ORDER BY seq)
+SELECT reason, COUNT(*) AS messages FROM q GROUP BY reason""")
+
 # Statement per batch job name.
 BATCH_SQL = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
@@ -356,4 +360,5 @@ BATCH_SQL = {
     "upsert_sales_by_day": UPSERT_SALES_BY_DAY_SQL,
     "month_totals_drift": MONTH_TOTALS_DRIFT_SQL,
     "category_totals_drift": CATEGORY_TOTALS_DRIFT_SQL,
+    "quarantine_summary": QUARANTINE_SUMMARY_SQL,
 }
