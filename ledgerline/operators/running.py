@@ -14,6 +14,8 @@ messages again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,12 +62,19 @@ def _running_sum(rows: DataFrame, base: DataFrame, key: list[str], out: str) ->
     return joined.withColumn(out, F.col("_within") + F.col("_before")).drop("_within", "_before")
 
 
-def running_sums(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
+def running_sums(
+    tx: DataFrame,
+    chunk_span: int = 1 << 28,
+    keep: Callable[[DataFrame], DataFrame] = cut_lineage,
+) -> DataFrame:
     """Running totals as exact decimals, with each message's grouping keys.
 
     Columns: seq, transaction_id, product_category, _year, _month, _day,
     _cents and the three ``*_total`` columns. Copies of a message (same
-    ``seq``) count once.
+    ``seq``) count once. ``keep`` materialises the narrow rows that every
+    grain reads: a reliable checkpoint by default; inside a streaming
+    micro-batch, which Spark can recompute from its offsets, ``persist`` is
+    enough.
     """
     day = utc_date(F.col("transaction_date"))
     narrow = tx.select(
@@ -78,7 +87,7 @@ def running_sums(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
         to_cents(F.col("total_amount")).alias("_cents"),
         F.floor(F.col("seq") / F.lit(float(chunk_span))).cast("long").alias("_chunk"),
     ).distinct()
-    base = narrow if narrow.isStreaming else cut_lineage(narrow)
+    base = keep(narrow)
     rows = base
     for out, key in GRAINS:
         rows = _running_sum(rows, base, key, out)

@@ -58,7 +58,14 @@ def write_running_totals(spark: SparkSession, folder: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        sums = run.running_sums(_accepted(batch)).persist()
+        kept: list[DataFrame] = []
+
+        def keep(df: DataFrame) -> DataFrame:
+            kept.append(df.persist())
+            return kept[-1]
+
+        sums = run.running_sums(_accepted(batch), keep=keep).persist()
+        kept.append(sums)
         try:
             if sums.isEmpty():
                 return
@@ -85,7 +92,8 @@ def write_running_totals(spark: SparkSession, folder: str):
                 )
                 state[out].write_version(new, version)
         finally:
-            sums.unpersist()
+            for df in kept:
+                df.unpersist()
 
     return write
 
