@@ -120,30 +120,37 @@ _DELTA_SCHEMA = "transaction_date date, cents long"
 _ID_STATE_SCHEMA = "day date, cents long, seq long"
 
 
-def _latest_version_deltas(key, frames, state):
-    """Per transaction id: day-total changes caused by its newest version.
+def _latest_version_deltas_fn():
+    """The per-id state function, built as a closure so it ships by value.
 
-    State holds the id's current (day, cents, seq). A newer version takes its
-    old amount off the old day and puts the new amount on the new day; every
-    day a message names gets a zero row so that the day exists.
+    Python workers then need only pandas, not this package on their path.
     """
-    import pandas as pd
-
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-    days = list(rows["day"].unique())
-    out = [(d, 0) for d in days]
-    newest = rows.iloc[-1]
-    new = (newest["day"], int(newest["cents"]), int(newest["seq"]))
-    if state.exists:
-        old_day, old_cents, old_seq = state.get
-        if new[2] > old_seq:
-            out.append((old_day, -int(old_cents)))
+
+    def deltas(key, frames, state):
+        """Per transaction id: day-total changes caused by its newest version.
+
+        State holds the id's current (day, cents, seq). A newer version takes
+        its old amount off the old day and puts the new amount on the new day;
+        every day a message names gets a zero row so that the day exists.
+        """
+        import pandas as pd
+
+        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq")
+        out = [(d, 0) for d in rows["day"].unique()]
+        newest = rows.iloc[-1]
+        new = (newest["day"], int(newest["cents"]), int(newest["seq"]))
+        if state.exists:
+            old_day, old_cents, old_seq = state.get
+            if new[2] > old_seq:
+                out.append((old_day, -int(old_cents)))
+                out.append((new[0], new[1]))
+                state.update(new)
+        else:
             out.append((new[0], new[1]))
             state.update(new)
-    else:
-        out.append((new[0], new[1]))
-        state.update(new)
-    yield pd.DataFrame(out, columns=["transaction_date", "cents"])
+        yield pd.DataFrame(out, columns=["transaction_date", "cents"])
+
+    return deltas
 
 
 def latest_version_deltas(messages: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -163,7 +170,7 @@ def latest_version_deltas(messages: DataFrame, dedupe: bool = True) -> DataFrame
         "seq",
     )
     return rows.groupBy("transaction_id").applyInPandasWithState(
-        _latest_version_deltas,
+        _latest_version_deltas_fn(),
         outputStructType=_DELTA_SCHEMA,
         stateStructType=_ID_STATE_SCHEMA,
         outputMode="append",
