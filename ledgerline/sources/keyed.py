@@ -25,14 +25,33 @@ from ..operators.upsert import merge_by_key
 _VERSION_DIR = re.compile(r"/commits/version=(\d+)/")
 
 
+def _delete_folder(path: str) -> None:
+    """Delete a folder this module wrote, on any file system pyarrow can reach."""
+    from pyarrow import fs as pafs
+
+    uri = path if "://" in path else ("file://" + path.removeprefix("file:") if path.startswith("file:") else path)
+    filesystem, root = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
+    if filesystem.get_file_info(root).type != pafs.FileType.NotFound:
+        filesystem.delete_dir(root)
+
+
 class KeyedTable:
     """A keyed table in ``path`` with a fixed schema and key."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: list[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: T.StructType,
+        key: list[str],
+        keep_versions: int | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
+        self.keep_versions = keep_versions
+        self._written: list[int] = []
 
     def _data(self, version: int) -> str:
         return f"{self.path}/data/version={version}"
@@ -90,10 +109,28 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(self._data(version))
 
     def write_version(self, rows: DataFrame, version: int) -> None:
-        """Write the whole table as ``version``, then commit it."""
+        """Write the whole table as ``version``, then commit it.
+
+        With ``keep_versions`` set, older versions that this object wrote
+        earlier in the same run are removed afterwards.
+        """
         rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._data(version))
         marker = self.spark.range(1).select(F.lit(True).alias("committed"))
         marker.write.mode("overwrite").parquet(f"{self.path}/commits/version={version}")
+        if version not in self._written:
+            self._written.append(version)
+        if self.keep_versions:
+            self._remove_old_versions(self.keep_versions)
+
+    def _remove_old_versions(self, keep: int) -> None:
+        """Delete versions this object wrote, except the newest ``keep`` (marker first)."""
+        newest = sorted(self._written)[-keep:]
+        for version in sorted(self._written):
+            if version in newest:
+                continue
+            _delete_folder(f"{self.path}/commits/version={version}")
+            _delete_folder(self._data(version))
+            self._written.remove(version)
 
     def base_for(self, version: int) -> DataFrame:
         """The table a write of ``version`` starts from: the latest committed before it."""

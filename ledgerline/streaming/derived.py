@@ -25,6 +25,8 @@ from ..sources.keyed import KeyedTable
 from .pipeline import CHECKPOINT_INTERVAL, _trigger, drop_copies
 
 CENTS = T.DecimalType(28, 2)
+# Versions of each state or output table a running query keeps.
+KEEP_VERSIONS = 2
 
 _STATE = {
     "category_total": (
@@ -54,7 +56,10 @@ def _accepted(batch: DataFrame) -> DataFrame:
 
 def write_running_totals(spark: SparkSession, folder: str):
     """``foreachBatch`` writer: each message's totals so far, appended per batch."""
-    state = {out: KeyedTable(spark, f"{folder}/state/{out}", s, k) for out, (s, k) in _STATE.items()}
+    state = {
+        out: KeyedTable(spark, f"{folder}/state/{out}", s, k, keep_versions=KEEP_VERSIONS)
+        for out, (s, k) in _STATE.items()
+    }
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -192,7 +197,7 @@ def start_reconciled_totals_queries(
     days. With ``trigger=None`` the first drains before the second starts.
     """
     spark = messages.sparkSession
-    days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ["transaction_date"])
+    days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ["transaction_date"], KEEP_VERSIONS)
     days.create_if_missing()
     deltas = _trigger(
         latest_version_deltas(messages, dedupe)
@@ -240,7 +245,9 @@ _DAY_CATEGORY_SCHEMA = T.StructType(
 
 
 def day_category_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, _DAY_CATEGORY_SCHEMA, ["transaction_date", "category"])
+    return KeyedTable(
+        spark, folder, _DAY_CATEGORY_SCHEMA, ["transaction_date", "category"], KEEP_VERSIONS
+    )
 
 
 def start_day_category_query(

@@ -120,8 +120,15 @@ class Targets:
 
     spark: SparkSession
     folder: str
+    # Versions of each table kept by a running job; older ones it wrote are removed.
+    keep_versions: int | None = 2
+
+    def __post_init__(self) -> None:
+        self._tables: dict[str, KeyedTable] = {}
 
     def table(self, name: str) -> KeyedTable:
+        if name in self._tables:
+            return self._tables[name]
         schemas = {
             "transactions": (TRANSACTION_SCHEMA, TRANSACTIONS_KEY),
             "sales_by_category": (CATEGORY_TOTALS_SCHEMA, CATEGORY_TOTALS_KEY),
@@ -130,7 +137,9 @@ class Targets:
             "transactions_index": (STORED_INDEX_SCHEMA, ["doc_id"]),
         }
         schema, key = schemas[name]
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, self.keep_versions)
+        self._tables[name] = table
+        return table
 
     @property
     def quarantine(self) -> str:

@@ -75,3 +75,22 @@ def test_change_summary(spark):
     batch = table(spark, [("a", 1, None), ("b", 3, "x"), ("c", 1, "n")])
     got = {r.action: r.rows for r in ups.change_summary(target, batch, ["k"], ["v", "w"]).collect()}
     assert got == {"inserted": 1, "updated": 1, "unchanged": 1}
+
+
+def test_keyed_table_keeps_recent_versions(spark, scratch_dir):
+    import os
+
+    from ledgerline.sources.keyed import KeyedTable
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
+    keyed = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], keep_versions=2)
+    keyed.create_if_missing()
+    for version in range(1, 5):
+        keyed.merge(spark.createDataFrame([("a", version), (f"n{version}", 0)], schema), version)
+    assert keyed.committed_versions() == [3, 4]
+    assert sorted(os.listdir(f"{scratch_dir}/t/data")) == ["version=3", "version=4"]
+    assert {tuple(r) for r in keyed.read().collect()} == {("a", 4), ("n1", 0), ("n2", 0), ("n3", 0), ("n4", 0)}
+    # A replay of the last write starts from the version before it.
+    keyed.merge(spark.createDataFrame([("a", 4), ("n4", 0)], schema), 4)
+    assert {tuple(r) for r in keyed.read().collect()} == {("a", 4), ("n1", 0), ("n2", 0), ("n3", 0), ("n4", 0)}
