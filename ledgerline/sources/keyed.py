@@ -144,3 +144,26 @@ class KeyedTable:
         """
         self.write_version(merge_by_key(self.base_for(version), batch, self.key), version)
         return self.read(version)
+
+
+def start_version(spark: SparkSession, checkpoint: str, tables: list[KeyedTable]) -> int:
+    """The table version a streaming query's micro-batch 0 builds on.
+
+    Recorded in the query's checkpoint folder the first time the query
+    starts: the highest version any of ``tables`` has then. Restarts with the
+    same checkpoint read it back, so micro-batch N always writes version
+    ``start + N + 1``; a new checkpoint continues after whatever the tables
+    hold instead of colliding with an earlier run's versions.
+    """
+    marker = f"{checkpoint.rstrip('/')}/table_versions"
+    try:
+        row = spark.read.schema("start long").json(marker).first()
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        row = None
+    if row is not None:
+        return row["start"]
+    start = max([t.committed_version() or 0 for t in tables] or [0])
+    spark.createDataFrame([(start,)], "start long").coalesce(1).write.mode("overwrite").json(marker)
+    return start

@@ -21,7 +21,7 @@ from ..functions.money import to_cents
 from ..operators import decode as dec
 from ..operators import running as run
 from ..operators import totals as tot
-from ..sources.keyed import KeyedTable
+from ..sources.keyed import KeyedTable, start_version
 from .pipeline import CHECKPOINT_INTERVAL, _trigger, drop_copies
 
 CENTS = T.DecimalType(28, 2)
@@ -54,10 +54,15 @@ def _accepted(batch: DataFrame) -> DataFrame:
     return dec.decode_transactions(batch, on_error="quarantine", one_per_seq=False)
 
 
-def write_running_totals(spark: SparkSession, folder: str):
-    """``foreachBatch`` writer: each message's totals so far, appended per batch."""
+def write_running_totals(spark: SparkSession, folder: str, checkpoint: str):
+    """``foreachBatch`` writer: each message's totals so far, appended per batch.
+
+    The per-key totals so far live beside the query's checkpoint, so a new
+    checkpoint starts counting from zero, as its stream starts from the
+    earliest message.
+    """
     state = {
-        out: KeyedTable(spark, f"{folder}/state/{out}", s, k, keep_versions=KEEP_VERSIONS)
+        out: KeyedTable(spark, f"{checkpoint}/totals/{out}", s, k, keep_versions=KEEP_VERSIONS)
         for out, (s, k) in _STATE.items()
     }
 
@@ -112,9 +117,9 @@ def start_running_totals_query(
 ) -> StreamingQuery:
     """Emit every arriving sale's category, month and day totals so far into ``folder/rows``."""
     spark = messages.sparkSession
-    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(write_running_totals(spark, folder)).option(
-        "checkpointLocation", checkpoint
-    )
+    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(
+        write_running_totals(spark, folder, checkpoint)
+    ).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
@@ -210,9 +215,11 @@ def start_reconciled_totals_queries(
     if trigger is None:
         deltas.awaitTermination()
 
+    first = start_version(spark, f"{checkpoint}/days", [days])
+
     def write(changed: DataFrame, batch_id: int) -> None:
         if not changed.isEmpty():
-            days.merge(changed, batch_id + 1)
+            days.merge(changed, first + batch_id + 1)
 
     totals = (
         spark.readStream.schema(_DELTA_SCHEMA)
@@ -261,10 +268,11 @@ def start_day_category_query(
     spark = messages.sparkSession
     table = day_category_table(spark, folder)
     table.create_if_missing()
+    first = start_version(spark, checkpoint, [table])
 
     def write(changed: DataFrame, batch_id: int) -> None:
         if not changed.isEmpty():
-            table.merge(changed, batch_id + 1)
+            table.merge(changed, first + batch_id + 1)
 
     accepted = dec.decode_transactions(drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False)
     writer = (

@@ -49,7 +49,7 @@ from ..schema import (
     TRANSACTIONS_KEY,
 )
 from ..sources import jdbc
-from ..sources.keyed import KeyedTable
+from ..sources.keyed import KeyedTable, start_version
 
 # Interval between micro-batches (and checkpoints) of the running job.
 CHECKPOINT_INTERVAL = "5 seconds"
@@ -208,8 +208,8 @@ def _run_together(*writes) -> None:
             done.result()
 
 
-def write_records(targets: Targets):
-    """``foreachBatch`` writer of the records query."""
+def write_records(targets: Targets, start: int = 0):
+    """``foreachBatch`` writer of the records query; batch N writes version start + N + 1."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = dec.classify_messages(batch).persist()
@@ -217,12 +217,12 @@ def write_records(targets: Targets):
             rejected = classified.filter(F.col("reason").isNotNull())
             dec.one_row_per_seq(rejected.select("seq", "msg_key", "msg_value", "reason")).write.mode(
                 "overwrite"
-            ).parquet(f"{targets.quarantine}/batch={batch_id}")
+            ).parquet(f"{targets.quarantine}/start={start}/batch={batch_id}")
             accepted = classified.filter(F.col("reason").isNull()).select(*COLUMNS, "seq")
             latest = lat.latest_transactions(accepted)
             if latest.isEmpty():
                 return
-            version = batch_id + 1
+            version = start + batch_id + 1
             latest = latest.persist()
             try:
                 _run_together(
@@ -237,7 +237,7 @@ def write_records(targets: Targets):
     return write
 
 
-def write_totals(targets: Targets):
+def write_totals(targets: Targets, start: int = 0):
     """``foreachBatch`` writer of the totals query: absolute totals of changed keys."""
 
     def write(changed: DataFrame, batch_id: int) -> None:
@@ -245,7 +245,7 @@ def write_totals(targets: Targets):
         try:
             if changed.isEmpty():
                 return
-            version = batch_id + 1
+            version = start + batch_id + 1
             parts = {
                 "sales_by_category": changed.filter(F.col("grain") == "category").select(
                     "transaction_date", "category", "total_sales"
@@ -283,9 +283,14 @@ def start_records_query(
     dedupe: bool = True,
 ) -> StreamingQuery:
     """Quarantine, transactions table and search index. ``trigger=None`` drains and stops."""
-    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(write_records(targets)).option(
-        "checkpointLocation", checkpoint
+    start = start_version(
+        messages.sparkSession,
+        checkpoint,
+        [targets.table("transactions"), targets.table("transactions_index")],
     )
+    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(
+        write_records(targets, start)
+    ).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
@@ -305,10 +310,15 @@ def start_totals_query(
     dedupe: bool = True,
 ) -> StreamingQuery:
     """Category, month and day totals upserted by key. ``trigger=None`` drains and stops."""
+    start = start_version(
+        messages.sparkSession,
+        checkpoint,
+        [targets.table(n) for n in ("sales_by_category", "sales_by_month", "sales_by_day")],
+    )
     writer = (
         changed_totals(messages, dedupe)
         .writeStream.outputMode("update")
-        .foreachBatch(write_totals(targets))
+        .foreachBatch(write_totals(targets, start))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, trigger).start()

@@ -68,7 +68,8 @@ def test_sales_job_resumes_and_matches_batch(spark, scratch_dir):
     before = as_set(targets.table("transactions").read())
     replayed = messages(spark, values[3:], first_seq=4)
     last = max(targets.table("transactions").committed_versions())
-    pipeline.write_records(targets)(replayed, last - 1)
+    start = spark.read.json(f"{checkpoints}/records/table_versions").first()["start"]
+    pipeline.write_records(targets, start)(replayed, last - start - 1)
     assert as_set(targets.table("transactions").read()) == before
 
 
@@ -100,3 +101,24 @@ def test_streamed_totals_equal_batch_totals(spark, scratch_dir):
         (D(2024, 1, 1), 30.0),
     }
     assert not os.path.exists(f"{scratch_dir}/q") or spark.read.parquet(f"{scratch_dir}/q").count() == 0
+
+
+def test_new_checkpoint_recomputes_and_overwrites(spark, scratch_dir):
+    values = golden_payloads()
+    land(spark, scratch_dir, values, 1, "part=0")
+    targets_dir = f"{scratch_dir}/targets"
+
+    def run(checkpoints):
+        stream = pipeline.read_message_files(spark, f"{scratch_dir}/landing")
+        drain(pipeline.start_sales_job(spark, stream, targets_dir, checkpoints, trigger=None))
+        targets = pipeline.Targets(spark, targets_dir)
+        return (
+            as_set(targets.table("sales_by_category").read()),
+            as_set(targets.table("sales_by_day").read()),
+            as_set(targets.table("transactions").read()),
+        )
+
+    first = run(f"{scratch_dir}/checkpoint-a")
+    second = run(f"{scratch_dir}/checkpoint-b")
+    assert first == second
+    assert (D(2023, 3, 5), "home", 150.25) in second[0]
