@@ -8,7 +8,7 @@ with the same ``seq``) count once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.decode import (
@@ -23,7 +23,7 @@ from ..schema import COLUMNS
 ON_ERROR_MODES = ("quarantine", "fail")
 
 
-def _once(*columns) -> "F.Column":
+def _once(*columns: Column) -> Column:
     """Evaluate ``columns`` exactly once per row, as generated columns.
 
     Filters on a projected expression are normally pushed below the
