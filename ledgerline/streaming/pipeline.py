@@ -358,6 +358,7 @@ def start_sales_job(
     search_docs: DataFrame | None = None,
     trigger: str | None = CHECKPOINT_INTERVAL,
     dedupe: bool = True,
+    console: bool = False,
 ) -> list[StreamingQuery]:
     """Run the whole sales job: reindex, create targets, start both queries.
 
@@ -365,12 +366,16 @@ def start_sales_job(
     they seed the targets the first time. ``trigger=None`` processes what is
     available and stops (a backfill or a test); otherwise micro-batches run
     every ``trigger`` and checkpoints are taken at the same pace. ``dedupe``
-    removes copies of a message (see :func:`drop_copies`).
+    removes copies of a message (see :func:`drop_copies`); ``console`` also
+    prints every decoded transaction.
     """
     targets = Targets(spark, targets_folder)
     startup_reindex(spark, search_docs, targets.reindexed)
     targets.create(stored)
-    return [
+    queries = [
         start_records_query(messages, targets, f"{checkpoint_folder}/records", trigger, dedupe),
         start_totals_query(messages, targets, f"{checkpoint_folder}/totals", trigger, dedupe),
     ]
+    if console:
+        queries.append(start_console_query(messages, trigger, dedupe))
+    return queries
