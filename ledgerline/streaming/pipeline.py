@@ -59,7 +59,13 @@ SEQ_TIME = "_seq_time"
 def read_message_files(
     spark: SparkSession, source: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """A stream of message dump files (Parquet with the message schema)."""
+    """A stream of message dump files (Parquet with the message schema).
+
+    Land each part of the dump as its own folder, in ``seq`` order. Without
+    ``max_files_per_trigger`` every landed part is read whole in one
+    micro-batch; with it, each file must itself follow the earlier ones in
+    ``seq`` when copies are removed (see :func:`drop_copies`).
+    """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
