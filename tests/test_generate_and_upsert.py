@@ -94,3 +94,15 @@ def test_keyed_table_keeps_recent_versions(spark, scratch_dir):
     # A replay of the last write starts from the version before it.
     keyed.merge(spark.createDataFrame([("a", 4), ("n4", 0)], schema), 4)
     assert {tuple(r) for r in keyed.read().collect()} == {("a", 4), ("n1", 0), ("n2", 0), ("n3", 0), ("n4", 0)}
+
+
+def test_generated_draws_are_roughly_uniform(spark):
+    tx = gen.generate_transactions(spark, catalogue(spark), 12_000, seed=9)
+    per_product = [r["count"] for r in tx.groupBy("product_id").count().collect()]
+    per_method = [r["count"] for r in tx.groupBy("payment_method").count().collect()]
+    per_quantity = [r["count"] for r in tx.groupBy("product_quantity").count().collect()]
+    assert len(per_product) == 12 and min(per_product) > 850 and max(per_product) < 1150
+    assert len(per_method) == 3 and min(per_method) > 3700
+    assert len(per_quantity) == 10 and min(per_quantity) > 1050
+    days = tx.selectExpr("to_date(transaction_date) AS d").distinct().count()
+    assert days > 500

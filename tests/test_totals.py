@@ -164,3 +164,15 @@ def test_totals_ignore_partitioning(spark, data_dir):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_compaction_keeps_last_message_and_drops_tombstoned_keys(spark):
+    from ledgerline.operators import latest as latest_ops
+
+    msgs = messages(
+        spark,
+        [payload(transactionId="a"), None, payload(transactionId="b"), "{bad", payload(transactionId="c"), payload()],
+        keys=["a", "a", "b", "b", None, "d"],
+    )
+    got = {r.msg_key: r.msg_value for r in latest_ops.compact_topic(msgs).collect()}
+    assert got == {"b": "{bad", "d": payload()}
