@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..schema import MESSAGE_COLUMNS
+from ..schema import MESSAGE_SCHEMA
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,5 +17,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The sales topic as dumped to ``sale_messages``: one row per message read."""
-    return read_table(spark, tables_dir, "sale_messages").select(*MESSAGE_COLUMNS)
+    """The sales topic as dumped to ``sale_messages``: one row per message read.
+
+    Read with the fixed message schema, not one inferred from the files.
+    """
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(table_path(tables_dir, "sale_messages"))
