@@ -78,7 +78,10 @@ def read_kafka_messages(
     """The sales topic from its earliest offset, as message rows.
 
     Needs the Kafka source on the classpath. ``seq`` is
-    ``offset * 65536 + partition``, which keeps every partition's order.
+    ``offset * 65536 + partition``, which keeps every partition's order (all
+    versions of one id share a partition). Start queries on this stream with
+    ``dedupe=False``: offsets are read once, and partitions interleave, so
+    the ``seq`` watermark of :func:`drop_copies` would not hold.
     """
     reader = (
         spark.readStream.format("kafka")
