@@ -71,7 +71,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _fail_on_reject(classified: DataFrame) -> DataFrame:
+def fail_on_reject(classified: DataFrame) -> DataFrame:
     """Stop the job at a rejected message instead of diverting it."""
     check = F.when(
         F.col("reason").isNotNull(),
@@ -103,7 +103,7 @@ def decode_transactions(
         raise ValueError(f"on_error must be one of {ON_ERROR_MODES}, not {on_error!r}")
     classified = classify_messages(messages)
     if on_error == "fail":
-        classified = _fail_on_reject(classified)
+        classified = fail_on_reject(classified)
     accepted = classified.filter(F.col("reason").isNull()).select(*COLUMNS, "seq")
     return one_row_per_seq(accepted) if one_per_seq else accepted
 

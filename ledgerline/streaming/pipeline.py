@@ -217,12 +217,18 @@ def _run_together(*writes) -> None:
             done.result()
 
 
-def write_records(targets: Targets, start: int = 0):
-    """``foreachBatch`` writer of the records query; batch N writes version start + N + 1."""
+def write_records(targets: Targets, start: int = 0, on_error: str = "quarantine"):
+    """``foreachBatch`` writer of the records query; batch N writes version start + N + 1.
+
+    ``on_error="fail"`` stops the query at a micro-batch with a rejected
+    message instead of quarantining it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         classified = dec.classify_messages(batch).persist()
         try:
+            if on_error == "fail":
+                dec.fail_on_reject(classified).select("seq").write.format("noop").mode("overwrite").save()
             rejected = classified.filter(F.col("reason").isNotNull())
             dec.one_row_per_seq(rejected.select("seq", "msg_key", "msg_value", "reason")).write.mode(
                 "overwrite"
@@ -290,6 +296,7 @@ def start_records_query(
     checkpoint: str,
     trigger: str | None = CHECKPOINT_INTERVAL,
     dedupe: bool = True,
+    on_error: str = "quarantine",
 ) -> StreamingQuery:
     """Quarantine, transactions table and search index. ``trigger=None`` drains and stops."""
     start = start_version(
@@ -298,15 +305,15 @@ def start_records_query(
         [targets.table("transactions"), targets.table("transactions_index")],
     )
     writer = drop_copies(messages, dedupe).writeStream.foreachBatch(
-        write_records(targets, start)
+        write_records(targets, start, on_error)
     ).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger).start()
 
 
-def changed_totals(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def changed_totals(messages: DataFrame, dedupe: bool = True, on_error: str = "quarantine") -> DataFrame:
     """Streaming totals by grain; in update mode each batch emits its changed keys."""
     accepted = dec.decode_transactions(
-        drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False
+        drop_copies(messages, dedupe), on_error=on_error, one_per_seq=False
     )
     return tot.totals_by_grain(accepted)
 
@@ -317,6 +324,7 @@ def start_totals_query(
     checkpoint: str,
     trigger: str | None = CHECKPOINT_INTERVAL,
     dedupe: bool = True,
+    on_error: str = "quarantine",
 ) -> StreamingQuery:
     """Category, month and day totals upserted by key. ``trigger=None`` drains and stops."""
     start = start_version(
@@ -325,7 +333,7 @@ def start_totals_query(
         [targets.table(n) for n in ("sales_by_category", "sales_by_month", "sales_by_day")],
     )
     writer = (
-        changed_totals(messages, dedupe)
+        changed_totals(messages, dedupe, on_error)
         .writeStream.outputMode("update")
         .foreachBatch(write_totals(targets, start))
         .option("checkpointLocation", checkpoint)
@@ -368,6 +376,7 @@ def start_sales_job(
     trigger: str | None = CHECKPOINT_INTERVAL,
     dedupe: bool = True,
     console: bool = False,
+    on_error: str = "quarantine",
 ) -> list[StreamingQuery]:
     """Run the whole sales job: reindex, create targets, start both queries.
 
@@ -376,14 +385,19 @@ def start_sales_job(
     available and stops (a backfill or a test); otherwise micro-batches run
     every ``trigger`` and checkpoints are taken at the same pace. ``dedupe``
     removes copies of a message (see :func:`drop_copies`); ``console`` also
-    prints every decoded transaction.
+    prints every decoded transaction; ``on_error="fail"`` stops the job at
+    the first micro-batch with a rejected message instead of quarantining.
     """
     targets = Targets(spark, targets_folder)
     startup_reindex(spark, search_docs, targets.reindexed)
     targets.create(stored)
     queries = [
-        start_records_query(messages, targets, f"{checkpoint_folder}/records", trigger, dedupe),
-        start_totals_query(messages, targets, f"{checkpoint_folder}/totals", trigger, dedupe),
+        start_records_query(
+            messages, targets, f"{checkpoint_folder}/records", trigger, dedupe, on_error
+        ),
+        start_totals_query(
+            messages, targets, f"{checkpoint_folder}/totals", trigger, dedupe, on_error
+        ),
     ]
     if console:
         queries.append(start_console_query(messages, trigger, dedupe))

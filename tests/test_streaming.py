@@ -122,3 +122,17 @@ def test_new_checkpoint_recomputes_and_overwrites(spark, scratch_dir):
     second = run(f"{scratch_dir}/checkpoint-b")
     assert first == second
     assert (D(2023, 3, 5), "home", 150.25) in second[0]
+
+
+def test_fail_mode_stops_the_stream(spark, scratch_dir):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    land(spark, scratch_dir, golden_payloads()[:2] + ["{bad"], 1, "part=0")
+    stream = pipeline.read_message_files(spark, f"{scratch_dir}/landing")
+    queries = pipeline.start_sales_job(
+        spark, stream, f"{scratch_dir}/targets", f"{scratch_dir}/checkpoints", trigger=None, on_error="fail"
+    )
+    for query in queries:
+        with pytest.raises(StreamingQueryException):
+            query.awaitTermination()
