@@ -3,7 +3,7 @@
     python -m ledgerline job sales_by_day /data/sales --output /out/sales_by_day
     python -m ledgerline job repeated_transaction_ids /data/sales --show 20
     python -m ledgerline stream --source /landing/sales --targets /tables/sales \\
-        --checkpoints /checkpoints/sales [--tables /data/sales] [--once]
+        --checkpoints /checkpoints/sales [--tables /data/sales] [--once] [--fail]
 
 Runs on the session ``spark-submit`` (or the environment) provides; the
 session must name a shared ``spark.checkpoint.dir``.
@@ -55,6 +55,7 @@ def main(argv: list[str] | None = None) -> None:
     stream.add_argument("--tables", help="folder with the tables an earlier run left, to seed the targets")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
     stream.add_argument("--console", action="store_true", help="also print decoded transactions")
+    stream.add_argument("--fail", action="store_true", help="stop at a rejected message instead of quarantining it")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerline-{args.command}").getOrCreate()
@@ -81,6 +82,7 @@ def main(argv: list[str] | None = None) -> None:
         search_docs=search_docs,
         trigger=None if args.once else pipeline.CHECKPOINT_INTERVAL,
         console=args.console,
+        on_error="fail" if args.fail else "quarantine",
     )
     for query in queries:
         query.awaitTermination()
