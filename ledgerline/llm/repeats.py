@@ -4,7 +4,8 @@ A byte goes if it lies in a string of ``LENGTH`` bytes that also occurs in a
 document with a smaller id. Documents are cut into batches in id order, and the
 places where such strings start are indexed like suffixes:
 
-1. Each string of ``LENGTH`` bytes is represented by the smallest hash among the
+1. Documents whose whole text an earlier one has go without further search.
+   Each string of ``LENGTH`` bytes is represented by the smallest hash among the
    ``SEED`` byte strings inside it. Strings whose representative occurs once in
    the corpus cannot repeat and are left out, which spares most of the text.
 2. The rest of a batch becomes a suffix array: its places sorted by their first
@@ -13,9 +14,10 @@ places where such strings start are indexed like suffixes:
    scanned against the levels of an index that holds all earlier batches; then
    it becomes a level itself, and levels of like size are merged, so that n
    batches make about log n levels.
-4. What was found goes back to the batch, which cuts it from its texts.
+4. One bit for each place goes back to the batch, which cuts its texts.
 
-Batches and ranges meet in shuffles of packed arrays. A string that very many
+Batches and ranges meet in shuffles of packed arrays; a batch derives its array
+again rather than have it sent back. A string that very many
 documents share is one entry in each batch, so no task gets more for it.
 """
 
@@ -24,17 +26,22 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LENGTH = 50
 SEED = 24
 #: Text of a batch in bytes, about; a batch is worked on in memory.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 6_000_000
 #: Text bytes for which there is one range of hashes.
 RANGE_BYTES = 24_000_000
 
-PACKED = "batch long, part int, found binary, within binary, firsts binary"
+#: Bits kept of a representative; a chance match only means more places to look at.
+KEY_BITS = 48
+
+#: Arrays of one batch in one range of hashes. ``kind`` tells the step that made them.
+PACKED = "batch long, part int, kind string, found binary, texts binary"
 SPANS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -86,7 +93,7 @@ class Strings:
             low = np.minimum(low[: span - window], low[window - span :])
         starts = np.concatenate([[0], np.flatnonzero(low[1:] != low[:-1]) + 1])
         #: Representatives of runs of neighbouring strings, and the lengths of the runs.
-        self.keys, self.runs = low[starts], np.diff(starts, append=self.count)
+        self.keys, self.runs = low[starts] >> np.uint64(64 - KEY_BITS), np.diff(starts, append=self.count)
 
     def hashes(self) -> np.ndarray:
         rest = _join(self.sixteen[32:], self.two[32:], 16)
@@ -100,75 +107,81 @@ def _member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _firsts(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct values of documents in order; the first document of each; whether others have it."""
-    values = np.concatenate(parts or [np.empty(0, np.uint64)])
-    owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
+def _firsts(parts: list[np.ndarray], owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct values of arrays, the lowest owner of each, and whether another owner has it too."""
+    values = np.concatenate([np.empty(0, np.uint64), *parts])
+    owner = np.repeat(owners.astype(np.int32), [len(p) for p in parts])
     order = np.argsort(values, kind="stable")
     values, owner = values[order], owner[order]
-    starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.empty(0, np.int64)
-    last = owner[np.append(starts[1:], len(values)) - 1] if len(starts) else owner
-    return values[starts], owner[starts], last > owner[starts]
-
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
+    if not len(starts):
+        return values, owner, np.empty(0, bool)
+    first = np.minimum.reduceat(owner, starts)
+    return values[starts], first, np.maximum.reduceat(owner, starts) > first
 
-def _in_order(texts: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-    """A batch by id, and for each row the number of its id among the batch's ids."""
-    texts = texts.sort_values("doc_id", kind="stable")
-    return texts, texts["doc_id"].rank(method="dense").to_numpy(np.int64) - 1 if len(texts) else np.empty(0, np.int64)
 
+def _rows(batch: int, kind: str, ranges: int, bits: int, values: np.ndarray, texts: np.ndarray) -> pd.DataFrame:
+    """A batch's sorted values of so many bits, and hashes of its texts, by range."""
+    edges = [(i << bits) // ranges for i in range(1, ranges)], [(i << 64) // ranges for i in range(1, ranges)]
+    cut = [np.split(v, np.searchsorted(v, np.array(e, np.uint64))) for v, e in zip((values, texts), edges)]
+    rows = [(batch, i, kind, pack(v), pack(t)) for i, (v, t) in enumerate(zip(*cut))]
+    return pd.DataFrame(rows, columns=["batch", "part", "kind", "found", "texts"])
 
-def _by_id(parts: list[np.ndarray], ranks: np.ndarray) -> list[np.ndarray]:
-    """Arrays of rows with one id put together."""
-    merged: list[list[np.ndarray]] = [[] for _ in range(int(ranks.max(initial=-1)) + 1)]
-    for part, rank in zip(parts, ranks):
-        merged[rank].append(part)
-    return [np.concatenate(m) for m in merged]
 
-
-def _rows(batch: int, ranges: int, values, within=None, firsts=None) -> pd.DataFrame:
-    """Sorted values of a batch, cut into the ranges of hashes."""
-    edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
-    none = np.empty(0, np.uint64)
-    within, firsts = (none, none) if within is None else (within, firsts)
-    cuts, inner = (np.concatenate([[0], np.searchsorted(v, edges), [len(v)]]) for v in (values, within))
-    rows = [
-        (batch, i, pack(values[cuts[i] : cuts[i + 1]]), pack(within[inner[i] : inner[i + 1]]),
-         firsts[inner[i] : inner[i + 1]].astype("<u4").tobytes())
-        for i in range(ranges)
-    ]
-    return pd.DataFrame(rows, columns=["batch", "part", "found", "within", "firsts"])
+def _text_hashes(texts: pd.Series) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, texts), np.uint64, len(texts))
 
 
 def _representatives(ranges: int):
     def representatives(key: tuple, texts: pd.DataFrame) -> pd.DataFrame:
-        found = [np.unique(Strings(t).keys) for t in texts["text"]]
-        return _rows(key[0], ranges, np.unique(np.concatenate(found)))
+        """Representatives of the batch's strings, and hashes of its whole texts."""
+        found = np.unique(np.concatenate([np.unique(Strings(t).keys) for t in texts["text"]]))
+        return _rows(key[0], "repeated", ranges, KEY_BITS, found, np.unique(_text_hashes(texts["text"])))
 
     return representatives
 
 
 def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """Representatives of each batch that another batch has too."""
+    """Of each batch, the representatives that another one has too, and the texts of earlier ones."""
+    rows, index, copied = rows.sort_values("batch"), Levels(), []
     arrays = [unpack(p) for p in rows["found"]]
     everything = np.sort(np.concatenate(arrays))
     repeated = everything[1:][everything[1:] == everything[:-1]]
-    return rows.assign(found=[pack(a[_member(a, repeated)]) for a in arrays])
+    for texts in map(unpack, rows["texts"]):
+        known = index.scan(texts)
+        copied.append(pack(texts[known]))
+        index.add(texts[~known])
+    return rows.assign(found=[pack(a[_member(a, repeated)]) for a in arrays], texts=copied)
+
+
+class Batch:
+    """A batch's documents in id order and the sorted array of its strings that may repeat."""
+
+    def __init__(self, texts: pd.DataFrame, repeated: pd.DataFrame):
+        texts = texts.sort_values("doc_id", kind="stable")
+        self.ids, self.texts = texts["doc_id"].tolist(), texts["text"].tolist()
+        #: Rows of one id have one rank and do not count as earlier than each other.
+        self.ranks = texts["doc_id"].rank(method="dense").to_numpy(np.int64)
+        hashed = _text_hashes(texts["text"])
+        own, first, _ = _firsts(list(hashed[:, None]), self.ranks)
+        earlier = np.sort(np.concatenate([np.empty(0, np.uint64), *map(unpack, repeated["texts"])]))
+        #: Documents whose whole text an earlier document has.
+        self.copies = _member(hashed, earlier) | (first[np.searchsorted(own, hashed)] < self.ranks)
+        strings = [Strings(b"" if copy else t) for t, copy in zip(self.texts, self.copies)]
+        shared, _, inside = _firsts([np.unique(s.keys) for s in strings], self.ranks)
+        known = np.sort(np.concatenate([shared[inside], *map(unpack, repeated["found"])]))
+        self.places, self.hashes = [], []
+        for s in strings:
+            chosen = _member(s.keys, known)
+            places = np.flatnonzero(np.repeat(chosen, s.runs)) if chosen.any() else np.empty(0, np.int64)
+            self.places.append(places)
+            self.hashes.append(s.hashes()[places] if len(places) else s.keys[:0])
+        self.values, self.first, _ = _firsts(self.hashes, self.ranks)
 
 
 def _suffix_arrays(ranges: int):
     def suffix_arrays(key: tuple, texts: pd.DataFrame, repeated: pd.DataFrame) -> pd.DataFrame:
-        """The batch's strings that may repeat, sorted; those that repeat within it with their first document."""
-        texts, ranks = _in_order(texts)
-        strings = [Strings(t) for t in texts["text"]]
-        shared, _, inside = _firsts(_by_id([np.unique(s.keys) for s in strings], ranks))
-        known = np.concatenate([shared[inside], *[unpack(p) for p in repeated["found"]]])
-        known.sort()
-        parts = []
-        for s in strings:
-            chosen = _member(s.keys, known)
-            parts.append(s.hashes()[np.repeat(chosen, s.runs)] if chosen.any() else s.keys[:0])
-        values, first, again = _firsts(_by_id(parts, ranks))
-        return _rows(key[0], ranges, values, values[again], first[again])
+        return _rows(key[0], "known", ranges, 64, Batch(texts, repeated).values, np.empty(0, np.uint64))
 
     return suffix_arrays
 
@@ -196,44 +209,40 @@ class Levels:
 
 
 def _scan_batches(rows: pd.DataFrame) -> pd.DataFrame:
-    """Strings of each batch that earlier batches hold."""
+    """For each string of each batch, a bit that says whether earlier batches hold it."""
     rows, index, found = rows.sort_values("batch"), Levels(), []
     for packed in rows["found"]:
         values = unpack(packed)
         known = index.scan(values)
-        found.append(pack(values[known]))
+        found.append(len(known).to_bytes(8, "little") + np.packbits(known).tobytes())
         index.add(values[~known])
     return rows.assign(found=found)
 
 
-def _cut(key: tuple, texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-    """Cut what was found from the batch's texts."""
-    texts, ranks = _in_order(texts)
-    found = found.sort_values("part")
-    none = np.empty(0, np.uint64)
-    earlier = np.concatenate([none, *[unpack(p) for p in found["found"]]])
-    within = np.concatenate([none, *[unpack(p) for p in found["within"]]])
-    firsts = np.frombuffer(b"".join(found["firsts"]), "<u4")
-    marks = np.zeros(1 << 22, bool)  # most strings are ruled out by a look at their last bits
-    for known in (earlier, within):
-        marks[known & np.uint64(len(marks) - 1)] = True
-    rows = []
-    for doc, text, rank in zip(texts["doc_id"], texts["text"], ranks):
-        strings, repeated = Strings(text), np.empty(0, np.int64)
-        if strings.count:
-            hashes = strings.hashes()
-            places = np.flatnonzero(marks[hashes & np.uint64(len(marks) - 1)])
-            values = hashes[places]
-            again = _member(values, earlier)
-            inside = np.flatnonzero(_member(values, within))
-            again[inside] |= firsts[np.searchsorted(within, values[inside])] < rank
-            repeated = places[again]
-        spans, kept = [], []
-        if len(repeated):
-            breaks = np.flatnonzero(np.diff(repeated) > LENGTH)
-            starts = repeated[np.concatenate([[0], breaks + 1])].tolist()
-            spans = list(zip(starts, (repeated[np.append(breaks, len(repeated) - 1)] + LENGTH).tolist()))
-        done = 0
+def _spans(repeated: np.ndarray) -> list[tuple[int, int]]:
+    """Runs of bytes covered by strings that start at the given places."""
+    if not len(repeated):
+        return []
+    breaks = np.flatnonzero(np.diff(repeated) > LENGTH)
+    starts, lasts = repeated[np.append(0, breaks + 1)], repeated[np.append(breaks, len(repeated) - 1)]
+    return list(zip(starts.tolist(), (lasts + LENGTH).tolist()))
+
+
+def _cut(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+    """Cut what earlier documents have from the batch's texts."""
+    batch = Batch(texts, found[found["kind"] == "repeated"])
+    known = [np.empty(0, bool)]
+    for bits in found[found["kind"] == "known"].sort_values("part")["found"]:
+        known.append(np.unpackbits(np.frombuffer(bits[8:], np.uint8), count=int.from_bytes(bits[:8], "little")).astype(bool))
+    known, rows = np.concatenate(known), []
+    for doc, text, rank, copy, places, hashes in zip(
+        batch.ids, batch.texts, batch.ranks, batch.copies, batch.places, batch.hashes
+    ):
+        place = np.searchsorted(batch.values, hashes)
+        spans = _spans(places[known[place] | (batch.first[place] < rank)])
+        if copy and len(text) >= LENGTH:
+            spans = [(0, len(text))]
+        kept, done = [], 0
         for start, end in spans:
             kept.append(text[done:start])
             done = end
@@ -266,7 +275,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     repeated = keys.groupBy("part").applyInPandas(_repeated, PACKED)
     arrays = by_batch.cogroup(repeated.groupBy("batch")).applyInPandas(_suffix_arrays(ranges), PACKED)
     found = arrays.groupBy("part").applyInPandas(_scan_batches, PACKED)
-    cut = by_batch.cogroup(found.groupBy("batch")).applyInPandas(_cut, SPANS)
+    cut = by_batch.cogroup(repeated.unionByName(found).groupBy("batch")).applyInPandas(_cut, SPANS)
     unnamed = texts.where("doc_id IS NULL").select(
         "doc_id",
         F.octet_length("text").cast("long").alias("n_bytes"),
