@@ -79,7 +79,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "toxic")
     held_out = fold(5) == 0
-    model = toxicity.fit(docs, docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels.where(~held_out))
     return toxicity.with_toxicity(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id",
         "held_out",

@@ -243,24 +243,25 @@ def _totals(counted: DataFrame, key: str, size: int) -> np.ndarray:
     return totals
 
 
-def fit(docs: DataFrame, labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
-    """Learn from all texts of ``docs(text)`` and from ``labelled(text, toxic)``.
+def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> ToxicityModel:
+    """Learn from all texts of ``docs(doc_id, text)`` and from ``labels(doc_id, toxic)``.
 
     The character model counts every text. Word evidence comes from about
-    ``documents`` labelled rows, chosen by hash, or all if there are fewer. A word
-    counts once for each word it follows in toxic documents, so the many copies
-    of one document do not make its words look toxic. Rows without text or label are left out. Without toxic
-    examples every score is 0.
+    ``documents`` labels, chosen by a hash of the id, or all if there are fewer;
+    that bound lets them be broadcast to the texts. A word counts once for each
+    word it follows in toxic documents, so the many copies of one document do
+    not make its words look toxic. Labels without id or value and null texts are
+    left out. Without toxic examples every score is 0.
     """
     context = docs.sparkSession.sparkContext
     trigrams = docs.select("text").mapInPandas(trigram_counts, "trigram int, n long")
     model = ToxicityModel(Restorer(_totals(trigrams, "trigram", SYMBOLS**3)))
     shared = context.broadcast(model)
-
-    labelled = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text IS NOT NULL AND toxic IS NOT NULL")
-    share = documents / max(1, labelled.count())
+    labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = documents / max(1, labels.count())
     if share < 1:
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < int(share * 1_000_003))
+        labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < int(share * 1_000_003))
+    labelled = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(labels), "doc_id").select("text", "toxic")
     usual = labelled.agg(F.avg("toxic")).first()[0] or 0.0
     pairs = labelled.where("toxic = 1").mapInPandas(_toxic_contexts(shared), "feature int, context int")
     repeated = pairs.distinct().groupBy("feature").agg(F.count("*").alias("n")).where("n >= 2")
