@@ -53,7 +53,8 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = 0.0
 def drop_boilerplate(
     pages: DataFrame, host: str = "source", ratio: float = 0.05, min_pages: int = 5, whole_page_lines: int = 3
 ) -> DataFrame:
-    """``pages`` with boilerplate lines taken out of ``text``, plus ``lines_dropped``.
+    """``pages`` with boilerplate lines taken out of ``text``, plus ``lines_dropped``
+    (replaced if there is one).
 
     A page of which over half the lines, and at least ``whole_page_lines``, are
     frequent is a near copy of other pages rather than a page with boilerplate;
@@ -61,23 +62,23 @@ def drop_boilerplate(
     a null host form one group, and every row comes back.
     """
     frequent = cut_lineage(boilerplate_lines(pages, host, ratio, min_pages)).select(
-        F.col("host").alias("frequent_host"), F.col("lines").alias("frequent_lines")
+        F.col("host").alias("_frequent_host"), F.col("lines").alias("_frequent_lines")
     )
-    amount = frequent.agg(F.sum(F.size("frequent_lines"))).first()[0] or 0
+    amount = frequent.agg(F.sum(F.size("_frequent_lines"))).first()[0] or 0
     if amount <= BROADCAST_LINES:
         frequent = F.broadcast(frequent)
-    joined = pages.join(frequent, pages[host].eqNullSafe(frequent["frequent_host"]), "left")
+    joined = pages.join(frequent, pages[host].eqNullSafe(frequent["_frequent_host"]), "left")
     lines = _lines(pages["text"])
-    kept = F.filter(lines, lambda x: ~F.array_contains("frequent_lines", _key(x)))
+    kept = F.filter(lines, lambda x: ~F.array_contains("_frequent_lines", _key(x)))
     cleaned = joined.select(
         *[pages[c] for c in pages.columns],
-        F.when(F.col("frequent_lines").isNotNull() & pages["text"].isNotNull(), kept).alias("kept_lines"),
-        F.size(lines).alias("all_lines"),
+        F.when(F.col("_frequent_lines").isNotNull() & pages["text"].isNotNull(), kept).alias("_kept_lines"),
+        F.size(lines).alias("_all_lines"),
     )
-    dropped = F.col("all_lines") - F.size("kept_lines")
-    near_copy = (dropped * 2 > F.col("all_lines")) & (dropped >= whole_page_lines)
-    changed = F.col("kept_lines").isNotNull() & (dropped > 0) & ~near_copy
+    dropped = F.col("_all_lines") - F.size("_kept_lines")
+    near_copy = (dropped * 2 > F.col("_all_lines")) & (dropped >= whole_page_lines)
+    changed = F.col("_kept_lines").isNotNull() & (dropped > 0) & ~near_copy
     return cleaned.select(
-        *[F.when(changed, F.array_join("kept_lines", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in pages.columns],
-        F.when(changed, dropped).otherwise(0).alias("lines_dropped"),
-    )
+        *[F.when(changed, F.array_join("_kept_lines", "\n")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`") for c in pages.columns],
+        F.when(changed, dropped).otherwise(0).alias("_dropped"),
+    ).drop("lines_dropped").withColumnRenamed("_dropped", "lines_dropped")

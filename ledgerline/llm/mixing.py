@@ -114,15 +114,15 @@ def mixture(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: int =
 
 
 def mix(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), epochs: int = 3, seed: int = 17) -> DataFrame:
-    """The mixed corpus: each row of ``docs`` as often as the mix takes it, with ``epoch`` from 1."""
+    """The mixed corpus: each row of ``docs`` as often as the mix takes it, with ``epoch`` from 1 (replaced if there is one)."""
     chosen = mixture(docs, weights, epochs, seed).where("copies > 0")
     chosen = chosen.select(
-        F.col("doc_id").alias("mix_id"), F.col("source").alias("mix_source"), F.col("size").alias("mix_size"), "copies"
+        F.col("doc_id").alias("_mix_id"), F.col("source").alias("_mix_source"), F.col("size").alias("_mix_size"), "copies"
     )
     same = (
-        docs["doc_id"].eqNullSafe(chosen["mix_id"])
-        & docs["source"].eqNullSafe(chosen["mix_source"])
-        & (word_count(docs["text"]) == chosen["mix_size"])
+        docs["doc_id"].eqNullSafe(chosen["_mix_id"])
+        & docs["source"].eqNullSafe(chosen["_mix_source"])
+        & (word_count(docs["text"]) == chosen["_mix_size"])
     )
     copies = F.explode(F.sequence(F.lit(1), chosen["copies"].cast("int"))).alias("epoch")
-    return docs.join(chosen, same).select(*[docs[c] for c in docs.columns], copies)
+    return docs.join(chosen, same).select(*[docs[c] for c in docs.columns if c != "epoch"], copies)

@@ -80,7 +80,8 @@ def stars(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray,
     """
     near = np.empty((len(left), len(right)), bool)
     for start in range(0, len(left), 256):
-        near[start : start + 256] = np.bitwise_count(left[start : start + 256, None] ^ right[None, :]) <= radius
+        differing = (left[start : start + 256, None] ^ right[None, :]).view(np.uint64)  # signed counts drop the sign
+        near[start : start + 256] = np.bitwise_count(differing) <= radius
     open_rows, open_cols = near.any(axis=1), np.ones(len(right), bool)
     nodes, roots = [], []
     for first in np.flatnonzero(open_rows):
@@ -185,8 +186,8 @@ def keep_one_per_group(docs: DataFrame, width: int = 4, radius: int = 4) -> Data
     """
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash"))
     chosen = near_duplicate_groups(docs, width, radius).groupBy("group").agg(first.alias("first"))
-    chosen = chosen.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_hash").alias("kept_hash"))
+    chosen = chosen.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_hash").alias("_kept_hash"))
     kept = docs.join(
-        chosen, docs["doc_id"].eqNullSafe(chosen["kept_id"]) & (F.xxhash64(docs["text"]) == chosen["kept_hash"])
+        chosen, docs["doc_id"].eqNullSafe(chosen["_kept_id"]) & (F.xxhash64(docs["text"]) == chosen["_kept_hash"])
     )
-    return kept.dropDuplicates(["kept_id", "kept_hash"]).select(*[docs[c] for c in docs.columns])
+    return kept.dropDuplicates(["_kept_id", "_kept_hash"]).select(*[docs[c] for c in docs.columns])
