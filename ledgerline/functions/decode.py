@@ -21,14 +21,14 @@ MAX_TEXT_CHARS = 255
 MIN_EPOCH_MILLIS = -62135596800000
 MAX_EPOCH_MILLIS = 253402300799999
 
-INT_TEXT = r"^-?[0-9]+$"
-NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+INT_TEXT = r"^-?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # ISO date-time with seconds, optional fraction and optional offset (Z, +hhmm, +hh:mm).
 DATETIME_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})?\z"
 )
-OFFSET_TEXT = r"(Z|[+-][0-9]{2}:?[0-9]{2})$"
+OFFSET_TEXT = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in JSON_NAMES])
 
@@ -38,14 +38,24 @@ def raw_fields(payload: Column) -> Column:
     return F.from_json(payload, RAW_SCHEMA)
 
 
+def closed_fields(payload: Column) -> Column:
+    """:func:`raw_fields` as ``fields``, and ``closed``, null if anything follows the object.
+
+    The parser stops at the end of an object, so the payload is wrapped in one
+    that has a field after it.
+    """
+    schema = T.StructType([T.StructField("fields", RAW_SCHEMA), T.StructField("closed", T.IntegerType())])
+    return F.from_json(F.concat(F.lit('{"fields":'), payload, F.lit(',"closed":1}')), schema)
+
+
 def field_names(payload: Column) -> Column:
     """The payload's top-level names; null unless it is a well-formed object."""
     return F.json_object_keys(payload)
 
 
 def int_value(text: Column) -> Column:
-    """An INT-sized integer from digit text; null when it is not one."""
-    wide = F.when(text.rlike(INT_TEXT) & (F.length(text) <= 11), text.try_cast("long"))
+    """An INT-sized integer from digit text, leading zeros allowed; null when it is not one."""
+    wide = F.when(text.rlike(INT_TEXT), text.try_cast("long"))
     return F.when(wide.between(-(2**31), 2**31 - 1), wide.cast("int"))
 
 
@@ -63,9 +73,7 @@ def timestamp_value(text: Column) -> Column:
     offset means UTC), and epoch milliseconds within years 1 to 9999. Times
     are cut to milliseconds. The session time zone plays no part.
     """
-    millis = F.when(
-        text.rlike(INT_TEXT) & (F.length(text) <= 16), text.try_cast("long")
-    )
+    millis = F.when(text.rlike(INT_TEXT), text.try_cast("long"))
     from_millis = F.when(
         millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(millis)
     )
@@ -79,10 +87,10 @@ def timestamp_value(text: Column) -> Column:
     )
 
 
-def rejection_reason(payload: Column, raw: Column, names: Column, ts: Column) -> Column:
+def rejection_reason(payload: Column, raw: Column, closed: Column, names: Column, ts: Column) -> Column:
     """The first fault of a payload, or null when it is accepted.
 
-    ``raw`` is :func:`raw_fields` and ``names`` is :func:`field_names` of the
+    ``raw`` and ``closed`` are :func:`closed_fields` and ``names`` is :func:`field_names` of the
     same payload; ``ts`` is :func:`timestamp_value` of its date text.
     """
     known = F.array(*[F.lit(n) for n in JSON_NAMES])
@@ -102,7 +110,7 @@ def rejection_reason(payload: Column, raw: Column, names: Column, ts: Column) ->
     date_text = raw["transactionDate"]
     return F.coalesce(
         F.when(payload.isNull() | (payload == ""), F.lit("empty payload")),
-        F.when(names.isNull(), F.lit("malformed JSON or not an object")),
+        F.when(names.isNull() | closed.isNull(), F.lit("malformed JSON or not an object")),
         F.when(
             F.size(F.array_except(names, known)) > 0,
             F.concat(F.lit("unknown field "), F.array_except(names, known)[0]),

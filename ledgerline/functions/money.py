@@ -17,10 +17,13 @@ def to_cents(amount: Column) -> Column:
 
 
 def sum_money(amount: Column) -> Column:
-    """Exact sum of amounts taken to the cent, as a double."""
-    return F.sum(to_cents(amount)).cast(T.DoubleType())
+    """Exact sum of amounts taken to the cent, as a double.
 
+    Amounts too large for an exact number (from 1e16) hold no cents as doubles;
+    they are added as such, so that one of them does not stop a total.
+    """
+    cents = amount.try_cast(CENTS)
+    exact = F.sum(cents).cast(T.DoubleType())
+    large = F.sum(F.when(cents.isNull(), amount))
+    return F.coalesce(exact + large, exact, large)
 
-def sum_cents(cents: Column) -> Column:
-    """Exact sum of amounts already taken to the cent, as a double."""
-    return F.sum(cents).cast(T.DoubleType())

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.decode import (
+    closed_fields,
     field_names,
-    raw_fields,
     rejection_reason,
     timestamp_value,
     typed_columns,
@@ -56,17 +56,17 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "msg_key",
         "msg_value",
         _once(
-            raw_fields(F.col("msg_value")).alias("_raw"),
+            closed_fields(F.col("msg_value")).alias("_parsed"),
             field_names(F.col("msg_value")).alias("_names"),
         ),
     )
-    raw, names = F.col("_raw"), F.col("_names")
-    ts = timestamp_value(F.col("_raw.transactionDate"))
+    raw, names = F.col("_parsed.fields"), F.col("_names")
+    ts = timestamp_value(F.col("_parsed.fields.transactionDate"))
     return parsed.select(
         "seq",
         "msg_key",
         "msg_value",
-        rejection_reason(F.col("msg_value"), raw, names, ts).alias("reason"),
+        rejection_reason(F.col("msg_value"), raw, F.col("_parsed.closed"), names, ts).alias("reason"),
         *typed_columns(raw, ts),
     )
 

@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import epoch_millis, utc_second_text
-from ..functions.decode import field_names, raw_fields
+from ..functions.decode import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS, field_names, raw_fields
 from ..schema import TRANSACTION_FIELDS
 
 # A top-level integer date token and the delimiter that ends it.
 DATE_TOKEN = r'"transactionDate"\s*:\s*(-?[0-9]+)\s*[,}]'
 DATE_TOKEN_ONLY = r'"transactionDate"\s*:\s*-?[0-9]+(?=\s*[,}])'
-MAX_DATE_DIGITS = 18
 
 
 def document_json(tx: DataFrame) -> Column:
@@ -40,10 +39,8 @@ def encode_documents(latest: DataFrame) -> DataFrame:
 
 def _date_millis(doc: Column) -> Column:
     """The document's date when it is a top-level JSON integer; null otherwise."""
-    token = F.regexp_extract(doc, DATE_TOKEN, 1)
-    return F.when(
-        (token != "") & (F.length(token) <= MAX_DATE_DIGITS), token.try_cast("long")
-    )
+    millis = F.regexp_extract(doc, DATE_TOKEN, 1).try_cast("long")
+    return F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
 
 
 def reindex_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +48,7 @@ def reindex_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(copied, rejected)``. ``copied`` has ``doc_id`` and the rewritten
     ``doc``; documents that are not JSON objects or whose date is missing,
-    null, text or fractional go to ``rejected`` with a reason. Milliseconds are
+    null, text, fractional or outside years 1 to 9999 go to ``rejected`` with a reason. Milliseconds are
     dropped toward the earlier second. Rerunning on the same source gives the
     same documents.
     """

@@ -274,6 +274,7 @@ def _upsert_into_copy(
         if "PATH_NOT_FOUND" not in str(err):
             raise
         stored = spark.createDataFrame([], schema)
+    batch = cut_lineage(batch)  # the merge reads it twice, the topic is decoded once
     table = KeyedTable(spark, new_work_folder(spark, name), schema, key)
     table.write_version(ups.merge_by_key(stored, batch, key), 1)
     return table.read(1)

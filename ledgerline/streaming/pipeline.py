@@ -14,12 +14,11 @@ rewrites exactly what it wrote before. Offsets and aggregation state live in
 each query's checkpoint folder, so a stopped job resumes where it left off.
 
 Copies of a message (rows with the same ``seq``, as in a topic dump exported
-twice) are removed with a watermark on ``seq`` itself. That needs a feed in
-``seq`` order, such as dump files landed in order; the watermark then only
-drops copies, never a late sale, and keeps state for the current micro-batch
-only. A Kafka topic read by offsets has no copies and interleaves its
-partitions, so it runs with ``dedupe=False``. Sale dates carry no watermark:
-a sale of any age updates its totals.
+twice) are removed by remembering every ``seq``, so files may arrive in any
+order. That state grows with the messages; the RocksDB state store keeps it on
+disk. A Kafka topic read by offsets has no copies and runs with
+``dedupe=False``. Nothing carries a watermark: a sale of any age updates its
+totals.
 """
 
 from __future__ import annotations
@@ -53,7 +52,6 @@ from ..sources.keyed import KeyedTable, start_version
 
 # Interval between micro-batches (and checkpoints) of the running job.
 CHECKPOINT_INTERVAL = "5 seconds"
-SEQ_TIME = "_seq_time"
 
 
 def read_message_files(
@@ -61,10 +59,8 @@ def read_message_files(
 ) -> DataFrame:
     """A stream of message dump files (Parquet with the message schema).
 
-    Land each part of the dump as its own folder, in ``seq`` order. Without
-    ``max_files_per_trigger`` every landed part is read whole in one
-    micro-batch; with it, each file must itself follow the earlier ones in
-    ``seq`` when copies are removed (see :func:`drop_copies`).
+    Parts may land in any order. ``max_files_per_trigger`` bounds the size of a
+    micro-batch.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
@@ -80,8 +76,7 @@ def read_kafka_messages(
     Needs the Kafka source on the classpath. ``seq`` is
     ``offset * 65536 + partition``, which keeps every partition's order (all
     versions of one id share a partition). Start queries on this stream with
-    ``dedupe=False``: offsets are read once, and partitions interleave, so
-    the ``seq`` watermark of :func:`drop_copies` would not hold.
+    ``dedupe=False``: offsets are read once, so there are no copies to remember.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -106,21 +101,12 @@ def read_kafka_messages(
 def drop_copies(messages: DataFrame, enabled: bool = True) -> DataFrame:
     """Remove repeated deliveries of a message (same ``seq``) from a stream.
 
-    ``seq`` doubles as the event time of a zero-delay watermark: state holds
-    only the seqs of the current micro-batch, and a later copy of an already
-    seen seq is at or below the watermark and dropped. This needs a feed in
-    ``seq`` order, such as dump files landed in order. A Kafka topic read by
-    offsets never repeats a message, and its partitions interleave, so pass
+    State holds every ``seq`` seen, so a message that arrives late is kept and a
+    late copy is not. Call it on few columns: the rows are shuffled by ``seq``.
+    A Kafka topic read by offsets never repeats a message; pass
     ``enabled=False`` there.
     """
-    if not enabled:
-        return messages
-    timed = messages.withColumn(SEQ_TIME, F.timestamp_micros(F.col("seq")))
-    return (
-        timed.withWatermark(SEQ_TIME, "0 seconds")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop(SEQ_TIME)
-    )
+    return messages.dropDuplicates(["seq"]) if enabled else messages
 
 
 @dataclass
@@ -312,10 +298,9 @@ def start_records_query(
 
 def changed_totals(messages: DataFrame, dedupe: bool = True, on_error: str = "quarantine") -> DataFrame:
     """Streaming totals by grain; in update mode each batch emits its changed keys."""
-    accepted = dec.decode_transactions(
-        drop_copies(messages, dedupe), on_error=on_error, one_per_seq=False
-    )
-    return tot.totals_by_grain(accepted)
+    accepted = dec.decode_transactions(messages, on_error=on_error, one_per_seq=False)
+    sales = accepted.select("product_category", "transaction_date", "total_amount", "seq")
+    return tot.totals_by_grain(drop_copies(sales, dedupe))
 
 
 def start_totals_query(
