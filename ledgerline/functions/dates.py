@@ -24,6 +24,11 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(_floor_div(F.unix_micros(ts), MICROS_PER_DAY))
 
 
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from one timestamp to another, rounded down."""
+    return _floor_div(F.unix_micros(later) - F.unix_micros(earlier), 1_000_000)
+
+
 def epoch_millis(ts: Column) -> Column:
     """Milliseconds since 1970-01-01 UTC."""
     return F.unix_millis(ts)

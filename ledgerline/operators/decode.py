@@ -43,10 +43,10 @@ def _spread(messages: DataFrame) -> DataFrame:
     return messages
 
 
-def classify_messages(messages: DataFrame) -> DataFrame:
+def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its typed columns and ``reason`` (null if accepted).
 
-    Keeps ``seq``, ``msg_key`` and ``msg_value``. Each payload is parsed once;
+    Keeps ``seq``, ``msg_key``, ``msg_value`` and the columns in ``keep``. Each payload is parsed once;
     the typed columns are only meaningful where ``reason`` is null. Input that
     arrives in fewer splits than the cluster has cores (one large file) is
     spread first, so decoding is never confined to a few tasks.
@@ -55,6 +55,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "seq",
         "msg_key",
         "msg_value",
+        *keep,
         _once(
             closed_fields(F.col("msg_value")).alias("_parsed"),
             field_names(F.col("msg_value")).alias("_names"),
@@ -66,6 +67,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
         "seq",
         "msg_key",
         "msg_value",
+        *keep,
         rejection_reason(F.col("msg_value"), raw, F.col("_parsed.closed"), names, ts).alias("reason"),
         *typed_columns(raw, ts),
     )

@@ -18,6 +18,7 @@ from ..operators import decode as dec
 from ..operators import documents as doc
 from ..operators import generate as gen
 from ..operators import latest as lat
+from ..operators import lateness
 from ..operators import publish as pub
 from ..operators import running as run
 from ..operators import totals as tot
@@ -223,6 +224,12 @@ def index_table_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def late_sale_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late sales arrive, per UTC date of arrival."""
+    use_utc(spark)
+    return lateness.late_sale_profile(read_messages(spark, tables_dir))
+
+
 # Publishing and synthetic data ---------------------------------------------
 
 
