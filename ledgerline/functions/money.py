@@ -11,9 +11,13 @@ from pyspark.sql import types as T
 CENTS = T.DecimalType(18, 2)
 
 
+#: Room for any amount that a double holds to the cent, and far beyond (below 1e26).
+WIDE_CENTS = T.DecimalType(28, 2)
+
+
 def to_cents(amount: Column) -> Column:
     """An amount as an exact two-decimal number."""
-    return amount.cast(CENTS)
+    return amount.cast(WIDE_CENTS)
 
 
 def sum_money(amount: Column) -> Column:

@@ -23,7 +23,7 @@ from ..schema import COLUMNS
 ON_ERROR_MODES = ("quarantine", "fail")
 
 
-def _once(*columns: Column) -> Column:
+def once(*columns: Column) -> Column:
     """Evaluate ``columns`` exactly once per row, as generated columns.
 
     Filters on a projected expression are normally pushed below the
@@ -34,29 +34,18 @@ def _once(*columns: Column) -> Column:
     return F.inline(F.array(F.struct(*columns)))
 
 
-def _spread(messages: DataFrame) -> DataFrame:
-    if messages.isStreaming:
-        return messages
-    cores = messages.sparkSession.sparkContext.defaultParallelism
-    if messages.rdd.getNumPartitions() < cores:
-        return messages.repartition(cores)
-    return messages
-
-
 def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every message with its typed columns and ``reason`` (null if accepted).
 
     Keeps ``seq``, ``msg_key``, ``msg_value`` and the columns in ``keep``. Each payload is parsed once;
-    the typed columns are only meaningful where ``reason`` is null. Input that
-    arrives in fewer splits than the cluster has cores (one large file) is
-    spread first, so decoding is never confined to a few tasks.
+    the typed columns are only meaningful where ``reason`` is null.
     """
-    parsed = _spread(messages).select(
+    parsed = messages.select(
         "seq",
         "msg_key",
         "msg_value",
         *keep,
-        _once(
+        once(
             closed_fields(F.col("msg_value")).alias("_parsed"),
             field_names(F.col("msg_value")).alias("_names"),
         ),

@@ -3,7 +3,7 @@
 A document is compact JSON text with the 12 camelCase fields, keyed by the
 transaction id. Nulls are written as ``null`` and the sale date is epoch
 milliseconds. The reindex rewrites only that date, as UTC text to the second,
-leaving every other byte of the document as it was.
+and keeps every other field and value.
 """
 
 from __future__ import annotations
@@ -15,10 +15,11 @@ from pyspark.sql import types as T
 from ..functions.dates import epoch_millis, utc_second_text
 from ..functions.decode import MAX_EPOCH_MILLIS, MIN_EPOCH_MILLIS, field_names, raw_fields
 from ..schema import TRANSACTION_FIELDS
+from .decode import once
 
-# A top-level integer date token and the delimiter that ends it.
-DATE_TOKEN = r'"transactionDate"\s*:\s*(-?[0-9]+)\s*[,}]'
-DATE_TOKEN_ONLY = r'"transactionDate"\s*:\s*-?[0-9]+(?=\s*[,}])'
+# The date field as it stands in a document's text.
+DATE_NAME = r'"transactionDate"\s*:'
+DATE_FIELD = DATE_NAME + r"\s*-?[0-9]+"
 
 
 def document_json(tx: DataFrame) -> Column:
@@ -37,9 +38,19 @@ def encode_documents(latest: DataFrame) -> DataFrame:
     return latest.select(F.col("transaction_id").alias("id"), document_json(latest).alias("doc"))
 
 
-def _date_millis(doc: Column) -> Column:
-    """The document's date when it is a top-level JSON integer; null otherwise."""
-    millis = F.regexp_extract(doc, DATE_TOKEN, 1).try_cast("long")
+def _parsed(doc: Column) -> Column:
+    """The document as a variant under ``$.doc``; null if it is malformed.
+
+    The parser stops at the end of an object, so the document is wrapped in one
+    that has a field after it: ``$.end`` is missing if anything follows.
+    """
+    return F.try_parse_json(F.concat(F.lit('{"doc":'), doc, F.lit(',"end":1}')))
+
+
+def _date_millis(parsed: Column) -> Column:
+    """The top-level date of a :func:`_parsed` document when it is an integer; null otherwise."""
+    date = F.try_variant_get(parsed, "$.doc.transactionDate", "variant")
+    millis = F.when(F.schema_of_variant(date) == "BIGINT", F.try_variant_get(date, "$", "bigint"))
     return F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
 
 
@@ -48,30 +59,34 @@ def reindex_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(copied, rejected)``. ``copied`` has ``doc_id`` and the rewritten
     ``doc``; documents that are not JSON objects or whose date is missing,
-    null, text, fractional or outside years 1 to 9999 go to ``rejected`` with a reason. Milliseconds are
+    null, text, fractional or outside years 1 to 9999 go to ``rejected`` with a
+    reason. Dates inside nested objects stay as they are. Milliseconds are
     dropped toward the earlier second. Rerunning on the same source gives the
     same documents.
     """
-    millis = _date_millis(F.col("doc"))
-    checked = docs.select(
-        "doc_id",
-        "doc",
-        F.coalesce(
-            F.when(field_names(F.col("doc")).isNull(), F.lit("not a JSON object")),
-            F.when(millis.isNull(), F.lit("transactionDate is not epoch milliseconds")),
-        ).alias("reason"),
-        millis.alias("_millis"),
+    parsed = docs.select("doc_id", "doc", once(_parsed(F.col("doc")).alias("_parsed")))
+    fields = F.when(
+        F.try_variant_get("_parsed", "$.end", "int").isNotNull(),
+        F.try_variant_get("_parsed", "$.doc", "map<string,variant>"),
     )
-    copied = checked.filter(F.col("reason").isNull()).select(
-        "doc_id",
-        F.regexp_replace(
-            F.col("doc"),
-            DATE_TOKEN_ONLY,
-            F.concat(F.lit('"transactionDate":"'), utc_second_text(F.col("_millis")), F.lit('"')),
-        ).alias("doc"),
+    checked = parsed.select(
+        "doc_id", "doc", once(fields.alias("_fields"), _date_millis(F.col("_parsed")).alias("_millis"))
+    )
+    reason = F.coalesce(
+        F.when(F.col("_fields").isNull(), F.lit("not a JSON object")),
+        F.when(F.col("_millis").isNull(), F.lit("transactionDate is not epoch milliseconds")),
+    )
+    text = utc_second_text(F.col("_millis"))
+    in_place = F.regexp_replace("doc", F.lit(DATE_FIELD), F.concat(F.lit('"transactionDate":"'), text, F.lit('"')))
+    rebuilt = F.transform_values(
+        "_fields", lambda name, value: F.when(name == "transactionDate", text.cast("variant")).otherwise(value)
+    )
+    # Nested objects may have a date of their own; only then is the document written anew.
+    only_one = F.regexp_count("doc", F.lit(DATE_NAME)) == 1
+    copied = checked.where(reason.isNull()).select(
+        "doc_id", F.when(only_one, in_place).otherwise(F.to_json(rebuilt)).alias("doc")
     )
-    rejected = checked.filter(F.col("reason").isNotNull()).select("doc_id", "doc", "reason")
-    return copied, rejected
+    return copied, checked.select("doc_id", "doc", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def merge_documents(index: DataFrame, new_docs: DataFrame) -> DataFrame:
@@ -107,7 +122,7 @@ def index_table_drift(index: DataFrame, table: DataFrame) -> DataFrame:
         F.col("doc_id").alias("transaction_id"),
         raw_fields(F.col("doc")).alias("_raw"),
         names.alias("_names"),
-        _date_millis(F.col("doc")).alias("_millis"),
+        _date_millis(_parsed(F.col("doc"))).alias("_millis"),
         F.lit(True).alias("_in_index"),
     )
     rows = table.select(

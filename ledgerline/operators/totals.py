@@ -198,9 +198,15 @@ def totals_drift(stored: DataFrame, computed: DataFrame, key: list[str]) -> Data
     s = stored.select(*key, F.col("total_sales").alias("stored_total"))
     c = computed.select(*key, F.col("total_sales").alias("computed_total"))
     joined = s.join(c, on=key, how="full_outer")
+
+    def apart(a, b):
+        # As decimals: the difference of doubles such as 1000.005 and 1000 falls short of half a cent.
+        a_exact, b_exact = a.try_cast("decimal(30,6)"), b.try_cast("decimal(30,6)")
+        return F.coalesce(F.abs(a_exact - b_exact) >= F.lit("0.005").cast("decimal(4,3)"), a != b)
+
     differs = (
         F.col("stored_total").isNull()
         | F.col("computed_total").isNull()
-        | (F.abs(F.col("stored_total") - F.col("computed_total")) >= 0.005)
+        | apart(F.col("stored_total"), F.col("computed_total"))
     )
     return joined.filter(differs).select(*key, "stored_total", "computed_total")

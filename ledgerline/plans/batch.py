@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import decode as dec
 from ..operators import documents as doc
 from ..operators import generate as gen
+from ..operators import history
 from ..operators import latest as lat
 from ..operators import lateness
 from ..operators import publish as pub
@@ -230,6 +231,24 @@ def late_sale_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lateness.late_sale_profile(read_messages(spark, tables_dir))
 
 
+def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each transaction with the time it was valid, written to a folder."""
+    use_utc(spark)
+    versions = history.transaction_history(read_messages(spark, tables_dir))
+    return write_folder(versions, new_work_folder(spark, "history"))
+
+
+def month_close_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each month's sales changed after it ended, by late sales and corrections."""
+    use_utc(spark)
+    return history.month_close_changes(read_messages(spark, tables_dir))
+
+
+def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers return, and what they spend, by month of their first sale."""
+    return history.customer_cohorts(_latest(spark, tables_dir))
+
+
 # Publishing and synthetic data ---------------------------------------------
 
 
@@ -267,6 +286,16 @@ def sales_message_producer(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Upserts --------------------------------------------------------------------
 
 
+def _stored(spark: SparkSession, tables_dir: str, name: str, schema) -> DataFrame:
+    """A table as an earlier run left it, empty when it does not exist."""
+    try:
+        return read_table(spark, tables_dir, name).select(*schema.fieldNames())
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def _upsert_into_copy(
     spark: SparkSession, tables_dir: str, name: str, schema, key: list[str], batch: DataFrame
 ) -> DataFrame:
@@ -275,12 +304,7 @@ def _upsert_into_copy(
     The stored table is the target as an earlier run left it (empty when it
     does not exist); the merged table is written once, as version 1.
     """
-    try:
-        stored = read_table(spark, tables_dir, name).select(*schema.fieldNames())
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        stored = spark.createDataFrame([], schema)
+    stored = _stored(spark, tables_dir, name, schema)
     batch = cut_lineage(batch)  # the merge reads it twice, the topic is decoded once
     table = KeyedTable(spark, new_work_folder(spark, name), schema, key)
     table.write_version(ups.merge_by_key(stored, batch, key), 1)
@@ -298,7 +322,7 @@ def upsert_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def upsert_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many ids the transaction upsert inserts, updates or leaves unchanged."""
     use_utc(spark)
-    target = read_table(spark, tables_dir, "stored_transactions")
+    target = _stored(spark, tables_dir, "stored_transactions", TRANSACTION_SCHEMA)
     batch = _latest(spark, tables_dir).select(*COLUMNS)
     return ups.change_summary(target, batch, TRANSACTIONS_KEY, VALUE_COLUMNS)
 

@@ -328,6 +328,43 @@ QUARANTINE_SUMMARY_SQL = with_decoded("""
 q AS (SELECT DISTINCT ON (seq) seq, reason FROM classified WHERE reason IS NOT NULL ORDER BY seq)
 SELECT reason, COUNT(*) AS messages FROM q GROUP BY reason""")
 
+TRANSACTION_HISTORY_SQL = with_decoded("""
+arrived AS (SELECT DISTINCT seq, timezone('UTC', log_time) AS log_time FROM sale_messages),
+rows AS (SELECT d.*, a.log_time, hash(product_id, product_name, product_brand, product_category, product_price,
+                product_quantity, total_amount, currency, payment_method, customer_id, transaction_date) AS contents
+         FROM decoded d JOIN arrived a USING (seq)),
+versions AS (SELECT * FROM rows
+  QUALIFY contents IS DISTINCT FROM lag(contents) OVER (PARTITION BY transaction_id ORDER BY seq))
+SELECT transaction_id, CAST(row_number() OVER w AS INTEGER) AS version, product_id, product_name, product_brand,
+  product_category, product_price, product_quantity, total_amount, currency, payment_method, customer_id,
+  transaction_date, seq AS first_seq, log_time AS valid_from, lead(log_time) OVER w AS valid_to
+FROM versions WINDOW w AS (PARTITION BY transaction_id ORDER BY seq)""")
+
+MONTH_CLOSE_CHANGES_SQL = with_decoded(f"""
+arrived AS (SELECT DISTINCT seq, timezone('UTC', log_time) AS log_time FROM sale_messages),
+rows AS (SELECT seq, transaction_id, log_time, date_trunc('month', transaction_date) AS dated, {CENTS_SQL} AS cents
+         FROM decoded JOIN arrived USING (seq)),
+months AS (SELECT DISTINCT dated AS closed FROM rows),
+before AS (SELECT closed, transaction_id, arg_max(dated, seq) AS dated, arg_max(cents, seq) AS cents
+           FROM months JOIN rows ON log_time < closed + INTERVAL 1 MONTH GROUP BY ALL),
+now AS (SELECT transaction_id, arg_max(dated, seq) AS closed, arg_max(cents, seq) AS cents FROM rows GROUP BY ALL),
+sides AS (
+  SELECT closed, cents AS closing, 0 AS late, 0 AS latest FROM before WHERE dated = closed
+  UNION ALL SELECT closed, 0, CASE WHEN NOT EXISTS (SELECT 1 FROM before b
+      WHERE b.closed = now.closed AND b.transaction_id = now.transaction_id) THEN cents ELSE 0 END, cents FROM now)
+SELECT CAST(year(closed) AS INTEGER) AS year, CAST(month(closed) AS INTEGER) AS month,
+  CAST(SUM(closing) AS DOUBLE) AS closing_total, CAST(SUM(late) AS DOUBLE) AS late_sales,
+  CAST(SUM(latest) - SUM(closing) - SUM(late) AS DOUBLE) AS corrections, CAST(SUM(latest) AS DOUBLE) AS current_total
+FROM sides GROUP BY closed""")
+
+CUSTOMER_COHORTS_SQL = with_decoded(f"""
+sales AS (SELECT customer_id, date_trunc('month', transaction_date) AS month, {CENTS_SQL} AS cents
+          FROM latest WHERE customer_id IS NOT NULL),
+firsts AS (SELECT customer_id, MIN(month) AS cohort FROM sales GROUP BY customer_id)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+  COUNT(DISTINCT customer_id) AS customers, CAST(SUM(cents) AS DOUBLE) AS total_sales
+FROM sales JOIN firsts USING (customer_id) GROUP BY 1, 2""")
+
 # Statement per batch job name.
 BATCH_SQL = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
@@ -361,4 +398,7 @@ BATCH_SQL = {
     "month_totals_drift": MONTH_TOTALS_DRIFT_SQL,
     "category_totals_drift": CATEGORY_TOTALS_DRIFT_SQL,
     "quarantine_summary": QUARANTINE_SUMMARY_SQL,
+    "transaction_history": TRANSACTION_HISTORY_SQL,
+    "month_close_changes": MONTH_CLOSE_CHANGES_SQL,
+    "customer_cohorts": CUSTOMER_COHORTS_SQL,
 }

@@ -22,8 +22,6 @@ TRANSACTION_FIELDS: list[tuple[str, str, T.DataType]] = [
 
 JSON_NAMES = [j for j, _, _ in TRANSACTION_FIELDS]
 COLUMNS = [c for _, c, _ in TRANSACTION_FIELDS]
-JSON_TO_COLUMN = {j: c for j, c, _ in TRANSACTION_FIELDS}
-TEXT_COLUMNS = [c for _, c, t in TRANSACTION_FIELDS if isinstance(t, T.StringType)]
 # Columns of the transactions table other than its key.
 VALUE_COLUMNS = COLUMNS[1:]
 
@@ -31,11 +29,6 @@ TRANSACTION_SCHEMA = T.StructType(
     [T.StructField(c, t, True) for _, c, t in TRANSACTION_FIELDS]
 )
 
-# Decoded transactions carry their arrival order.
-DECODED_SCHEMA = T.StructType(
-    TRANSACTION_SCHEMA.fields + [T.StructField("seq", T.LongType(), True)]
-)
-
 # One message read from the sales topic (or from its dump files).
 MESSAGE_SCHEMA = T.StructType(
     [
@@ -50,15 +43,6 @@ MESSAGE_SCHEMA = T.StructType(
 )
 MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType(), True),
-        T.StructField("msg_key", T.StringType(), True),
-        T.StructField("msg_value", T.StringType(), True),
-        T.StructField("reason", T.StringType(), True),
-    ]
-)
-
 CATEGORY_TOTALS_SCHEMA = T.StructType(
     [
         T.StructField("transaction_date", T.DateType(), True),
@@ -79,9 +63,6 @@ DAY_TOTALS_SCHEMA = T.StructType(
         T.StructField("total_sales", T.DoubleType(), True),
     ]
 )
-DOCUMENT_SCHEMA = T.StructType(
-    [T.StructField("id", T.StringType(), True), T.StructField("doc", T.StringType(), True)]
-)
 INDEX_SCHEMA = T.StructType(
     [
         T.StructField("doc_id", T.StringType(), True),

@@ -10,8 +10,8 @@ from ledgerline.schema import MESSAGE_SCHEMA
 BASE = {
     "transactionId": "t1",
     "productId": "9",
-    "productName": "table",
-    "productBrand": "IKEA",
+    "productName": "Oval Stool",
+    "productBrand": "Marlo",
     "productCategory": "home",
     "productPrice": 50.0,
     "productQuantity": 2,

@@ -15,8 +15,8 @@ from .compare import assert_same
 VARIANTS = {
     "transactionId": ["t-1", "T-1", " t 2 ", "", None, 7, "x" * 256, "ü-id"],
     "productId": ["9", 9, "-3", "007", "2147483647", "2147483648", "abc", 9.5, "", None, True],
-    "productName": ["table", "Café \"Noir\", 1L", "è", "", None, "y" * 255, "y" * 256],
-    "productBrand": ["IKEA", None, "Ōmu"],
+    "productName": ["Oval Stool", "Café \"Noir\", 1L", "è", "", None, "y" * 255, "y" * 256],
+    "productBrand": ["Marlo", None, "Ōmu"],
     "productCategory": ["home", " Audio", "Audio", "", None],
     "productPrice": [50.0, "12.5", 0, -1.25, "1e3", "NaN", "Infinity", "abc", None, 1e308],
     "productQuantity": [2, "3", 0, -1, 2.9, 2.0, "x", None],

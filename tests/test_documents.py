@@ -15,7 +15,7 @@ def test_encode_matches_example(spark):
     row = doc.encode_documents(tx).collect()[0]
     assert row.id == "t1"
     assert json.loads(row.doc) == {
-        "transactionId": "t1", "productId": 9, "productName": "table", "productBrand": "IKEA",
+        "transactionId": "t1", "productId": 9, "productName": "Oval Stool", "productBrand": "Marlo",
         "productCategory": "home", "productPrice": 50.0, "productQuantity": 2, "totalAmount": 100.0,
         "currency": "USD", "paymentMethod": "credit_card", "customerId": "user1",
         "transactionDate": 1677974400000,
@@ -57,7 +57,7 @@ def test_reindex_rewrites_dates(spark):
     again, _ = doc.reindex_documents(source)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, copied.collect()))
     first = json.loads(copied.filter("doc_id = 'd0'").collect()[0].doc)
-    assert first["productName"] == "table" and first["productId"] == 9
+    assert first["productName"] == "Oval Stool" and first["productId"] == 9
 
 
 def test_reindex_of_empty_source_is_empty(spark):

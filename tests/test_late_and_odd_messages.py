@@ -58,8 +58,16 @@ def test_generator_gives_exactly_n_rows(spark, products):
 
 def test_one_impossible_date_does_not_stop_a_reindex(spark):
     docs = spark.createDataFrame(
-        [("a", '{"transactionDate":999999999999999999}'), ("b", '{"transactionDate":0}')], "doc_id string, doc string"
+        [
+            ("a", '{"transactionDate":999999999999999999}'), ("b", '{"transactionDate":0}'),
+            ("c", '{"x":{"transactionDate":5},"transactionDate":"2025-01-01"}'), ("d", '{"transactionDate":0}}'),
+            ("e", '{"x":{"transactionDate":5},"n":null,"transactionDate":1718446272123}'), ("f", None), ("g", "[1]"),
+        ],
+        "doc_id string, doc string",
     )
     copied, rejected = documents.reindex_documents(docs)
-    assert [tuple(r) for r in copied.collect()] == [("b", '{"transactionDate":"1970-01-01T00:00:00"}')]
-    assert [r.doc_id for r in rejected.collect()] == ["a"]
+    assert {r.doc_id: json.loads(r.doc) for r in copied.collect()} == {
+        "b": {"transactionDate": "1970-01-01T00:00:00"},
+        "e": {"x": {"transactionDate": 5}, "n": None, "transactionDate": "2024-06-15T10:11:12"},
+    }
+    assert sorted(r.doc_id for r in rejected.collect()) == ["a", "c", "d", "f", "g"]
