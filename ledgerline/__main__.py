@@ -4,6 +4,8 @@
     python -m ledgerline job repeated_transaction_ids /data/sales --show 20
     python -m ledgerline stream --source /landing/sales --targets /tables/sales \\
         --checkpoints /checkpoints/sales [--tables /data/sales] [--once] [--fail]
+    python -m ledgerline stream --kafka broker:9092 --database jdbc:postgresql://db/sales \\
+        --search search:9200 --targets /tables/sales --checkpoints /checkpoints/sales
 
 Runs on the session ``spark-submit`` (or the environment) provides; the
 session must name a shared ``spark.checkpoint.dir``.
@@ -17,6 +19,8 @@ import inspect
 from pyspark.sql import SparkSession
 
 from .plans import batch
+from .sources import jdbc
+from .sources.search import SearchEngine
 from .sources.tables import read_table
 from .streaming import pipeline
 
@@ -49,8 +53,13 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--output", help="write the result here as Parquet")
     job.add_argument("--show", type=int, default=0, help="print this many rows")
     stream = sub.add_parser("stream", help="start the streaming sales job")
-    stream.add_argument("--source", required=True, help="landing folder of message dump files")
-    stream.add_argument("--targets", required=True)
+    source = stream.add_mutually_exclusive_group(required=True)
+    source.add_argument("--source", help="landing folder of message dump files")
+    source.add_argument("--kafka", help="bootstrap servers of the live topic")
+    stream.add_argument("--topic", default="sales_topic")
+    stream.add_argument("--targets", required=True, help="folder of the tables and indexes kept in files")
+    stream.add_argument("--database", help="JDBC URL of the database that takes the tables")
+    stream.add_argument("--search", help="host:port of the search engine that takes the indexes")
     stream.add_argument("--checkpoints", required=True)
     stream.add_argument("--tables", help="folder with the tables an earlier run left, to seed the targets")
     stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
@@ -69,17 +78,25 @@ def main(argv: list[str] | None = None) -> None:
             print(result.count())
         return
 
-    stored = search_docs = None
+    stored = None
     if args.tables:
         stored = {name: read_table(spark, args.tables, table) for name, table in STORED_TABLES.items()}
-        search_docs = stored["transactions_index"]
+    if args.kafka:
+        messages = pipeline.read_kafka_messages(spark, args.kafka, args.topic)
+    else:
+        messages = pipeline.read_message_files(spark, args.source)
     queries = pipeline.start_sales_job(
         spark,
-        pipeline.read_message_files(spark, args.source),
-        args.targets,
+        messages,
+        pipeline.Targets(
+            spark,
+            args.targets,
+            database=args.database and jdbc.Database(args.database, jdbc.statement_runner(spark, args.database, {})),
+            search=args.search and SearchEngine(spark, args.search),
+        ),
         args.checkpoints,
         stored=stored,
-        search_docs=search_docs,
+        dedupe=not args.kafka,
         trigger=None if args.once else pipeline.CHECKPOINT_INTERVAL,
         console=args.console,
         on_error="fail" if args.fail else "quarantine",

@@ -11,8 +11,9 @@ other databases; replaying the same batch leaves the same table.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _SQL_TYPES = {
@@ -74,3 +75,39 @@ def upsert(
     staging = staging or f"{table}_staging"
     stage_batch(batch, url, staging, properties)
     execute(merge_sql(table, staging, batch.columns, key))
+
+
+def statement_runner(spark: SparkSession, url: str, properties: dict[str, str]) -> Callable[[str], object]:
+    """An ``execute`` function on the JDBC driver that Spark itself uses.
+
+    Each statement opens and closes its own connection.
+    """
+
+    def execute(sql: str) -> None:
+        settings = spark._jvm.java.util.Properties()
+        for name, value in properties.items():
+            settings.setProperty(name, value)
+        connection = spark._jvm.java.sql.DriverManager.getConnection(url, settings)
+        try:
+            connection.createStatement().execute(sql)
+        finally:
+            connection.close()
+
+    return execute
+
+
+@dataclass
+class Database:
+    """Keyed tables in a relational database."""
+
+    url: str
+    execute: Callable[[str], object]
+    properties: dict[str, str] = field(default_factory=dict)
+
+    def create(self, table: str, schema: T.StructType, key: list[str]) -> None:
+        """Create ``table`` unless it exists."""
+        self.execute(create_table_sql(table, schema, key))
+
+    def upsert(self, table: str, batch: DataFrame, key: list[str]) -> None:
+        """Replace or add the keys of ``batch`` in ``table``."""
+        upsert(batch, self.url, table, key, self.properties, self.execute)

@@ -1,14 +1,14 @@
 """Keyed tables stored as versioned Parquet folders.
 
-A table folder holds ``data/version=N`` (the whole table after write N) and
-``commits/version=N`` (a one-row marker written after the data). Readers take
-the highest committed version, so a write that died half-way is never seen.
-Writing version N from version N-1 is deterministic: replaying a streaming
-micro-batch rewrites the same version with the same rows.
-
-This is the offline form of the keyed sinks. A relational database or a
-table format with MERGE applies the same batches in place instead of
-rewriting the table (see :mod:`ledgerline.sources.jdbc`).
+``changes/version=N`` holds the rows that write N replaced or added, and
+``whole/version=N`` all rows of the table after write N. Readers take the newest
+whole table and put the changes since then over it, so a write costs what it
+changes and not what the table holds. Every ``compact_every`` writes the two are
+made one whole table again.
+
+A one-row marker under ``commits`` follows the data, so a write that died
+half-way is never seen. Replaying a streaming micro-batch writes the same rows
+to the same version again.
 """
 
 from __future__ import annotations
@@ -19,24 +19,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.upsert import merge_by_key
+_MARKER = re.compile(r"/commits/kind=(changes|whole)/version=(\d+)/")
+_MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
-_VERSION_DIR = re.compile(r"/commits/version=(\d+)/")
-
-
-def _delete_folder(path: str) -> None:
-    """Delete a folder this module wrote, on any file system pyarrow can reach."""
-    from pyarrow import fs as pafs
-
-    uri = path if "://" in path else ("file://" + path.removeprefix("file:") if path.startswith("file:") else path)
-    filesystem, root = pafs.FileSystem.from_uri(uri) if "://" in uri else (pafs.LocalFileSystem(), uri)
-    if filesystem.get_file_info(root).type != pafs.FileType.NotFound:
-        filesystem.delete_dir(root)
+def _delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this module wrote, on whichever file system Spark finds it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class KeyedTable:
-    """A keyed table in ``path`` with a fixed schema and key."""
+    """A keyed table in ``path`` with a fixed schema and key.
+
+    ``counter`` names a column that is added up over the writes of a key instead
+    of replaced. With ``keep_versions`` set, what this object wrote before that
+    many whole tables ago is deleted.
+    """
 
     def __init__(
         self,
@@ -45,51 +44,36 @@ class KeyedTable:
         schema: T.StructType,
         key: list[str],
         keep_versions: int | None = None,
+        compact_every: int | None = None,
+        counter: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = key
         self.keep_versions = keep_versions
-        self._written: list[int] = []
+        self.compact_every = compact_every
+        self.counter = counter
+        self._written: set[tuple[str, int]] = set()
 
-    def _data(self, version: int) -> str:
-        return f"{self.path}/data/version={version}"
-
-    def committed_versions(self) -> list[int]:
-        """All committed versions, ascending; empty when the table does not exist.
-
-        Read from the marker folders' names (a file listing, no Spark job).
-        """
+    def _commits(self) -> set[tuple[str, int]]:
+        """Kind and version of every committed write, from the markers' names (no Spark job)."""
         try:
             files = self.spark.read.parquet(f"{self.path}/commits").inputFiles()
         except Exception as err:  # a missing folder is an empty table
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return []
+            if any(reason in str(err) for reason in _MISSING):
+                return set()
             raise
-        found = (_VERSION_DIR.search(f) for f in files)
-        return sorted({int(m.group(1)) for m in found if m})
+        found = (_MARKER.search(f) for f in files)
+        return {(m.group(1), int(m.group(2))) for m in found if m}
 
-    def _is_committed(self, version: int) -> bool:
-        try:
-            self.spark.read.parquet(f"{self.path}/commits/version={version}").inputFiles()
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return False
-            raise
-        return True
-
-    def committed_version(self, before: int | None = None) -> int | None:
-        """Highest committed version (below ``before`` if given), or None.
+    def committed_versions(self) -> list[int]:
+        """All committed versions, ascending; empty when the table does not exist."""
+        return sorted({version for _, version in self._commits()})
 
-        A streaming writer usually asks for the version just before its own,
-        which is checked directly; the full listing of markers is the
-        fallback.
-        """
-        if before is not None and before > 0 and self._is_committed(before - 1):
-            return before - 1
-        versions = [v for v in self.committed_versions() if before is None or v < before]
-        return versions[-1] if versions else None
+    def committed_version(self) -> int | None:
+        """The highest committed version, or None."""
+        return max(self.committed_versions(), default=None)
 
     def create_if_missing(self, initial: DataFrame | None = None) -> int:
         """Create the table (version 0) from ``initial`` rows, or empty. Returns its version."""
@@ -97,53 +81,70 @@ class KeyedTable:
         if version is not None:
             return version
         rows = initial if initial is not None else self.spark.createDataFrame([], self.schema)
-        self.write_version(rows.select(*self.schema.fieldNames()), 0)
+        self.write_version(rows, 0)
         return 0
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table at ``version`` (default: the latest committed one)."""
+        commits = self._commits()
         if version is None:
-            version = self.committed_version()
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._data(version))
+            version = max((v for _, v in commits), default=0)
+        return self._rows(commits, version, version)
+
+    def _rows(self, commits: set[tuple[str, int]], version: int, whole_up_to: int) -> DataFrame:
+        """The table at ``version``, from a whole table no newer than ``whole_up_to``."""
+        base = max((v for kind, v in commits if kind == "whole" and v <= whole_up_to), default=-1)
+        if base < 0:
+            whole = self.spark.createDataFrame([], self.schema)
+        else:
+            whole = self.spark.read.schema(self.schema).parquet(f"{self.path}/whole/version={base}")
+        since = sorted(v for kind, v in commits if kind == "changes" and base < v <= version)
+        if not since:
+            return whole
+        folder = f"{self.path}/changes"
+        changes = (
+            self.spark.read.schema(T.StructType([*self.schema.fields, T.StructField("version", T.LongType())]))
+            .option("basePath", folder)
+            .parquet(*[f"{folder}/version={v}" for v in since])
+        )
+        values = [c for c in self.schema.fieldNames() if c not in (*self.key, self.counter)]
+        newest = F.max_by(F.struct(*values), "version").alias("_newest")
+        counts = [F.sum(self.counter).alias(self.counter)] if self.counter else []
+        merged = whole.withColumn("version", F.lit(base).cast("long")).unionByName(changes)
+        merged = merged.groupBy(*self.key).agg(newest, *counts)
+        return merged.select(
+            *[F.col(f"_newest.{c}").alias(c) if c in values else F.col(c) for c in self.schema.fieldNames()]
+        )
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{kind}/version={version}")
+        marker = self.spark.range(1).select(F.lit(True).alias("committed"))
+        marker.write.mode("overwrite").parquet(f"{self.path}/commits/kind={kind}/version={version}")
+        self._written.add((kind, version))
 
     def write_version(self, rows: DataFrame, version: int) -> None:
-        """Write the whole table as ``version``, then commit it.
-
-        With ``keep_versions`` set, older versions that this object wrote
-        earlier in the same run are removed afterwards.
-        """
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._data(version))
-        marker = self.spark.range(1).select(F.lit(True).alias("committed"))
-        marker.write.mode("overwrite").parquet(f"{self.path}/commits/version={version}")
-        if version not in self._written:
-            self._written.append(version)
+        """Write the whole table as ``version``."""
+        self._write(rows, "whole", version)
         if self.keep_versions:
             self._remove_old_versions(self.keep_versions)
 
     def _remove_old_versions(self, keep: int) -> None:
-        """Delete versions this object wrote, except the newest ``keep`` (marker first)."""
-        newest = sorted(self._written)[-keep:]
-        for version in sorted(self._written):
-            if version in newest:
-                continue
-            _delete_folder(f"{self.path}/commits/version={version}")
-            _delete_folder(self._data(version))
-            self._written.remove(version)
+        """Delete what this object wrote before the newest ``keep`` whole tables (marker first)."""
+        oldest = sorted(v for kind, v in self._written if kind == "whole")[-keep:][0]
+        for kind, version in sorted(w for w in self._written if w[1] < oldest):
+            _delete_folder(self.spark, f"{self.path}/commits/kind={kind}/version={version}")
+            _delete_folder(self.spark, f"{self.path}/{kind}/version={version}")
+            self._written.remove((kind, version))
 
     def base_for(self, version: int) -> DataFrame:
         """The table a write of ``version`` starts from: the latest committed before it."""
-        before = self.committed_version(before=version)
-        return self.read(before) if before is not None else self.spark.createDataFrame([], self.schema)
-
-    def merge(self, batch: DataFrame, version: int) -> DataFrame:
-        """Upsert ``batch`` into the latest version before ``version``, writing ``version``.
+        return self.read(version - 1)
 
-        Replaying the same batch with the same version rewrites the same rows.
-        """
-        self.write_version(merge_by_key(self.base_for(version), batch, self.key), version)
-        return self.read(version)
+    def merge(self, batch: DataFrame, version: int) -> None:
+        """Replace or add the keys of ``batch`` (one row per key) as write ``version``."""
+        self._write(batch, "changes", version)
+        if self.compact_every and version % self.compact_every == 0:
+            self.write_version(self._rows(self._commits(), version, version - 1), version)
 
 
 def start_version(spark: SparkSession, checkpoint: str, tables: list[KeyedTable]) -> int:

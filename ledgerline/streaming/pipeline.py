@@ -23,6 +23,9 @@ totals.
 
 from __future__ import annotations
 
+import json
+import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -47,8 +50,9 @@ from ..schema import (
     TRANSACTION_SCHEMA,
     TRANSACTIONS_KEY,
 )
-from ..sources import jdbc
+from ..operators.upsert import merge_by_key
 from ..sources.keyed import KeyedTable, start_version
+from ..sources.search import reindex_mapping
 
 # Interval between micro-batches (and checkpoints) of the running job.
 CHECKPOINT_INTERVAL = "5 seconds"
@@ -109,32 +113,79 @@ def drop_copies(messages: DataFrame, enabled: bool = True) -> DataFrame:
     return messages.dropDuplicates(["seq"]) if enabled else messages
 
 
+#: Further attempts at a database write that failed, and seconds before the first of them.
+WRITE_RETRIES = 5
+RETRY_DELAY = 1.0
+
+TABLES = {
+    "transactions": (TRANSACTION_SCHEMA, TRANSACTIONS_KEY),
+    "sales_by_category": (CATEGORY_TOTALS_SCHEMA, CATEGORY_TOTALS_KEY),
+    "sales_by_month": (MONTH_TOTALS_SCHEMA, MONTH_TOTALS_KEY),
+    "sales_by_day": (DAY_TOTALS_SCHEMA, DAY_TOTALS_KEY),
+}
+INDEX, REINDEXED = "transactions_index", "transactions_reformat"
+
+
+def with_retries(write: Callable[[], None], retries: int = WRITE_RETRIES, delay: float = RETRY_DELAY) -> None:
+    """Call ``write``, again after a failure up to ``retries`` times, waiting longer each time."""
+    for attempt in range(retries + 1):
+        try:
+            return write()
+        except Exception:
+            if attempt == retries:
+                raise
+            time.sleep(delay * 2**attempt)
+
+
 @dataclass
 class Targets:
-    """Where the job keeps its outputs, one keyed table per output."""
+    """Where the job keeps its outputs.
+
+    Tables and the search index are keyed tables in ``folder``, unless a
+    ``database`` (``create`` and ``upsert``, see :class:`..sources.jdbc.Database`)
+    or a ``search`` engine (``declare``, ``write`` and ``read``, see
+    :class:`..sources.search.SearchEngine`) takes them. Database writes are
+    keyed, so a failed one is simply repeated.
+    """
 
     spark: SparkSession
     folder: str
-    # Versions of each table kept by a running job; older ones it wrote are removed.
+    database: object = None
+    search: object = None
+    # Whole versions of each table kept by a running job; what it wrote before them is removed.
     keep_versions: int | None = 2
+    # Micro-batches after which a table's changes are merged into a whole version.
+    compact_every: int | None = 500
+    retry_delay: float = RETRY_DELAY
 
     def __post_init__(self) -> None:
         self._tables: dict[str, KeyedTable] = {}
 
     def table(self, name: str) -> KeyedTable:
-        if name in self._tables:
-            return self._tables[name]
-        schemas = {
-            "transactions": (TRANSACTION_SCHEMA, TRANSACTIONS_KEY),
-            "sales_by_category": (CATEGORY_TOTALS_SCHEMA, CATEGORY_TOTALS_KEY),
-            "sales_by_month": (MONTH_TOTALS_SCHEMA, MONTH_TOTALS_KEY),
-            "sales_by_day": (DAY_TOTALS_SCHEMA, DAY_TOTALS_KEY),
-            "transactions_index": (STORED_INDEX_SCHEMA, ["doc_id"]),
-        }
-        schema, key = schemas[name]
-        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, self.keep_versions)
-        self._tables[name] = table
-        return table
+        """The folder table ``name``. ``streamed_categories`` holds this job's own category totals."""
+        if name not in self._tables:
+            schema, key = {
+                **TABLES,
+                "streamed_categories": (CATEGORY_TOTALS_SCHEMA, ["category"]),
+                INDEX: (STORED_INDEX_SCHEMA, ["doc_id"]),
+            }[name]
+            counter = "doc_version" if name == INDEX else None
+            self._tables[name] = KeyedTable(
+                self.spark, f"{self.folder}/{name}", schema, key, self.keep_versions, self.compact_every, counter
+            )
+        return self._tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        """The rows of folder table ``name`` as they stand.
+
+        A late message can change the date of a category's first sale, which is
+        part of the stored key. The job's own totals are therefore kept by
+        category alone and replace stored rows of their date and category here.
+        """
+        rows = self.table(name).read()
+        if name == "sales_by_category":
+            return merge_by_key(rows, self.table("streamed_categories").read(), CATEGORY_TOTALS_KEY)
+        return rows
 
     @property
     def quarantine(self) -> str:
@@ -142,58 +193,50 @@ class Targets:
 
     @property
     def reindexed(self) -> str:
-        return f"{self.folder}/transactions_reformat"
+        return f"{self.folder}/{REINDEXED}"
 
     def create(self, stored: dict[str, DataFrame] | None = None) -> None:
-        """Create every table that does not exist yet, once, before any write."""
+        """Create every table that does not exist yet, before any write."""
         stored = stored or {}
-        for name in (
-            "transactions",
-            "sales_by_category",
-            "sales_by_month",
-            "sales_by_day",
-            "transactions_index",
-        ):
-            self.table(name).create_if_missing(stored.get(name))
+        for name, (schema, key) in TABLES.items():
+            if self.database:
+                with_retries(lambda: self.database.create(name, schema, key), delay=self.retry_delay)
+            else:
+                self.table(name).create_if_missing(stored.get(name))
+        if not self.search:
+            self.table(INDEX).create_if_missing(stored.get(INDEX))
 
     def upsert(self, name: str, batch: DataFrame, version: int) -> None:
         """Replace or insert ``batch``'s keys in table ``name`` as write ``version``."""
-        self.table(name).merge(batch, version)
+        if self.database:
+            with_retries(lambda: self.database.upsert(name, batch, TABLES[name][1]), delay=self.retry_delay)
+        else:
+            self.table("streamed_categories" if name == "sales_by_category" else name).merge(batch, version)
 
     def index_documents(self, docs: DataFrame, version: int) -> None:
-        """Merge ``(id, doc)`` documents into the index, bumping their versions."""
-        index = self.table("transactions_index")
-        index.write_version(doc.merge_documents(index.base_for(version), docs), version)
-
-
-@dataclass
-class JdbcTargets(Targets):
-    """Targets whose four tables live in a relational database.
-
-    Each micro-batch is staged by the executors and merged by key with one
-    ``MERGE`` statement run through ``execute``; the index and the
-    quarantine stay in ``folder``.
-    """
-
-    url: str = ""
-    properties: dict | None = None
-    execute: object = None
-
-    _KEYS = {
-        "transactions": (TRANSACTION_SCHEMA, TRANSACTIONS_KEY),
-        "sales_by_category": (CATEGORY_TOTALS_SCHEMA, CATEGORY_TOTALS_KEY),
-        "sales_by_month": (MONTH_TOTALS_SCHEMA, MONTH_TOTALS_KEY),
-        "sales_by_day": (DAY_TOTALS_SCHEMA, DAY_TOTALS_KEY),
-    }
-
-    def create(self, stored: dict[str, DataFrame] | None = None) -> None:
-        for name, (schema, key) in self._KEYS.items():
-            self.execute(jdbc.create_table_sql(name, schema, key))
-        self.table("transactions_index").create_if_missing((stored or {}).get("transactions_index"))
-
-    def upsert(self, name: str, batch: DataFrame, version: int) -> None:
-        _, key = self._KEYS[name]
-        jdbc.upsert(batch, self.url, name, key, self.properties or {}, self.execute, f"{name}_staging")
+        """Put ``(id, doc)`` documents into the index, replacing those of the same id."""
+        docs = docs.withColumnRenamed("id", "doc_id")
+        if self.search:
+            self.search.write(docs, INDEX)
+        else:
+            self.table(INDEX).merge(docs.withColumn("doc_version", F.lit(1).cast("long")), version)
+
+    def reindex(self) -> None:
+        """Copy the live index into one whose dates are UTC text.
+
+        Documents without a date in epoch milliseconds are listed under
+        ``rejected`` in the folder of the copy.
+        """
+        live = self.search.read(INDEX) if self.search else self.table(INDEX).read()
+        copied, rejected = doc.reindex_documents(live)
+        if self.search:
+            self.search.declare(REINDEXED, reindex_mapping())
+            self.search.write(copied, REINDEXED)
+        else:
+            mapping = self.spark.createDataFrame([(json.dumps(reindex_mapping()),)], "mapping string")
+            mapping.write.mode("overwrite").json(f"{self.reindexed}/mapping")
+            copied.write.mode("overwrite").parquet(f"{self.reindexed}/index")
+        rejected.write.mode("overwrite").parquet(f"{self.reindexed}/rejected")
 
 
 def _run_together(*writes) -> None:
@@ -315,7 +358,7 @@ def start_totals_query(
     start = start_version(
         messages.sparkSession,
         checkpoint,
-        [targets.table(n) for n in ("sales_by_category", "sales_by_month", "sales_by_day")],
+        [targets.table(n) for n in ("streamed_categories", "sales_by_month", "sales_by_day")],
     )
     writer = (
         changed_totals(messages, dedupe, on_error)
@@ -326,56 +369,52 @@ def start_totals_query(
     return _trigger(writer, trigger).start()
 
 
-def start_console_query(
-    messages: DataFrame, trigger: str | None = CHECKPOINT_INTERVAL, dedupe: bool = True
-) -> StreamingQuery:
-    """Print every decoded transaction as it arrives."""
-    decoded = dec.decode_transactions(
-        drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False
-    )
-    writer = decoded.writeStream.format("console").option("truncate", "false").option(
-        "numRows", 2**31 - 1
-    )
-    return _trigger(writer, trigger).start()
+def show_row(row) -> None:
+    """Print one row of text on the executor that holds it."""
+    print(row[0], flush=True)
 
 
-def startup_reindex(spark: SparkSession, search_docs: DataFrame | None, target: str) -> None:
-    """Copy the search index with UTC text dates before the stream starts.
-
-    Without a source index there is nothing to copy and nothing is written.
-    """
-    if search_docs is None:
-        return
-    copied, rejected = doc.reindex_documents(search_docs)
-    copied.write.mode("overwrite").parquet(f"{target}/index")
-    rejected.write.mode("overwrite").parquet(f"{target}/rejected")
+def start_console_query(
+    messages: DataFrame,
+    checkpoint: str,
+    trigger: str | None = CHECKPOINT_INTERVAL,
+    dedupe: bool = True,
+    show: Callable = show_row,
+) -> StreamingQuery:
+    """Print every decoded transaction once as it arrives, as JSON in the executors' output."""
+    decoded = dec.decode_transactions(messages, on_error="quarantine", one_per_seq=False)
+    lines = drop_copies(decoded, dedupe).select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
+    return _trigger(lines.writeStream.foreach(show).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def start_sales_job(
     spark: SparkSession,
     messages: DataFrame,
-    targets_folder: str,
+    targets: Targets | str,
     checkpoint_folder: str,
     stored: dict[str, DataFrame] | None = None,
-    search_docs: DataFrame | None = None,
     trigger: str | None = CHECKPOINT_INTERVAL,
     dedupe: bool = True,
     console: bool = False,
     on_error: str = "quarantine",
 ) -> list[StreamingQuery]:
-    """Run the whole sales job: reindex, create targets, start both queries.
-
-    ``stored`` maps target names to the tables an earlier run left behind;
-    they seed the targets the first time. ``trigger=None`` processes what is
-    available and stops (a backfill or a test); otherwise micro-batches run
-    every ``trigger`` and checkpoints are taken at the same pace. ``dedupe``
-    removes copies of a message (see :func:`drop_copies`); ``console`` also
-    prints every decoded transaction; ``on_error="fail"`` stops the job at
-    the first micro-batch with a rejected message instead of quarantining.
+    """Run the whole sales job: create targets, reindex, start both queries.
+
+    ``targets`` is a folder, or :class:`Targets` that name a database and a search
+    engine. ``stored`` maps target names to the tables an earlier run left
+    behind; they seed folder targets the first time. Every start copies the live
+    index, with what earlier runs wrote, into the one with readable dates.
+    ``trigger=None`` processes what is available and stops (a backfill or a
+    test); otherwise micro-batches run every ``trigger`` and checkpoints are
+    taken at the same pace. ``dedupe`` removes copies of a message (see
+    :func:`drop_copies`); ``console`` also prints every decoded transaction;
+    ``on_error="fail"`` stops the job at the first micro-batch with a rejected
+    message instead of quarantining.
     """
-    targets = Targets(spark, targets_folder)
-    startup_reindex(spark, search_docs, targets.reindexed)
+    if isinstance(targets, str):
+        targets = Targets(spark, targets)
     targets.create(stored)
+    targets.reindex()
     queries = [
         start_records_query(
             messages, targets, f"{checkpoint_folder}/records", trigger, dedupe, on_error
@@ -385,5 +424,5 @@ def start_sales_job(
         ),
     ]
     if console:
-        queries.append(start_console_query(messages, trigger, dedupe))
+        queries.append(start_console_query(messages, f"{checkpoint_folder}/console", trigger, dedupe))
     return queries

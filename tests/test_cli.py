@@ -22,4 +22,4 @@ def test_stream_once_drains_the_landing_folder(spark, scratch_dir):
     ])
     targets = pipeline.Targets(spark, f"{scratch_dir}/targets")
     assert targets.table("transactions").read().count() == 5
-    assert targets.table("sales_by_category").read().count() == 3
+    assert targets.read("sales_by_category").count() == 3

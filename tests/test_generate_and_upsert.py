@@ -77,23 +77,30 @@ def test_change_summary(spark):
     assert got == {"inserted": 1, "updated": 1, "unchanged": 1}
 
 
-def test_keyed_table_keeps_recent_versions(spark, scratch_dir):
+def test_keyed_table_writes_changes_and_compacts(spark, scratch_dir):
     import os
 
     from ledgerline.sources.keyed import KeyedTable
     from pyspark.sql import types as T
 
-    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.IntegerType())])
-    keyed = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], keep_versions=2)
-    keyed.create_if_missing()
-    for version in range(1, 5):
-        keyed.merge(spark.createDataFrame([("a", version), (f"n{version}", 0)], schema), version)
-    assert keyed.committed_versions() == [3, 4]
-    assert sorted(os.listdir(f"{scratch_dir}/t/data")) == ["version=3", "version=4"]
-    assert {tuple(r) for r in keyed.read().collect()} == {("a", 4), ("n1", 0), ("n2", 0), ("n3", 0), ("n4", 0)}
-    # A replay of the last write starts from the version before it.
-    keyed.merge(spark.createDataFrame([("a", 4), ("n4", 0)], schema), 4)
-    assert {tuple(r) for r in keyed.read().collect()} == {("a", 4), ("n1", 0), ("n2", 0), ("n3", 0), ("n4", 0)}
+    schema = T.StructType([T.StructField(c, t) for c, t in (("k", T.StringType()), ("v", T.IntegerType()), ("n", T.LongType()))])
+    keyed = KeyedTable(spark, f"{scratch_dir}/t", schema, ["k"], keep_versions=2, compact_every=3, counter="n")
+    keyed.create_if_missing(spark.range(1000).selectExpr("'x' || id AS k", "0 AS v", "5L AS n"))
+
+    def write(version):
+        keyed.merge(spark.createDataFrame([("a", version, 1), (f"x{version}", None, 1)], schema), version)
+
+    for version in range(1, 8):
+        write(version)
+    # One write holds its own rows only; two whole tables and what followed them stay.
+    assert spark.read.parquet(f"{scratch_dir}/t/changes/version=7").count() == 2
+    assert sorted(os.listdir(f"{scratch_dir}/t/whole")) == ["version=3", "version=6"]
+    for replayed in (None, 7, 6):
+        if replayed:
+            write(replayed)
+        rows = {r.k: (r.v, r.n) for r in keyed.read().collect()}
+        assert len(rows) == 1001 and rows["a"] == (7, 7) and rows["x7"] == (None, 6) and rows["x8"] == (0, 5)
+    assert {r.k: r.v for r in keyed.base_for(7).collect()}["a"] == 6
 
 
 def test_generated_draws_are_roughly_uniform(spark):

@@ -40,7 +40,7 @@ def test_streaming_totals_writer_stages_and_merges_by_key(spark, scratch_dir):
     url = f"jdbc:derby:memory:ledger{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     statements: list[str] = []
-    targets = pipeline.JdbcTargets(spark, scratch_dir, url=url, properties=props, execute=statements.append)
+    targets = pipeline.Targets(spark, scratch_dir, database=jdbc.Database(url, statements.append, props))
     targets.create()
     assert sum(s.startswith("CREATE TABLE IF NOT EXISTS") for s in statements) == 4
     changed = spark.createDataFrame(

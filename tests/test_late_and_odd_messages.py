@@ -43,7 +43,7 @@ def test_parts_may_land_in_any_order(spark, scratch_dir):
     targets = pipeline.Targets(spark, f"{scratch_dir}/out")
     assert sorted(r.transaction_id for r in targets.table("transactions").read().collect()) == ["t100000", "t50000"]
     for name in ("sales_by_day", "sales_by_month", "sales_by_category"):
-        assert [r.total_sales for r in targets.table(name).read().collect()] == [12.0], name
+        assert [r.total_sales for r in targets.read(name).collect()] == [12.0], name
 
 
 @pytest.mark.parametrize("products", [800, 20_000])

@@ -46,7 +46,7 @@ def test_sales_job_resumes_and_matches_batch(spark, scratch_dir):
     run()
     targets = pipeline.Targets(spark, targets_dir)
     assert targets.table("sales_by_day").committed_versions() == versions
-    assert as_set(targets.table("sales_by_category").read()) == {
+    assert as_set(targets.read("sales_by_category")) == {
         (D(2023, 3, 5), "home", 150.25),
         (D(2023, 1, 1), "fashion", 71.0),
         (D(2024, 2, 29), "electronic", 999.9),
@@ -113,7 +113,7 @@ def test_new_checkpoint_recomputes_and_overwrites(spark, scratch_dir):
         drain(pipeline.start_sales_job(spark, stream, targets_dir, checkpoints, trigger=None))
         targets = pipeline.Targets(spark, targets_dir)
         return (
-            as_set(targets.table("sales_by_category").read()),
+            as_set(targets.read("sales_by_category")),
             as_set(targets.table("sales_by_day").read()),
             as_set(targets.table("transactions").read()),
         )
