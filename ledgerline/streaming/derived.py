@@ -27,6 +27,8 @@ from .pipeline import CHECKPOINT_INTERVAL, _trigger, drop_copies
 CENTS = T.DecimalType(28, 2)
 # Versions of each state or output table a running query keeps.
 KEEP_VERSIONS = 2
+# Micro-batches after which an output table's changes are merged into a whole version.
+COMPACT_EVERY = 500
 
 _STATE = {
     "category_total": (
@@ -126,8 +128,8 @@ def start_running_totals_query(
 _DAY_SCHEMA = T.StructType(
     [T.StructField("transaction_date", T.DateType()), T.StructField("total", CENTS)]
 )
-_DELTA_SCHEMA = "transaction_date date, cents long"
-_ID_STATE_SCHEMA = "day date, cents long, seq long"
+_DELTA_SCHEMA = "transaction_date date, amount decimal(28,2)"
+_ID_STATE_SCHEMA = "day date, amount decimal(28,2), seq long"
 
 
 def _latest_version_deltas_fn():
@@ -139,26 +141,26 @@ def _latest_version_deltas_fn():
     def deltas(key, frames, state):
         """Per transaction id: day-total changes caused by its newest version.
 
-        State holds the id's current (day, cents, seq). A newer version takes
+        State holds the id's current (day, amount, seq). A newer version takes
         its old amount off the old day and puts the new amount on the new day;
-        every day a message names gets a zero row so that the day exists.
+        every day a message names gets a zero row so that the day exists. Rows
+        are read one Arrow batch at a time, so an id may have any number.
         """
         import pandas as pd
 
-        rows = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-        out = [(d, 0) for d in rows["day"].unique()]
-        newest = rows.iloc[-1]
-        new = (newest["day"], int(newest["cents"]), int(newest["seq"]))
-        if state.exists:
-            old_day, old_cents, old_seq = state.get
-            if new[2] > old_seq:
-                out.append((old_day, -int(old_cents)))
-                out.append((new[0], new[1]))
-                state.update(new)
-        else:
-            out.append((new[0], new[1]))
-            state.update(new)
-        yield pd.DataFrame(out, columns=["transaction_date", "cents"])
+        old = tuple(state.get) if state.exists else None
+        newest, out = old, {}
+        for rows in frames:
+            for day, amount, seq in zip(rows["day"], rows["amount"], rows["seq"]):
+                out.setdefault(day, amount - amount)
+                if newest is None or seq > newest[2]:
+                    newest = (day, amount, int(seq))
+        if newest != old:
+            if old is not None:
+                out[old[0]] = out.get(old[0], 0) - old[1]
+            out[newest[0]] += newest[1]
+            state.update(newest)
+        yield pd.DataFrame({"transaction_date": list(out), "amount": list(out.values())})
 
     return deltas
 
@@ -170,16 +172,14 @@ def latest_version_deltas(messages: DataFrame, dedupe: bool = True) -> DataFrame
     by transaction id, so state grows with ids but is checkpointed
     incrementally instead of being rewritten per micro-batch.
     """
-    accepted = dec.decode_transactions(
-        drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False
-    )
+    accepted = dec.decode_transactions(messages, on_error="quarantine", one_per_seq=False)
     rows = accepted.select(
         "transaction_id",
         utc_date(F.col("transaction_date")).alias("day"),
-        (to_cents(F.col("total_amount")) * 100).cast("long").alias("cents"),
+        to_cents(F.col("total_amount")).alias("amount"),
         "seq",
     )
-    return rows.groupBy("transaction_id").applyInPandasWithState(
+    return drop_copies(rows, dedupe).groupBy("transaction_id").applyInPandasWithState(
         _latest_version_deltas_fn(),
         outputStructType=_DELTA_SCHEMA,
         stateStructType=_ID_STATE_SCHEMA,
@@ -202,7 +202,7 @@ def start_reconciled_totals_queries(
     days. With ``trigger=None`` the first drains before the second starts.
     """
     spark = messages.sparkSession
-    days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ["transaction_date"], KEEP_VERSIONS)
+    days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ["transaction_date"], KEEP_VERSIONS, COMPACT_EVERY)
     days.create_if_missing()
     deltas = _trigger(
         latest_version_deltas(messages, dedupe)
@@ -225,7 +225,7 @@ def start_reconciled_totals_queries(
         spark.readStream.schema(_DELTA_SCHEMA)
         .parquet(f"{folder}/deltas")
         .groupBy("transaction_date")
-        .agg((F.sum("cents").cast(CENTS) / 100).cast(CENTS).alias("total"))
+        .agg(F.sum("amount").cast(CENTS).alias("total"))
     )
     summed = _trigger(
         totals.writeStream.outputMode("update")
@@ -252,9 +252,8 @@ _DAY_CATEGORY_SCHEMA = T.StructType(
 
 
 def day_category_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(
-        spark, folder, _DAY_CATEGORY_SCHEMA, ["transaction_date", "category"], KEEP_VERSIONS
-    )
+    key = ["transaction_date", "category"]
+    return KeyedTable(spark, folder, _DAY_CATEGORY_SCHEMA, key, KEEP_VERSIONS, COMPACT_EVERY)
 
 
 def start_day_category_query(
@@ -263,20 +262,25 @@ def start_day_category_query(
     checkpoint: str,
     trigger: str | None = CHECKPOINT_INTERVAL,
     dedupe: bool = True,
+    stored: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Totals per UTC date and category, upserted by key into ``folder``."""
+    """Totals per UTC date and category, upserted by key into ``folder``.
+
+    A table that does not exist yet starts with the rows of ``stored``.
+    """
     spark = messages.sparkSession
     table = day_category_table(spark, folder)
-    table.create_if_missing()
+    table.create_if_missing(stored)
     first = start_version(spark, checkpoint, [table])
 
     def write(changed: DataFrame, batch_id: int) -> None:
         if not changed.isEmpty():
             table.merge(changed, first + batch_id + 1)
 
-    accepted = dec.decode_transactions(drop_copies(messages, dedupe), on_error="quarantine", one_per_seq=False)
+    accepted = dec.decode_transactions(messages, on_error="quarantine", one_per_seq=False)
+    sales = accepted.select("product_category", "transaction_date", "total_amount", "seq")
     writer = (
-        tot.sales_by_day_category(accepted)
+        tot.sales_by_day_category(drop_copies(sales, dedupe))
         .writeStream.outputMode("update")
         .foreachBatch(write)
         .option("checkpointLocation", checkpoint)

@@ -2,9 +2,8 @@
 
 One decoded message stream feeds:
 
-* the *records* query (stateless): per micro-batch it quarantines rejects,
-  keeps the latest version of each id and upserts the transactions table and
-  the search index;
+* the *records* query: per micro-batch it quarantines rejects and upserts the
+  newest version of each id into the transactions table and the search index;
 * the *totals* query: one grouping-sets aggregation over category, month and
   day with unbounded state and no watermark on sale dates, whose changed
   keys are upserted into the three totals tables.
@@ -246,15 +245,34 @@ def _run_together(*writes) -> None:
             done.result()
 
 
+def newest_records(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Classified messages: of each accepted id the newest version, and every reject.
+
+    A message that arrives after a newer one of its id changes nothing: state
+    holds the newest version of each id, and each reject once. With
+    ``dedupe=False`` nothing is remembered, as on a Kafka topic, where all
+    versions of an id come in order.
+    """
+    classified = dec.classify_messages(messages)
+    if not dedupe:
+        return classified
+    rejected = F.col("reason").isNotNull()
+    raw = [F.when(rejected, F.col(c)).alias(c) for c in ("msg_key", "msg_value")]
+    newest = classified.groupBy(
+        F.when(~rejected, F.col("transaction_id")).alias("_id"), F.when(rejected, F.col("seq")).alias("_reject")
+    ).agg(F.max_by(F.struct("seq", *raw, "reason", *COLUMNS), "seq").alias("newest"))
+    return newest.select("newest.*")
+
+
 def write_records(targets: Targets, start: int = 0, on_error: str = "quarantine"):
-    """``foreachBatch`` writer of the records query; batch N writes version start + N + 1.
+    """``foreachBatch`` writer of :func:`newest_records`; batch N writes version start + N + 1.
 
     ``on_error="fail"`` stops the query at a micro-batch with a rejected
     message instead of quarantining it.
     """
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        classified = dec.classify_messages(batch).persist()
+    def write(classified: DataFrame, batch_id: int) -> None:
+        classified = classified.persist()
         try:
             if on_error == "fail":
                 dec.fail_on_reject(classified).select("seq").write.format("noop").mode("overwrite").save()
@@ -263,12 +281,11 @@ def write_records(targets: Targets, start: int = 0, on_error: str = "quarantine"
                 "overwrite"
             ).parquet(f"{targets.quarantine}/start={start}/batch={batch_id}")
             accepted = classified.filter(F.col("reason").isNull()).select(*COLUMNS, "seq")
-            latest = lat.latest_transactions(accepted)
-            if latest.isEmpty():
-                return
-            version = start + batch_id + 1
-            latest = latest.persist()
+            latest = lat.latest_transactions(accepted).persist()
             try:
+                if latest.isEmpty():
+                    return
+                version = start + batch_id + 1
                 _run_together(
                     lambda: targets.upsert("transactions", latest.select(*COLUMNS), version),
                     lambda: targets.index_documents(doc.encode_documents(latest), version),
@@ -333,9 +350,12 @@ def start_records_query(
         checkpoint,
         [targets.table("transactions"), targets.table("transactions_index")],
     )
-    writer = drop_copies(messages, dedupe).writeStream.foreachBatch(
-        write_records(targets, start, on_error)
-    ).option("checkpointLocation", checkpoint)
+    writer = (
+        newest_records(messages, dedupe)
+        .writeStream.outputMode("update")
+        .foreachBatch(write_records(targets, start, on_error))
+        .option("checkpointLocation", checkpoint)
+    )
     return _trigger(writer, trigger).start()
 
 

@@ -69,7 +69,7 @@ def test_sales_job_resumes_and_matches_batch(spark, scratch_dir):
     replayed = messages(spark, values[3:], first_seq=4)
     last = max(targets.table("transactions").committed_versions())
     start = spark.read.json(f"{checkpoints}/records/table_versions").first()["start"]
-    pipeline.write_records(targets, start)(replayed, last - start - 1)
+    pipeline.write_records(targets, start)(dec.classify_messages(replayed), last - start - 1)
     assert as_set(targets.table("transactions").read()) == before
 
 
