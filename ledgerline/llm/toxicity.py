@@ -3,8 +3,9 @@
 Disguised words (``1d10t``, ``i d i o t``, ``idiiiot``) are restored as a noisy
 channel: each character allows several readings, and a Viterbi search picks the
 spelling that is likeliest under a character language model of the corpus. The
-restored text is scored by the toxic evidence of its word beginnings, learned
-from labelled documents.
+restored text is scored by the toxic evidence of its words, learned from
+labelled documents. A word is judged by the longest of its beginnings that
+enough documents hold, so ``loser`` does not taint every word in ``lose``.
 """
 
 from __future__ import annotations
@@ -42,7 +43,12 @@ TRAINING_DOCUMENTS = 40_000
 FEATURES = 1 << 21
 HEADS = (4, 5, 6, 8)
 #: Evidence of a word beginning starts at so many documents with the usual share of toxic ones.
+#: One that as many documents hold overrules the shorter beginnings of its words.
 PRIOR_DOCUMENTS = 4.0
+#: In long texts the second strongest word counts so much, since one word may look
+#: toxic by chance; in a text of ``FEW_WORDS`` half of that.
+NEXT = 0.5
+FEW_WORDS = 20
 CHUNK = 1 << 20
 
 #: Masks for the first n bytes of a packed word.
@@ -164,7 +170,7 @@ def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """Feature buckets of a text, the word that each belongs to, and the words' first bytes.
 
     A word gives one feature for each of its beginnings of ``HEADS`` bytes, and
-    one for the whole if it is shorter than the longest.
+    one for the whole if it is shorter than the longest. Shorter beginnings come first.
     """
     data = np.concatenate([np.full(1, 32, np.uint8), data, np.full(9, 32, np.uint8)])
     letter = _SYMBOL[data] > 0
@@ -183,24 +189,29 @@ def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass
 class ToxicityModel:
-    """Restores texts and scores them by the toxic share of their word beginnings."""
+    """Restores texts and scores them by the toxic share of their word beginnings.
+
+    ``settled`` marks the beginnings that enough documents hold.
+    """
 
     restorer: Restorer
-    usual: float = 0.0
     evidence: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, np.float32))
+    settled: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, bool))
 
     def features(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return word_features(self.restorer.text(text or ""))
 
     def score(self, text: str | None) -> float:
-        """The strongest word's evidence, and a tenth of the next one's, 0 to 1."""
-        found, words, _ = self.features(text)
-        if not len(found):
-            return 0.0
-        shares = self.evidence[found]
-        best = int(shares.argmax())
-        others = shares[words != words[best]]
-        return float(0.9 * shares[best] + 0.1 * (others.max() if len(others) else 0.0))
+        """Weighted evidence of the two strongest words, 0 to 1; the shorter the text, the more of the first."""
+        found, words, packed = self.features(text)
+        evidence = self.evidence[found]
+        shares = np.zeros(len(packed) + 2, np.float32)
+        np.maximum.at(shares, words[evidence > 0], evidence[evidence > 0])
+        settled = self.settled[found]
+        shares[words[settled]] = evidence[settled]  # of several, the last and longest stays
+        second, first = np.partition(shares, -2)[-2:]
+        weight = NEXT * len(packed) / (len(packed) + FEW_WORDS)
+        return float((1 - weight) * first + weight * second)
 
 
 def _toxic_contexts(shared):
@@ -222,14 +233,17 @@ def _toxic_contexts(shared):
 
 
 def _clean_counts(shared, wanted: np.ndarray):
-    """Documents that hold each wanted feature."""
+    """Documents that hold each feature of the words with a wanted one."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(FEATURES, np.int32)
         for batch in batches:
             for text in batch["text"]:
-                counts[np.unique(shared.value.features(text)[0])] += 1
-        filled = np.flatnonzero(counts * wanted)
+                found, words, packed = shared.value.features(text)
+                suspect = np.zeros(len(packed), bool)
+                suspect[words[wanted[found]]] = True
+                counts[np.unique(found[suspect[words]])] += 1
+        filled = np.flatnonzero(counts)
         yield pd.DataFrame({"feature": filled, "n": counts[filled]})
 
     return count
@@ -268,8 +282,9 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS)
     toxic = _totals(repeated, "feature", FEATURES)
     clean = labelled.where("toxic = 0").mapInPandas(_clean_counts(shared, toxic > 0), "feature int, n long")
     clean = _totals(clean, "feature", FEATURES)
-    evidence = (toxic + PRIOR_DOCUMENTS * usual) / (toxic + clean + PRIOR_DOCUMENTS) * (toxic > 0)
-    return ToxicityModel(model.restorer, usual, evidence.astype(np.float32))
+    held = toxic + clean
+    evidence = (toxic + PRIOR_DOCUMENTS * usual) / (held + PRIOR_DOCUMENTS) * (held > 0)
+    return ToxicityModel(model.restorer, evidence.astype(np.float32), held >= PRIOR_DOCUMENTS)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
