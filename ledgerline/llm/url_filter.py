@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Path segments that a template distinguishes; deeper ones are left out.
-DEPTH = 3
+from ..session import cut_lineage
+
 #: Every template starts with so many pages of this purity; one without labels passes.
 PRIOR_PAGES = 5.0
 PRIOR_PURITY = 0.5
@@ -48,12 +48,12 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str]]) -> Co
 
 
 def template(path: Column) -> Column:
-    """The first ``DEPTH`` segments of a path with variable ones as ``*``.
+    """The segments of a path with variable ones as ``*``.
 
     Numbers, dates, long hexadecimal ids and slugs of several words vary from
     page to page; a file ending is kept.
     """
-    parts = F.slice(F.filter(F.split(path, "/"), lambda x: x != ""), 1, DEPTH)
+    parts = F.filter(F.split(path, "/"), lambda x: x != "")
     variable = r"^(?:[0-9][0-9._-]*|[0-9a-fA-F-]{12,}|[^.]*[-_][^.]*[-_][^.]*)(?=$|\.[a-zA-Z0-9]+$)"
     return F.transform(parts, lambda x: F.regexp_replace(x, variable, "*"))
 
@@ -64,26 +64,35 @@ def merge_branches(templates: DataFrame) -> DataFrame:
     ``templates`` has ``host, template, pages, labelled, allowed``. From the
     root down, a branch whose purity lies within the sampling error of all
     branches beside it loses its name to ``*``. Unlabelled branches keep theirs,
-    as nothing shows that they are alike.
+    as nothing shows that they are alike. A template alone in its branch has
+    nothing to merge with and is finished, so the rounds end with the deepest
+    fork of a tree and not with the longest path.
     """
-    merged = templates.withColumn("merged", F.array().cast("array<string>"))
-    for depth in range(DEPTH):
-        merged = merged.withColumn("branch", F.get("template", F.lit(depth)))
-        parent = ["host", "merged"]
-        branches = merged.groupBy(*parent, "branch").agg(F.sum("labelled").alias("seen"), F.sum("allowed").alias("good"))
-        beside = branches.groupBy(*parent).agg(F.sum("seen").alias("all_seen"), F.sum("good").alias("all_good"))
-        share = F.col("all_good") / F.col("all_seen")
-        error = F.sqrt(F.greatest(share * (1 - share), F.lit(0.0)) / F.col("seen"))
-        alike = F.coalesce(
-            F.when(F.col("seen") > 0, F.abs(F.col("good") / F.col("seen") - share) <= MERGE_ERRORS * error), F.lit(False)
+    parent = ["host", "merged"]
+    growing = cut_lineage(templates.withColumn("merged", F.array().cast("array<string>")))
+    finished, depth = growing.limit(0), 0
+    while True:
+        forks = growing.groupBy(*parent).agg(F.count("*").alias("beside"))
+        growing = cut_lineage(growing.join(forks, parent).withColumn("branch", F.get("template", F.lit(depth))))
+        ends = (F.col("beside") == 1) | (F.size("template") <= depth)
+        rest = F.slice("template", depth + 1, F.greatest(F.size("template") - depth, F.lit(0)))
+        finished = finished.unionByName(
+            growing.where(ends).withColumn("merged", F.concat("merged", rest)).drop("beside", "branch")
         )
-        named = branches.where("branch IS NOT NULL").join(beside, parent).select(
+        # Templates that end here still count among those beside the others.
+        branches, growing = growing, growing.where(~ends)
+        if growing.isEmpty():
+            return finished
+        branches = branches.groupBy(*parent, "branch").agg(F.sum("labelled").alias("seen"), F.sum("allowed").alias("good"))
+        all_of_parent = branches.groupBy(*parent).agg(F.sum("seen").alias("all_seen"), F.sum("good").alias("all_good"))
+        share = F.try_divide("all_good", "all_seen")
+        error = F.sqrt(F.try_divide(share * (1 - share), F.col("seen")))
+        alike = F.coalesce(F.abs(F.try_divide("good", "seen") - share) <= MERGE_ERRORS * error, F.lit(False))
+        named = branches.join(all_of_parent, parent).select(
             *parent, "branch", F.when(alike, F.lit("*")).otherwise(F.col("branch")).alias("name")
         )
-        merged = merged.join(named, [*parent, "branch"], "left").withColumn(
-            "merged", F.when(F.col("name").isNull(), F.col("merged")).otherwise(F.concat("merged", F.array("name")))
-        ).drop("branch", "name")
-    return merged
+        growing = growing.join(named, [*parent, "branch"]).withColumn("merged", F.concat("merged", F.array("name")))
+        growing, depth = growing.drop("beside", "branch", "name"), depth + 1
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]], url: str = "url") -> DataFrame:
