@@ -53,6 +53,12 @@ def merge_sql(table: str, staging: str, columns: list[str], key: list[str]) -> s
     )
 
 
+def delete_sql(table: str, staging: str, key: list[str]) -> str:
+    """A ``DELETE`` of the rows whose key is in ``staging``."""
+    same = " AND ".join(f"t.{_quote(k)} = s.{_quote(k)}" for k in key)
+    return f"DELETE FROM {table} t WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {same})"
+
+
 def stage_batch(
     batch: DataFrame, url: str, staging: str, properties: dict[str, str], batch_size: int = 1000
 ) -> None:
@@ -111,3 +117,9 @@ class Database:
     def upsert(self, table: str, batch: DataFrame, key: list[str]) -> None:
         """Replace or add the keys of ``batch`` in ``table``."""
         upsert(batch, self.url, table, key, self.properties, self.execute)
+
+    def delete(self, table: str, keys: DataFrame, key: list[str]) -> None:
+        """Remove the rows of ``table`` whose key is in ``keys``."""
+        staging = f"{table}_removed"
+        stage_batch(keys.select(*key), self.url, staging, self.properties)
+        self.execute(delete_sql(table, staging, key))

@@ -141,7 +141,7 @@ class Targets:
     """Where the job keeps its outputs.
 
     Tables and the search index are keyed tables in ``folder``, unless a
-    ``database`` (``create`` and ``upsert``, see :class:`..sources.jdbc.Database`)
+    ``database`` (``create``, ``upsert`` and ``delete``, see :class:`..sources.jdbc.Database`)
     or a ``search`` engine (``declare``, ``write`` and ``read``, see
     :class:`..sources.search.SearchEngine`) takes them. Database writes are
     keyed, so a failed one is simply repeated.
@@ -208,9 +208,26 @@ class Targets:
     def upsert(self, name: str, batch: DataFrame, version: int) -> None:
         """Replace or insert ``batch``'s keys in table ``name`` as write ``version``."""
         if self.database:
-            with_retries(lambda: self.database.upsert(name, batch, TABLES[name][1]), delay=self.retry_delay)
-        else:
-            self.table("streamed_categories" if name == "sales_by_category" else name).merge(batch, version)
+            key = TABLES[name][1]
+            if name == "sales_by_category":
+                moved = self.moved_categories(batch, version)
+                if not moved.isEmpty():
+                    with_retries(lambda: self.database.delete(name, moved, key), delay=self.retry_delay)
+            with_retries(lambda: self.database.upsert(name, batch, key), delay=self.retry_delay)
+        if name == "sales_by_category":
+            self.table("streamed_categories").merge(batch, version)
+        elif not self.database:
+            self.table(name).merge(batch, version)
+
+    def moved_categories(self, batch: DataFrame, version: int) -> DataFrame:
+        """Keys under which this job stored categories that ``batch`` puts under another date.
+
+        What it stored is known from ``streamed_categories`` as of the write before
+        ``version``, so a replayed write finds the same keys.
+        """
+        now = batch.select("category", F.col("transaction_date").alias("_date"))
+        before = self.table("streamed_categories").base_for(version)
+        return before.join(now, "category").where("transaction_date != _date").select(*CATEGORY_TOTALS_KEY)
 
     def index_documents(self, docs: DataFrame, version: int) -> None:
         """Put ``(id, doc)`` documents into the index, replacing those of the same id."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections import Counter
 
@@ -29,6 +30,10 @@ class Database:
         self.refused[table] = 0
         self.rows.setdefault(table, {}).update({tuple(r[k] for k in key): r[-1] for r in batch.collect()})
 
+    def delete(self, table, keys, key):
+        for row in keys.collect():
+            del self.rows[table][tuple(row[k] for k in key)]
+
 
 class Search:
     """Remembers documents by index and id."""
@@ -93,6 +98,17 @@ def test_older_messages_that_land_later_replace_nothing(spark, scratch_dir):
     assert {str(r.transaction_date): r.total_sales for r in targets.read("sales_by_day").collect()} == {"2025-01-01": 5.0, "2025-02-02": 8.0}
 
 
+def test_database_keeps_one_row_of_a_category_whose_first_sale_lands_late(spark, scratch_dir):
+    database = Database(refusals=0)
+    stored = (dt.date(2024, 5, 5), "home")
+    database.rows["sales_by_category"] = {stored: 9.0}
+    for number, rows in enumerate([[(30, "a", 7.0, "2025-02-02")], [(10, "b", 5.0, "2025-01-01")]]):
+        targets = pipeline.Targets(spark, f"{scratch_dir}/out", database=database)
+        stream = land(spark, scratch_dir, number, rows)
+        drain([pipeline.start_totals_query(stream, targets, f"{scratch_dir}/state", trigger=None)])
+    assert database.rows["sales_by_category"] == {stored: 9.0, (dt.date(2025, 1, 1), "home"): 12.0}
+
+
 def test_console_prints_each_sale_once_across_restarts(spark, scratch_dir):
     printed = f"{scratch_dir}/printed"
 

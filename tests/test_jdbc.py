@@ -18,6 +18,12 @@ def test_merge_statement_replaces_values_by_key():
     assert sql.endswith('VALUES (s."transaction_date", s."total_sales")')
 
 
+def test_delete_statement_matches_the_whole_key():
+    assert jdbc.delete_sql("t1", "gone", ["a", "b"]) == (
+        'DELETE FROM t1 t WHERE EXISTS (SELECT 1 FROM gone s WHERE t."a" = s."a" AND t."b" = s."b")'
+    )
+
+
 def test_create_table_statement():
     sql = jdbc.create_table_sql("sales_by_day", DAY_TOTALS_SCHEMA, ["transaction_date"])
     assert sql == (
