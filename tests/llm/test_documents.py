@@ -144,6 +144,13 @@ def test_boilerplate_lines_go_and_copies_stay(spark):
     assert got[58].text is None and got[59].text == ""
 
 
+def test_short_pages_lose_their_menu(spark):
+    rng = random.Random(12)
+    pages = [f"Home\nProducts\nContact\n{words(rng, 8)}\n{words(rng, 8)}" for _ in range(20)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows_of(pages), SCHEMA)).collect()
+    assert all(r.lines_dropped == 3 and r.text == pages[r.doc_id].split("\n", 3)[3] for r in got)
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark):
     rng = random.Random(6)
     items = [(i, words(rng, n, 5000)) for i, n in enumerate((15, 40, 40, 60))] + [(8, "too short"), (9, None)]
