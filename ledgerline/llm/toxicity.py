@@ -25,6 +25,8 @@ READINGS = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
+#: Signs that may also just end a word.
+CLOSING = "!|+"
 #: Log probabilities of the channel: a sign for a letter, a letter repeated, a separator put in.
 SUBSTITUTED, REPEATED, SPACED = -1.0, -1.0, -0.5
 
@@ -36,6 +38,8 @@ _SYMBOL[ord("a") : ord("z") + 1] = range(1, 27)
 _SYMBOL[128:] = OTHER_LETTER
 _SIGN = np.zeros(256, bool)
 _SIGN[[ord(c) for c in READINGS]] = True
+_DIGIT = np.zeros(256, bool)
+_DIGIT[ord("0") : ord("9") + 1] = True
 
 #: Labelled documents that word evidence is learned from, about: a sample by hash of the text.
 TRAINING_DOCUMENTS = 40_000
@@ -54,7 +58,8 @@ CHUNK = 1 << 20
 #: Masks for the first n bytes of a packed word.
 _FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
-_SPACED = re.compile(r"(?<![^\W_])[^\W_](?:[ .*_-][^\W_]){3,}(?![^\W_])")
+_SPACED = re.compile(r"(?<![^\W_]|[@$!|+])(?:[^\W_]|[@$!|+])(?:[ .*_-](?:[^\W_]|[@$!|+])){2,}(?![^\W_]|[@$!|+])")
+_ALIKE = re.compile(r"(.)\1{2,}", re.DOTALL)
 
 
 def _bytes(text: str) -> np.ndarray:
@@ -94,10 +99,21 @@ class Restorer:
             return [(letter, SUBSTITUTED) for letter in READINGS[char]]
         return [("", SPACED), (" ", 0.0)]
 
-    def word(self, written: str) -> str:
-        """The likeliest word or words behind ``written``."""
+    def word(self, written: str, pairs: bool = False) -> str:
+        """The likeliest word or words behind ``written``.
+
+        Characters three times in a row may stand for one letter, and with
+        ``pairs`` any two letters alike. Digits without a letter are a number
+        and stay.
+        """
+        if not any(map(str.isalpha, written)) and any(map(str.isdigit, written)):
+            return written
+        drawn_out = {i for m in _ALIKE.finditer(written) for i in range(*m.span())}
+        closing = len(written.rstrip(CLOSING))
         paths: dict[tuple[int, int, str], tuple[float, tuple]] = {(0, 0, ""): (0.0, ())}
-        for char in written:
+        for place, char in enumerate(written):
+            readings = self.readings(char) + [(" ", 0.0)] * (place >= closing)
+            may_repeat = pairs or place in drawn_out
             ahead: dict[tuple[int, int, str], tuple[float, tuple]] = {}
 
             def reach(state, score, path, ahead=ahead):
@@ -105,8 +121,8 @@ class Restorer:
                     ahead[state] = score, path
 
             for (first, second, last), (score, path) in paths.items():
-                for letter, cost in self.readings(char):
-                    if not letter or letter == last:
+                for letter, cost in readings:
+                    if not letter or (letter == last and (may_repeat or letter == " ")):
                         reach((first, second, last), score + (cost if not letter else cost + REPEATED), path)
                     if letter:
                         symbol = _symbol(letter)
@@ -120,14 +136,18 @@ class Restorer:
             letters.append(letter)
         return "".join(reversed(letters))
 
-    def text(self, text: str) -> np.ndarray:
-        """UTF-8 bytes of ``text`` in lower case with disguised words restored."""
+    def text(self, text: str, pairs: bool = False) -> np.ndarray:
+        """UTF-8 bytes of ``text`` in lower case with disguised words restored.
+
+        Many words are rightly spelled with two letters alike, so these are
+        only read as one with ``pairs``.
+        """
         text = text.lower()
         data = _bytes(text)
         if _spaced_out(data):
-            text = _SPACED.sub(lambda m: self._word(m[0]), text)
+            text = _SPACED.sub(lambda m: self._word(m[0], pairs), text)
             data = _bytes(text)
-        disguised = _disguised(data)
+        disguised = _disguised(data, pairs)
         if not len(disguised):
             return data
         raw, gaps = data.tobytes(), np.concatenate([[-1], np.flatnonzero(data <= 32), [len(data)]])
@@ -135,7 +155,7 @@ class Restorer:
         for word in np.unique(np.searchsorted(gaps, disguised)).tolist():
             start, end = int(gaps[word - 1]) + 1, int(gaps[word])
             written = raw[start:end].decode("utf-8", "replace").strip(".,;:?\"'()")
-            pieces += [raw[done:start], self._word(written).encode("utf-8", "replace")]
+            pieces += [raw[done:start], self._word(written, pairs).encode("utf-8", "replace")]
             done = end
         return np.frombuffer(b"".join([*pieces, raw[done:]]), np.uint8)
 
@@ -156,14 +176,23 @@ def _spaced_out(data: np.ndarray) -> bool:
     return bool((alone[:-4] & alone[2:-2] & alone[4:]).any())
 
 
-def _disguised(data: np.ndarray) -> np.ndarray:
-    """Places with more than one reading: signs within or before letters, letters three times in a row."""
-    data = np.concatenate([[32], data, [32, 32, 32]])
+def _disguised(data: np.ndarray, pairs: bool) -> np.ndarray:
+    """Places with more than one reading.
+
+    These are signs beside a letter or another sign, separators inside a word,
+    and letters three times in a row, or twice with ``pairs``. Digits count as
+    signs only beside letters.
+    """
     letter, sign = _SYMBOL[data] > 0, _SIGN[data]
-    inside = letter[:-3] & sign[1:-2] & (letter[2:-1] | (sign[2:-1] & letter[3:]))
-    ahead = ~(letter | sign)[:-3] & sign[1:-2] & letter[2:-1] & letter[3:]
-    repeated = letter[1:-2] & (data[1:-2] == data[2:-1]) & (data[2:-1] == data[3:]) & (data[1:-2] < 128)
-    return np.flatnonzero(inside | ahead | repeated)
+    mark = sign & ~_DIGIT[data]
+    beside = (sign[1:] & letter[:-1]) | (letter[1:] & sign[:-1]) | (mark[1:] & mark[:-1])
+    drawn = np.flatnonzero(letter | sign)
+    gaps = np.cumsum(data <= 32)[drawn]
+    split = (np.diff(drawn) > 1) & (np.diff(gaps) == 0) & (letter[drawn[1:]] | letter[drawn[:-1]])
+    alike = (data[1:] == data[:-1]) & letter[1:] & (data[1:] < 128)
+    if not pairs:
+        alike = alike[1:] & alike[:-1]
+    return np.concatenate([np.flatnonzero(beside), drawn[:-1][split], np.flatnonzero(alike)])
 
 
 def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -202,8 +231,14 @@ class ToxicityModel:
         return word_features(self.restorer.text(text or ""))
 
     def score(self, text: str | None) -> float:
+        """The higher score of the text's two readings: pairs of letters kept, or read as one where likelier."""
+        kept, single = (self.restorer.text(text or "", pairs) for pairs in (False, True))
+        score = self._evidence(kept)
+        return score if np.array_equal(kept, single) else max(score, self._evidence(single))
+
+    def _evidence(self, restored: np.ndarray) -> float:
         """Weighted evidence of the two strongest words, 0 to 1; the shorter the text, the more of the first."""
-        found, words, packed = self.features(text)
+        found, words, packed = word_features(restored)
         evidence = self.evidence[found]
         shares = np.zeros(len(packed) + 2, np.float32)
         np.maximum.at(shares, words[evidence > 0], evidence[evidence > 0])

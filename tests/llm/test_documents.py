@@ -190,6 +190,19 @@ def test_toxic_words_are_found_in_disguise(spark):
     assert min(scores[:4]) >= 0.5 and max(scores[4:]) < 0.5
 
 
+def test_every_ambiguous_spelling_is_searched(spark):
+    """The insult ``vos`` is made up for the test."""
+    rng = random.Random(10)
+    plain = [" ".join(rng.choice(["garden", "window", "yellow", "summer", "grumble"]) for _ in range(30)) for _ in range(300)]
+    docs = spark.createDataFrame([(i, f"{t[:50]} vos {t[50:]}" if i % 5 == 0 else t) for i, t in enumerate(plain)], "doc_id long, text string")
+    model = toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+    for hidden in ("vvooss", "v-os", "v--os", "v o s", "vo$", "vo$$!", "v.0.$"):
+        assert model.score(f"you {hidden}") >= 0.5, hidden
+    for clean in ("yellow!", "summer-garden", "455 $50 1,000", "window grumble !!"):
+        assert model.score(clean) < 0.5, clean
+    assert model.restorer.word("yellow!!").strip() == "yellow" and model.restorer.word("1,050") == "1,050"
+
+
 def test_order_minhash_follows_order(spark):
     rng = random.Random(11)
     parts = [words(rng, 100, 5000) for _ in range(4)]
