@@ -33,7 +33,7 @@ def _with_frequent(pages: DataFrame, frequent: DataFrame, host: str) -> DataFram
     return pages.join(frequent, pages[host].eqNullSafe(frequent["_frequent_host"]), "left").drop("_frequent_host")
 
 
-def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """Lines found on over ``ratio`` of a host's pages: ``host, lines`` (array of hashes).
 
     Pages with equal text count once, so copies of a page do not make its text
@@ -79,7 +79,7 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = 0.0
     return frequent(told_apart.groupBy("host", "line").agg(F.count("*").alias("on")))
 
 
-def drop_boilerplate(pages: DataFrame, host: str = "source", ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host: str = "source", ratio: float = 0.01, min_pages: int = 5) -> DataFrame:
     """``pages`` with boilerplate lines taken out of ``text``, plus ``lines_dropped``
     (replaced if there is one).
 

@@ -151,6 +151,14 @@ def test_short_pages_lose_their_menu(spark):
     assert all(r.lines_dropped == 3 and r.text == pages[r.doc_id].split("\n", 3)[3] for r in got)
 
 
+def test_lines_on_few_pages_in_a_hundred_recur(spark):
+    rng = random.Random(13)
+    first = ["Share this page"] * 12 + ["Thank you."] * 5 + [words(rng, 4) for _ in range(583)]
+    pages = [f"{line}\n{words(rng, 9)}" for line in first]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows_of(pages), SCHEMA)).collect()
+    assert sorted(r.doc_id for r in got if r.lines_dropped) == list(range(12))
+
+
 def test_benchmark_items_are_found_whole_and_edited(spark):
     rng = random.Random(6)
     items = [(i, words(rng, n, 5000)) for i, n in enumerate((15, 40, 40, 60))] + [(8, "too short"), (9, None)]
