@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 WIDTH = 5
 SIMILARITY = 0.8
 #: Most bits in which the fingerprints of a window and an item may differ. Texts
-#: of similarity 0.8 differ in 10 of 64 bits on average, 19 is three deviations more.
-RADIUS = 19
+#: of similarity 0.8 differ in 10 of 64 bits on average, 23 is four deviations more.
+RADIUS = 23
 #: Items searched for at a time; their index is broadcast and takes at most about
 #: 100 bytes a word. More items are searched for in further passes.
 ITEMS_PER_PASS = 20_000

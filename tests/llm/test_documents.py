@@ -173,6 +173,14 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4] and left.columns == docs.columns
 
 
+def test_edited_item_with_a_distant_fingerprint_is_found():
+    """With this seed the fingerprints of item and text differ in 23 bits."""
+    item = words(random.Random(875), 59, 5000).split()
+    edited = [*item[:20], "changed", *item[21:-1], "changed"]
+    index = decontamination.ItemIndex([(1, " ".join(item))])
+    assert [m[0] for m in index.matches(" ".join(edited).encode())] == [1]
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(7)
     syllables = {"aa": ["ka", "mo", "ti", "ru"], "bb": ["schr", "el", "und", "ig"]}
