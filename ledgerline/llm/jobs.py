@@ -5,11 +5,24 @@ Each job takes ``(spark, tables_dir)`` and works on a whole table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import decontamination, language_id, line_dedup, mixing, repeats, simhash, toxicity, url_filter
+from . import (
+    alignment,
+    decontamination,
+    language_id,
+    line_dedup,
+    mixing,
+    packing,
+    repeats,
+    simhash,
+    toxicity,
+    url_filter,
+)
 
 #: Sites whose pages are always taken or left.
 URL_RULES = [
@@ -98,3 +111,25 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Every piece of every document with its place in the training sequences and a checksum of its ids."""
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = packing.tokenize(docs, tokenizer_file("byte_bpe_50k.json", tokenizers))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def linked_tokens(spark: SparkSession, tables_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers go together in every document, against the whole corpus."""
+    files = (tokenizer_file(name, tokenizers) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align(read_table(spark, tables_dir, "documents"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return alignment.count_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
