@@ -31,7 +31,7 @@ from . import tokens
 #: Runs that each task deals its pairs into, by first token.
 PARTS = 16
 #: Pairs that are sorted together, about.
-RUN_PAIRS = 3_000_000
+RUN_PAIRS = 1_000_000
 #: Compressed runs that one task merges, about.
 MERGE_BYTES = 48 * 2**20
 #: Keys of a run that are unpacked at a time.
@@ -77,6 +77,20 @@ def _group_texts(a, b, group_a, group_b, counts, written: list[str], size_a: int
     return ["".join(map(written.__getitem__, codes[x:y]))[:-1] for x, y in zip([0, *ends], ends)]
 
 
+def _packed_pairs(pairs: np.ndarray) -> bytes:
+    """Sorted pairs and their links, compressed byte by byte of equal weight."""
+    steps = np.column_stack([np.diff(pairs[:, 0], prepend=np.uint32(0)), pairs[:, 1]]).astype("<u4")
+    planes = steps.view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes()) if len(pairs) else b""
+
+
+def _unpacked_pairs(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
+    pairs = np.array(planes.T, order="C").view("<u4")
+    pairs[:, 0] = np.cumsum(pairs[:, 0], dtype=np.uint32)
+    return pairs
+
+
 def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
     """Align both tokenizations of every text.
 
@@ -93,10 +107,11 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
         size_a, size_b = len(by_bytes.spelling), len(by_pieces.spelling)
         written = [f"{i}{end}" for size, ends in ((size_a, ",|"), (size_b, ",;")) for end in ends for i in range(size)]
         for batch in batches:
-            texts = [f" {text}" if text else "" for text in batch["text"].fillna("")]
-            for part in tokens.slices(texts):
-                a, in_a, right_a = by_bytes.spelled(texts[part])
-                b, in_b, right_b = by_pieces.spelled(texts[part])
+            whole = batch["text"].fillna("").tolist()
+            for part in tokens.slices(whole):
+                texts = [f" {text}" if text else "" for text in whole[part]]
+                a, in_a, right_a = by_bytes.spelled(texts)
+                b, in_b, right_b = by_pieces.spelled(texts)
                 right = right_a & right_b & (in_a > 0)
                 a, b = a[np.repeat(right, in_a)].astype(np.int64), b[np.repeat(right, in_b)].astype(np.int64)
                 in_a, in_b = in_a * right, in_b * right
@@ -107,8 +122,8 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
                 text_of[group_a] = np.repeat(np.arange(len(in_a)), in_a)
                 per_group = np.bincount(group_a, minlength=len(shared)) * np.bincount(group_b, minlength=len(shared))
                 keys, links = _pairs(a, b, group_a, group_b, text_of)
-                packed = np.column_stack([keys & np.uint64(2**32 - 1), links]).astype("<u4").tobytes()
-                ends = 8 * np.searchsorted(keys >> np.uint64(32), np.arange(len(in_a)), side="right")
+                pairs = np.column_stack([keys & np.uint64(2**32 - 1), links]).astype("<u4")
+                ends = np.searchsorted(keys >> np.uint64(32), np.arange(len(in_a)), side="right")
                 yield pd.DataFrame(
                     {
                         "doc_id": batch["doc_id"].iloc[part].to_numpy(),
@@ -117,7 +132,7 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
                         "n_groups": np.bincount(text_of, minlength=len(in_a)),
                         "n_links": np.bincount(text_of, per_group, minlength=len(in_a)).astype(np.int64),
                         "groups": _group_texts(a, b, group_a, group_b, in_a + in_b, written, size_a),
-                        "links": [packed[x:y] for x, y in zip([0, *ends], ends)],
+                        "links": [_packed_pairs(pairs[x:y]) for x, y in zip([0, *ends], ends)],
                     }
                 )
 
@@ -135,10 +150,10 @@ def _unpacked(data: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.ZstdDecompressor().decompress(data[1:]), np.dtype(data[:1].decode()))
 
 
-def _runs(rows: np.ndarray, links: list[bytes]) -> pd.DataFrame:
+def _runs(rows: np.ndarray, links: list[np.ndarray]) -> pd.DataFrame:
     """The pairs of some documents, sorted and dealt into one run a part."""
-    pairs = np.frombuffer(b"".join(links), "<u4").reshape(-1, 2)
-    document = np.repeat(np.arange(len(links), dtype=np.uint64), [len(x) // 8 for x in links])
+    pairs = np.concatenate(links)
+    document = np.repeat(np.arange(len(links), dtype=np.uint64), [len(x) for x in links])
     order = np.argsort(pairs[:, 0].astype(np.uint64) << np.uint64(32) | document)
     keys, document, times = pairs[order, 0], document[order], pairs[order, 1]
     out = []
@@ -260,8 +275,8 @@ def count_links(aligned: DataFrame) -> DataFrame:
             for row, link in zip(batch["row"], batch["links"]):
                 if link:
                     rows.append(row)
-                    links.append(link)
-                    pairs += len(link) // 8
+                    links.append(_unpacked_pairs(link))
+                    pairs += len(links[-1])
                 if pairs >= RUN_PAIRS:
                     yield full(_runs(np.array(rows), links))
                     rows, links, pairs = [], [], 0

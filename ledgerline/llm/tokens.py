@@ -17,12 +17,13 @@ import numpy as np
 
 #: Words that a worker remembers, and characters that it encodes at a time, about.
 REMEMBERED_WORDS = 600_000
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 2_000_000
 
 #: A word with the white space before it; white space at the end of a text stands alone.
-SPACED_WORD = re.compile(r"\s*\S+|\s+")
-#: A word with the spaces before it, and those after it if the text ends there.
-BLANKED_WORD = re.compile(r" *[^ ]+(?: +\Z)?| +")
+#: Letters before a comma or the like are a word of their own.
+SPACED_WORD = re.compile(r"\s*(?:[^\W\d_]+(?=[.,;:!?])|\S+)|\s+")
+#: A word with the spaces before it.
+BLANKED_WORD = re.compile(r" +[^ ]*")
 #: Control characters that Python takes for white space and tokenizers do not.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 
@@ -140,7 +141,13 @@ def piece_bpe(path: str) -> WordEncoder:
     def encode(words: list[str]) -> list[list[int]]:
         return model.encode([word[1:] for word in words], num_threads=1)
 
-    return WordEncoder(BLANKED_WORD.findall, encode, spelling)
+    def split(text: str) -> list[str]:
+        words = BLANKED_WORD.findall(text)
+        if len(words) > 1 and text.endswith(" "):  # the model drops a lone space, so it stays with its word
+            words[-2:] = [words[-2] + words[-1]]
+        return words
+
+    return WordEncoder(split, encode, spelling)
 
 
 def slices(texts: list[str]) -> Iterator[slice]:
