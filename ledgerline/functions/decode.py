@@ -30,6 +30,10 @@ DATETIME_TEXT = (
 )
 OFFSET_TEXT = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
+# A JSON string, matched without going back, so that long ones need no stack.
+STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+FLAT_OBJECT = r"^\s*\{[^{}\[\]]*\}\s*\z"
+
 RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in JSON_NAMES])
 
 
@@ -38,14 +42,13 @@ def raw_fields(payload: Column) -> Column:
     return F.from_json(payload, RAW_SCHEMA)
 
 
-def closed_fields(payload: Column) -> Column:
-    """:func:`raw_fields` as ``fields``, and ``closed``, null if anything follows the object.
+def is_flat_object(payload: Column) -> Column:
+    """Whether a payload is one object without nested values, and nothing else.
 
-    The parser stops at the end of an object, so the payload is wrapped in one
-    that has a field after it.
+    The parser stops at the end of an object and ignores what follows, so the
+    braces are looked at here, after emptying the string literals.
     """
-    schema = T.StructType([T.StructField("fields", RAW_SCHEMA), T.StructField("closed", T.IntegerType())])
-    return F.from_json(F.concat(F.lit('{"fields":'), payload, F.lit(',"closed":1}')), schema)
+    return F.regexp_replace(payload, STRING_LITERAL, '""').rlike(FLAT_OBJECT)
 
 
 def field_names(payload: Column) -> Column:
@@ -87,11 +90,11 @@ def timestamp_value(text: Column) -> Column:
     )
 
 
-def rejection_reason(payload: Column, raw: Column, closed: Column, names: Column, ts: Column) -> Column:
+def rejection_reason(payload: Column, raw: Column, flat: Column, names: Column, ts: Column) -> Column:
     """The first fault of a payload, or null when it is accepted.
 
-    ``raw`` and ``closed`` are :func:`closed_fields` and ``names`` is :func:`field_names` of the
-    same payload; ``ts`` is :func:`timestamp_value` of its date text.
+    ``raw`` is :func:`raw_fields`, ``flat`` :func:`is_flat_object` and ``names`` :func:`field_names` of
+    the same payload; ``ts`` is :func:`timestamp_value` of its date text.
     """
     known = F.array(*[F.lit(n) for n in JSON_NAMES])
     text_too_long = F.lit(False)
@@ -110,7 +113,7 @@ def rejection_reason(payload: Column, raw: Column, closed: Column, names: Column
     date_text = raw["transactionDate"]
     return F.coalesce(
         F.when(payload.isNull() | (payload == ""), F.lit("empty payload")),
-        F.when(names.isNull() | closed.isNull(), F.lit("malformed JSON or not an object")),
+        F.when(names.isNull() | ~flat, F.lit("malformed JSON or not an object")),
         F.when(
             F.size(F.array_except(names, known)) > 0,
             F.concat(F.lit("unknown field "), F.array_except(names, known)[0]),

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.decode import (
-    closed_fields,
     field_names,
+    is_flat_object,
+    raw_fields,
     rejection_reason,
     timestamp_value,
     typed_columns,
@@ -46,18 +47,18 @@ def classify_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFr
         "msg_value",
         *keep,
         once(
-            closed_fields(F.col("msg_value")).alias("_parsed"),
+            raw_fields(F.col("msg_value")).alias("_raw"),
             field_names(F.col("msg_value")).alias("_names"),
         ),
     )
-    raw, names = F.col("_parsed.fields"), F.col("_names")
-    ts = timestamp_value(F.col("_parsed.fields.transactionDate"))
+    raw, names = F.col("_raw"), F.col("_names")
+    ts = timestamp_value(F.col("_raw.transactionDate"))
     return parsed.select(
         "seq",
         "msg_key",
         "msg_value",
         *keep,
-        rejection_reason(F.col("msg_value"), raw, F.col("_parsed.closed"), names, ts).alias("reason"),
+        rejection_reason(F.col("msg_value"), raw, is_flat_object(F.col("msg_value")), names, ts).alias("reason"),
         *typed_columns(raw, ts),
     )
 

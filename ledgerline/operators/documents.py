@@ -39,12 +39,20 @@ def encode_documents(latest: DataFrame) -> DataFrame:
 
 
 def _parsed(doc: Column) -> Column:
-    """The document as a variant under ``$.doc``; null if it is malformed.
+    """The document as a variant under ``$.doc``; null if it is malformed."""
+    return F.try_parse_json(F.concat(F.lit('{"doc":'), doc, F.lit("}")))
 
-    The parser stops at the end of an object, so the document is wrapped in one
-    that has a field after it: ``$.end`` is missing if anything follows.
+
+def is_one_value(doc: Column) -> Column:
+    """Whether a text is one JSON value and nothing else.
+
+    Wrapped in an object, before and after another field, anything that follows
+    the value adds a name, repeats one or cuts one off.
     """
-    return F.try_parse_json(F.concat(F.lit('{"doc":'), doc, F.lit(',"end":1}')))
+    first = field_names(F.concat(F.lit('{"doc":'), doc, F.lit(',"end":1}')))
+    last = field_names(F.concat(F.lit('{"end":1,"doc":'), doc, F.lit("}")))
+    names = F.array(F.lit("doc"), F.lit("end"))
+    return F.coalesce((first == names) & (last == F.reverse(names)), F.lit(False))
 
 
 def _date_millis(parsed: Column) -> Column:
@@ -54,23 +62,23 @@ def _date_millis(parsed: Column) -> Column:
     return F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), millis)
 
 
-def reindex_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def reindex_documents(docs: DataFrame, keep: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
     """Rewrite each document's epoch-millisecond date as UTC ``yyyy-MM-ddTHH:mm:ss``.
 
     Returns ``(copied, rejected)``. ``copied`` has ``doc_id`` and the rewritten
     ``doc``; documents that are not JSON objects or whose date is missing,
     null, text, fractional or outside years 1 to 9999 go to ``rejected`` with a
-    reason. Dates inside nested objects stay as they are. Milliseconds are
+    reason. Both keep the columns in ``keep``. Dates inside nested objects stay as they are. Milliseconds are
     dropped toward the earlier second. Rerunning on the same source gives the
     same documents.
     """
-    parsed = docs.select("doc_id", "doc", once(_parsed(F.col("doc")).alias("_parsed")))
+    parsed = docs.select("doc_id", "doc", *keep, once(_parsed(F.col("doc")).alias("_parsed")))
     fields = F.when(
-        F.try_variant_get("_parsed", "$.end", "int").isNotNull(),
+        is_one_value(F.col("doc")),
         F.try_variant_get("_parsed", "$.doc", "map<string,variant>"),
     )
     checked = parsed.select(
-        "doc_id", "doc", once(fields.alias("_fields"), _date_millis(F.col("_parsed")).alias("_millis"))
+        "doc_id", "doc", *keep, once(fields.alias("_fields"), _date_millis(F.col("_parsed")).alias("_millis"))
     )
     reason = F.coalesce(
         F.when(F.col("_fields").isNull(), F.lit("not a JSON object")),
@@ -84,9 +92,9 @@ def reindex_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     # Nested objects may have a date of their own; only then is the document written anew.
     only_one = F.regexp_count("doc", F.lit(DATE_NAME)) == 1
     copied = checked.where(reason.isNull()).select(
-        "doc_id", F.when(only_one, in_place).otherwise(F.to_json(rebuilt)).alias("doc")
+        "doc_id", F.when(only_one, in_place).otherwise(F.to_json(rebuilt)).alias("doc"), *keep
     )
-    return copied, checked.select("doc_id", "doc", reason.alias("reason")).where("reason IS NOT NULL")
+    return copied, checked.select("doc_id", "doc", *keep, reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def merge_documents(index: DataFrame, new_docs: DataFrame) -> DataFrame:

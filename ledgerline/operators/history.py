@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
-from ..functions.money import to_cents
+from ..functions.money import combine, parts, value
 from ..schema import VALUE_COLUMNS
 from ..session import cut_lineage
 from .decode import classify_messages, one_row_per_seq
@@ -50,14 +50,14 @@ def month_close_changes(messages: DataFrame) -> DataFrame:
                 "transaction_id",
                 "log_time",
                 F.trunc(utc_date(F.col("transaction_date")), "month").alias("month"),
-                to_cents(F.col("total_amount")).alias("cents"),
+                parts(F.col("total_amount")).alias("amount"),
             )
         )
     )
     # Only months that some version of a transaction is dated in can change by it.
     touched = rows.select("transaction_id", F.col("month").alias("closed")).distinct()
     in_time = utc_date(F.col("log_time")) < F.add_months("closed", 1)
-    version = F.struct("month", "cents")
+    version = F.struct("month", "amount")
     states = (
         touched.join(rows, "transaction_id")
         .groupBy("transaction_id", "closed")
@@ -71,7 +71,7 @@ def month_close_changes(messages: DataFrame) -> DataFrame:
         return F.col(f"{state}.month") == F.col("closed")
 
     def total(counts, state: str):
-        return F.coalesce(F.sum(F.when(counts, F.col(f"{state}.cents"))), F.lit(0))
+        return combine(lambda part: F.sum(F.when(counts, part).otherwise(0)), F.col(f"{state}.amount"))
 
     months = (
         states.where(dated_here("then") | dated_here("now"))
@@ -82,13 +82,14 @@ def month_close_changes(messages: DataFrame) -> DataFrame:
             total(dated_here("now"), "now").alias("current"),
         )
     )
+    corrections = combine(lambda now, then, late: now - then - late, *map(F.col, ("current", "closing", "late")))
     return months.select(
         F.year("closed").alias("year"),
         F.month("closed").alias("month"),
-        F.col("closing").cast("double").alias("closing_total"),
-        F.col("late").cast("double").alias("late_sales"),
-        (F.col("current") - F.col("closing") - F.col("late")).cast("double").alias("corrections"),
-        F.col("current").cast("double").alias("current_total"),
+        value(F.col("closing")).alias("closing_total"),
+        value(F.col("late")).alias("late_sales"),
+        value(corrections).alias("corrections"),
+        value(F.col("current")).alias("current_total"),
     )
 
 
@@ -102,12 +103,12 @@ def customer_cohorts(latest: DataFrame) -> DataFrame:
     monthly = (
         latest.where("customer_id IS NOT NULL")
         .groupBy("customer_id", F.trunc(utc_date(F.col("transaction_date")), "month").alias("month"))
-        .agg(F.sum(to_cents(F.col("total_amount"))).alias("cents"))
+        .agg(combine(F.sum, parts(F.col("total_amount"))).alias("amount"))
     )
     first = F.min("month").over(Window.partitionBy("customer_id"))
     since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
     return (
         monthly.withColumn("cohort_month", first)
         .groupBy("cohort_month", since.cast("int").alias("months_since"))
-        .agg(F.count("*").alias("customers"), F.sum("cents").cast("double").alias("total_sales"))
+        .agg(F.count("*").alias("customers"), value(combine(F.sum, F.col("amount"))).alias("total_sales"))
     )

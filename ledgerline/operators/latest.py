@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.money import to_cents
+from ..functions.money import combine, parts, value
 from ..schema import COLUMNS, MESSAGE_COLUMNS
 
 
@@ -44,20 +44,19 @@ def repeated_transaction_ids(tx: DataFrame) -> DataFrame:
     separate de-duplication shuffle is needed.
     """
     content = F.struct(*[F.col(c) for c in COLUMNS[1:]]).alias("_content")
-    cents = to_cents(F.col("total_amount"))
     versions = tx.groupBy("transaction_id", content).agg(
         F.count_distinct("seq").alias("_n"),
         F.min("seq").alias("_first"),
         F.max("seq").alias("_last"),
-        F.first(cents).alias("_cents"),
+        F.first(parts(F.col("total_amount"))).alias("_amount"),
     )
     per_id = versions.groupBy("transaction_id").agg(
         F.sum("_n").alias("messages"),
         F.count(F.lit(1)).alias("versions"),
         F.min("_first").alias("first_seq"),
         F.max("_last").alias("last_seq"),
-        F.sum(F.col("_cents") * F.col("_n")).alias("_all"),
-        F.max_by("_cents", "_last").alias("_last_cents"),
+        combine(lambda amount: F.sum(amount * F.col("_n")), F.col("_amount")).alias("_all"),
+        F.max_by("_amount", "_last").alias("_last_amount"),
     )
     return per_id.filter(F.col("messages") >= 2).select(
         "transaction_id",
@@ -65,7 +64,7 @@ def repeated_transaction_ids(tx: DataFrame) -> DataFrame:
         "versions",
         "first_seq",
         "last_seq",
-        (F.col("_all") - F.col("_last_cents")).cast("double").alias("extra_amount"),
+        value(combine(lambda a, b: a - b, F.col("_all"), F.col("_last_amount"))).alias("extra_amount"),
     )
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
-from ..functions.money import to_cents
+from ..functions.money import combine, parts, value
 from ..session import cut_lineage
 
 # Messages per chunk the chunk width aims at.
@@ -49,17 +49,17 @@ def choose_chunk_span(messages: DataFrame, target_rows: int = TARGET_CHUNK_ROWS)
 
 
 def _running_sum(rows: DataFrame, base: DataFrame, key: list[str], out: str) -> DataFrame:
-    """Add ``out``: the running sum of ``_cents`` per ``key`` in ``seq`` order."""
+    """Add ``out``: the running sum of ``_amount`` per ``key`` in ``seq`` order."""
     part = [*key, "_chunk"]
     upto = Window.partitionBy(*part).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    within = rows.withColumn("_within", F.sum("_cents").over(upto))
-    chunk_sums = base.groupBy(*part).agg(F.sum("_cents").alias("_chunk_sum"))
+    within = rows.withColumn("_within", combine(lambda part: F.sum(part).over(upto), F.col("_amount")))
+    chunk_sums = base.groupBy(*part).agg(combine(F.sum, F.col("_amount")).alias("_chunk_sum"))
     earlier = Window.partitionBy(*key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     before = chunk_sums.select(
-        *part, F.coalesce(F.sum("_chunk_sum").over(earlier), F.lit(0)).alias("_before")
+        *part, combine(lambda part: F.coalesce(F.sum(part).over(earlier), F.lit(0)), F.col("_chunk_sum")).alias("_before")
     )
     joined = within.join(before, on=part, how="inner")
-    return joined.withColumn(out, F.col("_within") + F.col("_before")).drop("_within", "_before")
+    return joined.withColumn(out, combine(lambda a, b: a + b, F.col("_within"), F.col("_before"))).drop("_within", "_before")
 
 
 def running_sums(
@@ -67,10 +67,10 @@ def running_sums(
     chunk_span: int = 1 << 28,
     keep: Callable[[DataFrame], DataFrame] = cut_lineage,
 ) -> DataFrame:
-    """Running totals as exact decimals, with each message's grouping keys.
+    """Running totals as parts of an amount, with each message's grouping keys.
 
     Columns: seq, transaction_id, product_category, _year, _month, _day,
-    _cents and the three ``*_total`` columns. Copies of a message (same
+    _amount and the three ``*_total`` columns. Copies of a message (same
     ``seq``) count once. ``keep`` materialises the narrow rows that every
     grain reads: a reliable checkpoint by default; inside a streaming
     micro-batch, which Spark can recompute from its offsets, ``persist`` is
@@ -84,7 +84,7 @@ def running_sums(
         F.year(day).alias("_year"),
         F.month(day).alias("_month"),
         day.alias("_day"),
-        to_cents(F.col("total_amount")).alias("_cents"),
+        parts(F.col("total_amount")).alias("_amount"),
         F.floor(F.col("seq") / F.lit(float(chunk_span))).cast("long").alias("_chunk"),
     ).distinct()
     base = keep(narrow)
@@ -105,5 +105,5 @@ def running_totals(tx: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
     return sums.select(
         "seq",
         "transaction_id",
-        *[F.col(out).cast("double").alias(out) for out, _ in GRAINS],
+        *[value(F.col(out)).alias(out) for out, _ in GRAINS],
     )

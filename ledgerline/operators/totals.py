@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import utc_date
-from ..functions.money import sum_money, to_cents
+from ..functions.money import combine, parts, sum_money, value
 
 
 def _ts():
@@ -132,7 +132,7 @@ def grain_totals_check(all_messages: DataFrame, latest: DataFrame) -> DataFrame:
     aggregation (one scan, one shuffle) followed by a tiny one.
     """
     grains = {0b0111: "category", 0b1001: "month", 0b1110: "day", 0b0110: "day_category"}
-    parts = []
+    checks = []
     for basis, tx in (("all_messages", all_messages), ("latest_per_id", latest)):
         day = utc_date(_ts())
         keyed = tx.select(
@@ -140,7 +140,7 @@ def grain_totals_check(all_messages: DataFrame, latest: DataFrame) -> DataFrame:
             F.year(day).cast("int").alias("year"),
             F.month(day).cast("int").alias("month"),
             day.alias("day"),
-            to_cents(F.col("total_amount")).alias("cents"),
+            parts(F.col("total_amount")).alias("amount"),
         )
         groups = keyed.groupingSets(
             [["category"], ["year", "month"], ["day"], ["day", "category"]],
@@ -148,17 +148,17 @@ def grain_totals_check(all_messages: DataFrame, latest: DataFrame) -> DataFrame:
             "year",
             "month",
             "day",
-        ).agg(F.grouping_id().alias("_gid"), F.sum("cents").alias("_total"))
+        ).agg(F.grouping_id().alias("_gid"), combine(F.sum, F.col("amount")).alias("_total"))
         grain = F.lit(None).cast("string")
         for gid, name in grains.items():
             grain = F.when(F.col("_gid") == gid, F.lit(name)).otherwise(grain)
-        parts.append(
+        checks.append(
             groups.groupBy(grain.alias("grain")).agg(
                 F.count(F.lit(1)).alias("groups"),
-                F.sum("_total").cast("double").alias("grand_total"),
+                value(combine(F.sum, F.col("_total"))).alias("grand_total"),
             ).select(F.lit(basis).alias("basis"), "grain", "groups", "grand_total")
         )
-    return parts[0].unionByName(parts[1])
+    return checks[0].unionByName(checks[1])
 
 
 def rebuild_totals_from_table(transactions: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..operators import decode as dec
 from ..operators import documents as doc
 from ..operators import generate as gen
-from ..operators import history
+from ..operators import history, payload_fields, products, reindex
 from ..operators import latest as lat
 from ..operators import lateness
 from ..operators import publish as pub
@@ -402,3 +402,24 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     rejected = dec.quarantine_messages(read_messages(spark, tables_dir))
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
+
+
+def payload_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and value types of all payloads per day of arrival, to notice new ones."""
+    use_utc(spark)
+    return payload_fields.payload_field_drift(read_messages(spark, tables_dir))
+
+
+def monthly_product_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's sales per product, with catalogue details, rank and the month before."""
+    return products.monthly_product_report(
+        _latest(spark, tables_dir), read_table(spark, tables_dir, "product_catalogue")
+    )
+
+
+def reindex_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a copy of the live index changes after the latest documents were merged into it."""
+    use_utc(spark)
+    folder = new_work_folder(spark, "reindex-changes")
+    reindex.copy_changes(_search_docs(spark, tables_dir), folder)
+    return reindex.copy_changes(index_documents_merge(spark, tables_dir), folder)

@@ -366,6 +366,45 @@ SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, mon
 FROM sales JOIN firsts USING (customer_id) GROUP BY 1, 2""")
 
 # Statement per batch job name.
+PAYLOAD_FIELD_DRIFT_SQL = """
+WITH m AS (SELECT DISTINCT seq, CAST(log_time AS DATE) AS arrival_date, msg_value AS v FROM sale_messages
+           WHERE CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END),
+f AS (SELECT seq, arrival_date, v, unnest(json_keys(v)) AS field FROM m),
+t AS (SELECT DISTINCT seq, arrival_date, field, json_type(v, '$."' || field || '"') AS j FROM f),
+c AS (SELECT arrival_date, field, CASE j WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+             WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' ELSE 'number' END AS type, seq FROM t)
+SELECT arrival_date, field, type, COUNT(*) AS messages,
+       field IN ('transactionId', 'productId', 'productName', 'productBrand', 'productCategory', 'productPrice',
+                 'productQuantity', 'totalAmount', 'currency', 'paymentMethod', 'customerId', 'transactionDate') AS known,
+       arrival_date = MIN(arrival_date) OVER (PARTITION BY field, type) AS is_new
+FROM c GROUP BY arrival_date, field, type"""
+
+MONTHLY_PRODUCT_REPORT_SQL = with_decoded(f"""
+s AS (SELECT product_id, CAST(date_trunc('month', transaction_date) AS DATE) AS month, COUNT(*) AS sales,
+             COUNT(*) FILTER (total_amount < 0) AS refunds, CAST(SUM({CENTS_SQL}) AS DOUBLE) AS total_sales
+      FROM latest GROUP BY 1, 2)
+SELECT s.month, s.product_id, c.product_name, c.product_category AS category, c.product_brand AS brand,
+       s.sales, s.refunds, s.total_sales,
+       CASE WHEN c.product_id IS NOT NULL
+            THEN rank() OVER (PARTITION BY s.month, c.product_category ORDER BY s.total_sales DESC) END AS category_rank,
+       p.total_sales AS previous_total
+FROM s LEFT JOIN product_catalogue c USING (product_id)
+LEFT JOIN s p ON p.product_id = s.product_id AND p.month = s.month - INTERVAL 1 MONTH""")
+
+_READABLE = "strftime(make_timestamp((x - ((x % 1000) + 1000) % 1000) * 1000), '%Y-%m-%dT%H:%M:%S')"
+
+REINDEX_CHANGES_SQL = with_decoded(f"""
+n AS (SELECT transaction_id AS doc_id, CAST({DOC_OBJECT_SQL} AS VARCHAR) AS doc FROM latest),
+old AS (SELECT doc_id, doc_version, COALESCE(json_valid(doc) AND json_type(doc, '$.transactionDate') IN ('UBIGINT', 'BIGINT'), FALSE) AS held
+        FROM search_docs),
+live AS (SELECT n.doc_id, COALESCE(old.doc_version, 0) + 1 AS doc_version, COALESCE(held, FALSE) AS held, n.doc,
+                CAST(n.doc ->> '$.transactionDate' AS BIGINT) AS x
+         FROM n LEFT JOIN old USING (doc_id))
+SELECT doc_id, CASE WHEN held THEN 'replaced' ELSE 'added' END AS action, doc_version,
+       CAST(json_merge_patch(doc, json_object('transactionDate', {_READABLE})) AS VARCHAR) AS doc
+FROM live""")
+
+
 BATCH_SQL = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
     "quarantine_messages": QUARANTINE_MESSAGES_SQL,
@@ -401,4 +440,7 @@ BATCH_SQL = {
     "transaction_history": TRANSACTION_HISTORY_SQL,
     "month_close_changes": MONTH_CLOSE_CHANGES_SQL,
     "customer_cohorts": CUSTOMER_COHORTS_SQL,
+    "payload_field_drift": PAYLOAD_FIELD_DRIFT_SQL,
+    "monthly_product_report": MONTHLY_PRODUCT_REPORT_SQL,
+    "reindex_changes": REINDEX_CHANGES_SQL,
 }

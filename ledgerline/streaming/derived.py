@@ -17,14 +17,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import utc_date
-from ..functions.money import to_cents
+from ..functions.money import SUMMED_CENTS, combine, parts, value
 from ..operators import decode as dec
 from ..operators import running as run
 from ..operators import totals as tot
 from ..sources.keyed import KeyedTable, start_version
 from .pipeline import CHECKPOINT_INTERVAL, _trigger, drop_copies
 
-CENTS = T.DecimalType(28, 2)
+TOTAL = T.StructType([T.StructField("exact", SUMMED_CENTS), T.StructField("large", T.DoubleType())])
 # Versions of each state or output table a running query keeps.
 KEEP_VERSIONS = 2
 # Micro-batches after which an output table's changes are merged into a whole version.
@@ -32,7 +32,7 @@ COMPACT_EVERY = 500
 
 _STATE = {
     "category_total": (
-        T.StructType([T.StructField("product_category", T.StringType()), T.StructField("total", CENTS)]),
+        T.StructType([T.StructField("product_category", T.StringType()), T.StructField("total", TOTAL)]),
         ["product_category"],
     ),
     "month_total": (
@@ -40,13 +40,13 @@ _STATE = {
             [
                 T.StructField("_year", T.IntegerType()),
                 T.StructField("_month", T.IntegerType()),
-                T.StructField("total", CENTS),
+                T.StructField("total", TOTAL),
             ]
         ),
         ["_year", "_month"],
     ),
     "day_total": (
-        T.StructType([T.StructField("_day", T.DateType()), T.StructField("total", CENTS)]),
+        T.StructType([T.StructField("_day", T.DateType()), T.StructField("total", TOTAL)]),
         ["_day"],
     ),
 }
@@ -70,6 +70,7 @@ def write_running_totals(spark: SparkSession, folder: str, checkpoint: str):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
+        nothing = parts(F.lit(0.0))
         kept: list[DataFrame] = []
 
         def keep(df: DataFrame) -> DataFrame:
@@ -85,21 +86,21 @@ def write_running_totals(spark: SparkSession, folder: str, checkpoint: str):
             for out, (_, key) in _STATE.items():
                 before = state[out].base_for(version).withColumnRenamed("total", "_start")
                 rows = rows.join(before, on=key, how="left").withColumn(
-                    out, F.col(out) + F.coalesce(F.col("_start"), F.lit(0))
+                    out, combine(lambda a, b: a + b, F.col(out), F.coalesce("_start", nothing))
                 ).drop("_start")
             rows.select(
-                "seq", "transaction_id", *[F.col(o).cast("double").alias(o) for o in _STATE]
+                "seq", "transaction_id", *[value(F.col(o)).alias(o) for o in _STATE]
             ).write.mode("overwrite").parquet(f"{folder}/rows/batch={batch_id}")
             for out, (_, key) in _STATE.items():
                 base = state[out].base_for(version)
-                added = sums.groupBy(*key).agg(F.sum("_cents").alias("_added"))
+                added = sums.groupBy(*key).agg(combine(F.sum, F.col("_amount")).alias("_added"))
                 new = (
                     base.join(added, on=key, how="full_outer")
                     .select(
                         *key,
-                        (F.coalesce(F.col("total"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0)))
-                        .cast(CENTS)
-                        .alias("total"),
+                        combine(
+                            lambda a, b: a + b, F.coalesce("total", nothing), F.coalesce("_added", nothing)
+                        ).alias("total"),
                     )
                 )
                 state[out].write_version(new, version)
@@ -126,10 +127,10 @@ def start_running_totals_query(
 
 
 _DAY_SCHEMA = T.StructType(
-    [T.StructField("transaction_date", T.DateType()), T.StructField("total", CENTS)]
+    [T.StructField("transaction_date", T.DateType()), T.StructField("total", TOTAL)]
 )
-_DELTA_SCHEMA = "transaction_date date, amount decimal(28,2)"
-_ID_STATE_SCHEMA = "day date, amount decimal(28,2), seq long"
+_DELTA_SCHEMA = "transaction_date date, exact decimal(30,2), large double"
+_ID_STATE_SCHEMA = "day date, exact decimal(30,2), large double, seq long"
 
 
 def _latest_version_deltas_fn():
@@ -141,7 +142,7 @@ def _latest_version_deltas_fn():
     def deltas(key, frames, state):
         """Per transaction id: day-total changes caused by its newest version.
 
-        State holds the id's current (day, amount, seq). A newer version takes
+        State holds the id's current day, amount and seq. A newer version takes
         its old amount off the old day and puts the new amount on the new day;
         every day a message names gets a zero row so that the day exists. Rows
         are read one Arrow batch at a time, so an id may have any number.
@@ -151,16 +152,19 @@ def _latest_version_deltas_fn():
         old = tuple(state.get) if state.exists else None
         newest, out = old, {}
         for rows in frames:
-            for day, amount, seq in zip(rows["day"], rows["amount"], rows["seq"]):
-                out.setdefault(day, amount - amount)
-                if newest is None or seq > newest[2]:
-                    newest = (day, amount, int(seq))
+            for day, exact, large, seq in zip(rows["day"], rows["exact"], rows["large"], rows["seq"]):
+                out.setdefault(day, (exact - exact, 0.0))
+                if newest is None or seq > newest[3]:
+                    newest = (day, exact, float(large), int(seq))
         if newest != old:
             if old is not None:
-                out[old[0]] = out.get(old[0], 0) - old[1]
-            out[newest[0]] += newest[1]
+                exact, large = out.get(old[0], (0, 0.0))
+                out[old[0]] = exact - old[1], large - old[2]
+            exact, large = out[newest[0]]
+            out[newest[0]] = exact + newest[1], large + newest[2]
             state.update(newest)
-        yield pd.DataFrame({"transaction_date": list(out), "amount": list(out.values())})
+        exact, large = zip(*out.values())
+        yield pd.DataFrame({"transaction_date": list(out), "exact": exact, "large": large})
 
     return deltas
 
@@ -176,9 +180,9 @@ def latest_version_deltas(messages: DataFrame, dedupe: bool = True) -> DataFrame
     rows = accepted.select(
         "transaction_id",
         utc_date(F.col("transaction_date")).alias("day"),
-        to_cents(F.col("total_amount")).alias("amount"),
+        parts(F.col("total_amount")).alias("amount"),
         "seq",
-    )
+    ).select("transaction_id", "day", "amount.*", "seq")
     return drop_copies(rows, dedupe).groupBy("transaction_id").applyInPandasWithState(
         _latest_version_deltas_fn(),
         outputStructType=_DELTA_SCHEMA,
@@ -225,7 +229,7 @@ def start_reconciled_totals_queries(
         spark.readStream.schema(_DELTA_SCHEMA)
         .parquet(f"{folder}/deltas")
         .groupBy("transaction_date")
-        .agg(F.sum("amount").cast(CENTS).alias("total"))
+        .agg(combine(F.sum, F.struct("exact", "large")).alias("total"))
     )
     summed = _trigger(
         totals.writeStream.outputMode("update")
@@ -239,7 +243,7 @@ def start_reconciled_totals_queries(
 def reconciled_day_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The current reconciled day totals kept in ``folder``."""
     days = KeyedTable(spark, f"{folder}/days", _DAY_SCHEMA, ["transaction_date"])
-    return days.read().select("transaction_date", F.col("total").cast("double").alias("total_sales"))
+    return days.read().select("transaction_date", value(F.col("total")).alias("total_sales"))
 
 
 _DAY_CATEGORY_SCHEMA = T.StructType(

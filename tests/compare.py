@@ -55,7 +55,7 @@ def _round_json(obj):
     if isinstance(obj, list):
         return [_round_json(v) for v in obj]
     if isinstance(obj, float):
-        return round(obj, 6)
+        return int(obj) if obj.is_integer() else round(obj, 6)
     return obj
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import decode, documents, generate, totals
+from ledgerline.plans import batch
 from ledgerline.schema import MESSAGE_SCHEMA
-from ledgerline.streaming import pipeline
+from ledgerline.streaming import derived, pipeline
 
 SALE = {
     "transactionId": "t1", "productId": "7", "productName": "Lamp", "productBrand": None, "productCategory": "home",
@@ -71,3 +73,45 @@ def test_one_impossible_date_does_not_stop_a_reindex(spark):
         "e": {"x": {"transactionDate": 5}, "n": None, "transactionDate": "2024-06-15T10:11:12"},
     }
     assert sorted(r.doc_id for r in rejected.collect()) == ["a", "c", "d", "f", "g"]
+
+
+# Made up: one valid object with something after it, or with a value inside a value.
+TAILS = [',"a":1', ',"closed":1}', ',"end":1}', ',"doc":1}', "}", "{}", " x", "]", ',"end":1,"doc":{}']
+
+
+def test_nothing_may_follow_an_object(spark):
+    good = json.dumps({**SALE, "productName": 'a } brace, "quoted\\" {', "productBrand": "x" * 200})
+    nested = json.dumps({**SALE, "productBrand": {"a": [1]}})
+    values = [good, f" {good}\n", nested, *(good + tail for tail in TAILS)]
+    rows = spark.createDataFrame([message(i, value) for i, value in enumerate(values)], MESSAGE_SCHEMA)
+    assert sorted(r.seq for r in decode.decode_transactions(rows, on_error="quarantine").collect()) == [0, 1]
+
+    dated = json.dumps({"transactionDate": 5, "inner": {"text": "}" * 9000}})
+    docs = [dated, f"{dated} ", *(dated + tail for tail in TAILS), "[1]", "1"]
+    index = spark.createDataFrame([(str(i), doc) for i, doc in enumerate(docs)], "doc_id string, doc string")
+    copied, rejected = documents.reindex_documents(index)
+    assert sorted(r.doc_id for r in copied.collect()) == ["0", "1"]
+    assert rejected.count() == len(docs) - 2
+
+
+@pytest.mark.parametrize("amount", [1e17, 1e27, 1e300])
+def test_large_amounts_stop_no_job(spark, scratch_dir, amount):
+    rows = [message(1, totalAmount=0.1), message(2, totalAmount=amount), message(3, totalAmount=0.2)]
+    rows += [message(4, json.dumps({**SALE, "transactionId": "t2", "totalAmount": amount}))]
+    dump = spark.createDataFrame(rows, MESSAGE_SCHEMA).withColumn("log_time", F.lit("2025-01-05").cast("timestamp"))
+    dump.write.parquet(f"{scratch_dir}/sale_messages.parquet")
+    totals_so_far = {r.seq: r.category_total for r in batch.running_totals(spark, scratch_dir).collect()}
+    assert totals_so_far == {1: 0.1, 2: amount, 3: amount, 4: 2 * amount}
+    assert [r.extra_amount for r in batch.repeated_transaction_ids(spark, scratch_dir).collect()] == [amount]
+    assert [r.current_total for r in batch.month_close_changes(spark, scratch_dir).collect()] == [amount]
+    assert sum(r.total_sales for r in batch.customer_cohorts(spark, scratch_dir).collect()) == amount
+    assert {r.grand_total for r in batch.grain_totals_check(spark, scratch_dir).collect()} == {amount, 2 * amount}
+    assert {r.output: r.grand_total for r in batch.batch_backfill(spark, scratch_dir).collect()}["sales_by_day"] == 2 * amount
+
+    stream = pipeline.read_message_files(spark, f"{scratch_dir}/sale_messages.parquet")
+    derived.start_running_totals_query(stream, f"{scratch_dir}/run", f"{scratch_dir}/run-state", None).awaitTermination()
+    streamed = spark.read.parquet(f"{scratch_dir}/run/rows").collect()
+    assert {r.seq: r.category_total for r in streamed} == totals_so_far
+    for query in derived.start_reconciled_totals_queries(stream, f"{scratch_dir}/days", f"{scratch_dir}/days-state", None):
+        query.awaitTermination()
+    assert [r.total_sales for r in derived.reconciled_day_totals(spark, f"{scratch_dir}/days").collect()] == [amount]

@@ -13,6 +13,7 @@ JSON_COLUMNS = {
     "encode_documents": ("doc",),
     "index_documents_merge": ("doc",),
     "startup_reindex": ("doc",),
+    "reindex_changes": ("doc",),
     "publish_transactions": ("msg_value",),
 }
 
