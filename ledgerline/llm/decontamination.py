@@ -16,27 +16,31 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .tokens import runs
+
 WIDTH = 5
 SIMILARITY = 0.8
 #: Most bits in which the fingerprints of a window and an item may differ. Texts
 #: of similarity 0.8 differ in 10 of 64 bits on average, 23 is four deviations more.
 RADIUS = 23
-#: Items searched for at a time; their index is broadcast and takes at most about
-#: 100 bytes a word. More items are searched for in further passes.
-ITEMS_PER_PASS = 20_000
+#: Words of items searched for at a time; their index is broadcast and takes at most
+#: about 100 bytes a word. More items are searched for in further passes.
+WORDS_PER_PASS = 1_000_000
 BLOCKS = 4
 MATCHES = "array<struct<item_id: long, similarity: double, first_word: long, words: long>>"
 
 
-def word_shingles(text: bytes) -> np.ndarray:
-    """Hashes of every run of ``WIDTH`` words; shorter texts have none."""
+def word_hashes(text: bytes) -> np.ndarray:
+    """Hashes of all words, lower-cased in A-Z."""
     words = text.lower().split()
-    if len(words) < WIDTH:
-        return np.empty(0, np.uint64)
-    hashed = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = len(words) - WIDTH + 1
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def shingles(hashed: np.ndarray, width: int = WIDTH) -> np.ndarray:
+    """Hashes of every run of ``width`` words; shorter texts have none."""
+    count = max(0, len(hashed) - width + 1)
     mixed = np.zeros(count, np.uint64)
-    for i in range(WIDTH):
+    for i in range(width):
         mixed = (mixed ^ hashed[i : i + count]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(29)
     return mixed
@@ -51,8 +55,14 @@ class ItemIndex:
     """Shingles, sizes and block tables of a set of benchmark items."""
 
     def __init__(self, items: list[tuple[int, str | None]]):
-        hashed = [(i, word_shingles((t or "").encode())) for i, t in items]
-        hashed = [(i, h) for i, h in hashed if len(h)]
+        words = [(i, word_hashes((t or "").encode())) for i, t in items]
+        #: Items under ``WIDTH`` words: by number of words, the hash of all of them.
+        self.short: dict[int, dict[int, list[int]]] = {}
+        for item, own in words:
+            if 0 < len(own) < WIDTH:
+                same = self.short.setdefault(len(own), {})
+                same.setdefault(int(shingles(own, len(own))[0]), []).append(item)
+        hashed = [(i, shingles(own)) for i, own in words if len(own) >= WIDTH]
         self.ids = [i for i, _ in hashed]
         self.shingles = [np.unique(h, return_counts=True) for _, h in hashed]
         self.sizes = np.array([len(h) for _, h in hashed], np.int64)
@@ -63,11 +73,10 @@ class ItemIndex:
         for size in np.unique(self.sizes):
             members = np.flatnonzero(self.sizes == size)
             self.blocks[int(size)] = [self._table(members, b) for b in range(BLOCKS)]
-        #: For each item size, which of the known shingles its items hold.
-        self.holders = np.zeros((len(self.blocks), len(self.known)), bool)
-        place = {size: i for i, size in enumerate(self.blocks)}
-        for _, h in hashed:
-            self.holders[place[len(h)], np.searchsorted(self.known, h)] = True
+        #: The sizes of the items that hold each known shingle, one shingle after the other.
+        pairs = [np.stack([np.searchsorted(self.known, h), np.full(len(h), len(h))]) for _, h in hashed]
+        shingle, self.holders = np.unique(np.concatenate(pairs, axis=1), axis=1) if pairs else np.zeros((2, 0), np.int64)
+        self.first_holder = np.searchsorted(shingle, np.arange(len(self.known) + 1))
 
     def _table(self, members: np.ndarray, block: int) -> tuple[np.ndarray, list[np.ndarray]]:
         """The distinct values of one block, and the items that hold each."""
@@ -98,7 +107,19 @@ class ItemIndex:
 
     def matches(self, text: bytes) -> list[tuple[int, float, int, int]]:
         """Best window of each item found in ``text``: item, similarity, first word, words."""
-        hashes = word_shingles(text)
+        words = word_hashes(text)
+        return self._short_matches(words) + self._long_matches(shingles(words))
+
+    def _short_matches(self, words: np.ndarray) -> list[tuple[int, float, int, int]]:
+        """Items under ``WIDTH`` words, by their whole word sequence."""
+        found = []
+        for width, items in self.short.items():
+            sequences = shingles(words, width)
+            for place in np.flatnonzero(np.isin(sequences, np.fromiter(items, np.uint64, len(items)))).tolist():
+                found += [(item, 1.0, place, width) for item in items[int(sequences[place])]]
+        return list({match[0]: match for match in reversed(found)}.values())
+
+    def _long_matches(self, hashes: np.ndarray) -> list[tuple[int, float, int, int]]:
         if not len(hashes) or not len(self.known):
             return []
         place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
@@ -106,14 +127,18 @@ class ItemIndex:
         if not len(hits):
             return []
         best: dict[int, tuple[float, int, int]] = {}
-        for size, held in zip(self.blocks, self.holders[:, place[hits]]):
+        first = self.first_holder[place[hits]]
+        holders = self.first_holder[place[hits] + 1] - first
+        sizes, places = self.holders[runs(first, holders)], np.repeat(hits, holders)
+        for size in np.unique(sizes).tolist():
+            held = places[sizes == size]
             # Without so many shingles of items of its size a window cannot pass the last check.
             span = min(size, len(hashes))
             least = SIMILARITY * (size + span) / (1 + SIMILARITY) - 1e-9
-            if held.sum() < least:
+            if len(held) < least:
                 continue
             shared = np.zeros(len(hashes) + 1, np.int64)
-            shared[hits[held] + 1] = 1
+            shared[held + 1] = 1
             shared = np.cumsum(shared)
             for start in np.flatnonzero(shared[span:] - shared[:-span] >= least).tolist():
                 window = hashes[start : start + span]
@@ -139,12 +164,13 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``docs(doc_id, text)`` is searched for ``items(item_id, text)``. Returns
     ``doc_id, text_hash, item_id, similarity, first_word, words`` of the best
-    window. Words are lower-cased in A-Z. Items under five words are never
-    found, since no five-word shingle tells them from ordinary text. Null and
+    window. Words are lower-cased in A-Z. Items under five words are found by
+    their whole word sequence. Null and
     empty texts match nothing; repeated items are reported each.
     """
     spark = docs.sparkSession
-    passes = max(1, -(-items.count() // ITEMS_PER_PASS))
+    words = items.agg(F.sum(F.size(F.split("text", r"\s+")))).first()[0] or 0
+    passes = max(1, -(-words // WORDS_PER_PASS))
     found = None
     for number in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
