@@ -14,6 +14,8 @@ from ..session import cut_lineage
 
 #: Boilerplate lines that may be broadcast (8 bytes each); beyond it they are joined by shuffle.
 BROADCAST_LINES = 200_000
+#: So many characters of frequent lines may be a copied text; fewer are a menu or a footer.
+COPIED_CHARS = 120
 
 
 def _lines(text: Column) -> Column:
@@ -37,8 +39,9 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = 0.0
     """Lines found on over ``ratio`` of a host's pages: ``host, lines`` (array of hashes).
 
     Pages with equal text count once, so copies of a page do not make its text
-    boilerplate. Nor do near copies: pages that consist of frequent lines for
-    over half of their characters count once for each longest such line. A line
+    boilerplate. Nor do near copies: pages with over ``COPIED_CHARS`` characters of
+    frequent lines, which are over half of their text, count once for each longest
+    such line. A short page that is mostly menu counts in full. A line
     must be on ``min_pages`` pages at least, so that small hosts lose nothing by
     chance. Blank lines never count. A host has at most (lines a page / ratio)
     such lines, which bounds each array.
@@ -73,7 +76,8 @@ def boilerplate_lines(pages: DataFrame, host: str = "source", ratio: float = 0.0
         F.aggregate("lines.size", F.lit(0), lambda total, x: total + x).alias("size"),
         F.filter("lines", lambda x: F.array_contains("_frequent_lines", x["key"])).alias("lines"),
     )
-    near_copy = 2 * F.aggregate("lines.size", F.lit(0), lambda total, x: total + x) > F.col("size")
+    recurring_chars = F.aggregate("lines.size", F.lit(0), lambda total, x: total + x)
+    near_copy = (2 * recurring_chars > F.col("size")) & (recurring_chars > COPIED_CHARS)
     counted_as = F.when(near_copy, F.array_max("lines")["key"]).otherwise(F.col("page"))
     told_apart = held.select("host", counted_as.alias("page"), F.explode("lines.key").alias("line")).distinct()
     return frequent(told_apart.groupBy("host", "line").agg(F.count("*").alias("on")))
