@@ -7,7 +7,7 @@ looking up the rows of their n-grams.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +21,8 @@ ORDERS = (1, 2, 3)
 #: Labelled documents the model is fitted on, about: a sample by hash of id and text.
 TRAINING_DOCUMENTS = 20_000
 UNKNOWN = "und"
+#: N-grams that are scored at a time, about.
+BATCH_GRAMS = 250_000
 
 _LETTER = np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
@@ -51,14 +53,33 @@ class LanguageModel:
     priors: np.ndarray
     matrix: np.ndarray
 
-    def score(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior probability."""
-        found = ngram_buckets(text)
-        if not len(found) or not self.languages:
-            return UNKNOWN, 0.0
-        total = self.priors + np.bincount(found, minlength=BUCKETS).astype(np.float32) @ self.matrix
-        best = int(total.argmax())
-        return self.languages[best], float(1.0 / np.exp(total - total[best]).sum())
+    def scores(self, texts: Iterable[str | None]) -> Iterator[tuple[str, float]]:
+        """The likeliest language of each text and its posterior probability.
+
+        Only the matrix rows of n-grams that occur are read, and added up for
+        many texts at once.
+        """
+        waiting, grams = [], 0
+        for text in texts:
+            waiting.append(ngram_buckets(text))
+            grams += len(waiting[-1])
+            if grams >= BATCH_GRAMS:
+                yield from self._scores(waiting)
+                waiting, grams = [], 0
+        yield from self._scores(waiting)
+
+    def _scores(self, texts: list[np.ndarray]) -> Iterator[tuple[str, float]]:
+        sizes = np.array([len(found) for found in texts], np.int64)
+        known = np.flatnonzero(sizes) if self.languages else []
+        results = [(UNKNOWN, 0.0)] * len(texts)
+        if len(known):
+            rows = self.matrix[np.concatenate(texts)]
+            totals = self.priors + np.add.reduceat(rows, (np.cumsum(sizes) - sizes)[known], axis=0, dtype=np.float64)
+            best = totals.argmax(axis=1)
+            shares = 1.0 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+            for text, language, share in zip(known.tolist(), best.tolist(), shares.tolist()):
+                results[text] = self.languages[language], share
+        yield from results
 
 
 def _count_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,7 +119,7 @@ def _language(docs: DataFrame, model: LanguageModel, text: str):
 
     @F.pandas_udf("language string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([shared.value.score(t) for t in texts], columns=["language", "score"])
+        return pd.DataFrame(list(shared.value.scores(texts)), columns=["language", "score"])
 
     return predict(F.col(text))
 
@@ -109,10 +130,9 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     Null texts and texts without a letter are ``und`` with score 0. Existing
     columns of these names are replaced.
     """
-    found = docs.withColumn("language_found", _language(docs, model, text))
-    return found.withColumns(
-        {"lang_pred": F.col("language_found.language"), "lang_score": F.col("language_found.score")}
-    ).drop("language_found")
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    found = docs.select(F.struct(*kept).alias("row"), _language(docs, model, text).alias("found"))
+    return found.select("row.*", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("lang_score"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float = 0.5) -> DataFrame:
@@ -121,6 +141,5 @@ def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float =
     Rejects texts without letters and texts that no language explains better
     than the others together. Columns are those of ``docs``.
     """
-    found = docs.withColumn("language_found", _language(docs, model, "text"))
-    known = (F.col("language_found.language") != UNKNOWN) & (F.col("language_found.score") >= least_score)
-    return found.where(known).drop("language_found")
+    found = docs.select(F.struct("*").alias("row"), _language(docs, model, "text").alias("found"))
+    return found.where((F.col("found.language") != UNKNOWN) & (F.col("found.score") >= least_score)).select("row.*")
