@@ -19,8 +19,9 @@ KEPT = 2
 BUCKET_BITS = 5
 EMPTY = "--------"
 
-#: Low bits of a packed number that hold a position in the text.
-PLACE_BITS = 28
+#: Low bits of a packed number that hold a position in the text. No string is long
+#: enough for more words than they count.
+PLACE_BITS = 30
 PLACE = (1 << PLACE_BITS) - 1
 
 
