@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from ledgerline.llm import decontamination, language_id, line_dedup, mixing, order_minhash, repeats, simhash, toxicity
 
@@ -151,6 +153,23 @@ def test_short_pages_lose_their_menu(spark):
     assert all(r.lines_dropped == 3 and r.text == pages[r.doc_id].split("\n", 3)[3] for r in got)
 
 
+def test_pages_that_are_mostly_menu_lose_it(spark):
+    pages = [f"Home\nOur products\nContact\nItem {i}" for i in range(200)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows_of(pages), SCHEMA)).collect()
+    assert all(r.lines_dropped == 3 and r.text == f"Item {r.doc_id}" for r in got)
+
+
+def test_line_counts_equal_plain_counts(spark):
+    rng = random.Random(31)
+    lines = [f"line {i}" for i in range(12)]
+    pages = sorted({"\n".join(rng.choices(lines, [2**-i for i in range(12)], k=3) + [words(rng, 30)]) for _ in range(150)})
+    on = Counter(line for page in pages for line in set(page.split("\n")))
+    kept = ["\n".join(line for line in page.split("\n") if on[line] <= max(4, 0.1 * len(pages))) for page in pages]
+    docs = spark.createDataFrame(rows_of(pages + pages[:40]), SCHEMA)
+    got = line_dedup.drop_boilerplate(docs, ratio=0.1).orderBy("doc_id").collect()
+    assert [r.text for r in got] == kept + kept[:40]
+
+
 def test_lines_on_few_pages_in_a_hundred_recur(spark):
     rng = random.Random(13)
     first = ["Share this page"] * 12 + ["Thank you."] * 5 + [words(rng, 4) for _ in range(583)]
@@ -173,6 +192,13 @@ def test_benchmark_items_are_found_whole_and_edited(spark):
     assert sorted(r.doc_id for r in left.collect()) == [2, 3, 4] and left.columns == docs.columns
 
 
+def test_short_items_are_found_by_all_their_words():
+    index = decontamination.ItemIndex([(1, "Four words make this"), (2, "one"), (3, "four WORDS make this"), (4, " ")])
+    found = sorted(index.matches(b"here four words make this item of one or one"))
+    assert found == [(1, 1.0, 1, 4), (2, 1.0, 7, 1), (3, 1.0, 1, 4)]
+    assert index.matches(b"four words make") == index.matches(b"") == []
+
+
 def test_edited_item_with_a_distant_fingerprint_is_found():
     """With this seed the fingerprints of item and text differ in 23 bits."""
     item = words(random.Random(875), 59, 5000).split()
@@ -190,7 +216,12 @@ def test_languages_of_held_out_texts(spark):
     got = [r.lang_pred for r in language_id.identify(docs, model).orderBy("doc_id").collect()]
     assert got == [lang for lang, _ in texts[80:]] + ["und"] * 3
     assert language_id.keep_identified(docs, model).count() == 40
-    assert language_id.fit(spark.createDataFrame([], "lang string, text string")).score("any") == ("und", 0.0)
+    assert language_id.fit(spark.createDataFrame([], "lang string, text string")).languages == []
+    assert list(language_id.LanguageModel([], np.empty(0), np.empty((0, 0))).scores(["any", None])) == [("und", 0.0)] * 2
+    clashing = docs.withColumn("language_found", F.lit(1)).withColumn("lang_score", F.lit("x"))
+    assert language_id.keep_identified(clashing, model).columns == clashing.columns
+    dense = [model.priors + np.bincount(language_id.ngram_buckets(t), minlength=language_id.BUCKETS) @ model.matrix for _, t in texts]
+    assert [lang for lang, _ in model.scores(t for _, t in texts)] == [model.languages[d.argmax()] for d in dense]
 
 
 def test_toxic_words_are_found_in_disguise(spark):
