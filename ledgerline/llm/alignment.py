@@ -23,13 +23,15 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..session import new_work_folder
 from . import tokens
 
 #: Runs that each task deals its pairs into, by first token.
 PARTS = 16
+#: Words that each tokenizer remembers, and characters aligned at a time, about.
+REMEMBERED_WORDS = 200_000
+SLICE_CHARS = 1_000_000
 #: Pairs that are sorted together, about.
 RUN_PAIRS = 1_000_000
 #: Compressed runs that one task merges, about.
@@ -103,12 +105,15 @@ def align(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        by_bytes, by_pieces = tokens.byte_bpe(byte_tokenizer, True), tokens.piece_bpe(piece_model)
+        by_bytes, by_pieces = (
+            tokens.byte_bpe(byte_tokenizer, True, REMEMBERED_WORDS),
+            tokens.piece_bpe(piece_model, REMEMBERED_WORDS),
+        )
         size_a, size_b = len(by_bytes.spelling), len(by_pieces.spelling)
         written = [f"{i}{end}" for size, ends in ((size_a, ",|"), (size_b, ",;")) for end in ends for i in range(size)]
         for batch in batches:
             whole = batch["text"].fillna("").tolist()
-            for part in tokens.slices(whole):
+            for part in tokens.slices(whole, SLICE_CHARS):
                 texts = [f" {text}" if text else "" for text in whole[part]]
                 a, in_a, right_a = by_bytes.spelled(texts)
                 b, in_b, right_b = by_pieces.spelled(texts)
@@ -243,9 +248,7 @@ def _shares(runs: pd.DataFrame, counted: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out, ignore_index=True)
 
 
-RUNS = (
-    "part int, keys array<binary>, starts array<long>, held binary, document binary, times binary, rows binary"
-)
+RUNS = "keys array<binary>, starts array<long>, held binary, document binary, times binary, rows binary"
 
 
 def count_links(aligned: DataFrame) -> DataFrame:
@@ -261,31 +264,25 @@ def count_links(aligned: DataFrame) -> DataFrame:
     folder = new_work_folder(spark, "alignment")
     others = [c for c in aligned.columns if c not in ("links", "n_best", "count_sum")]
     own = aligned.select(F.struct(*others).alias("doc"), F.monotonically_increasing_id().alias("row"), "links")
-    schema = T.StructType([*own.schema.fields[:2], *T._parse_datatype_string(RUNS).fields])
-    for field in schema:
-        field.nullable = True
-
-    def full(rows: pd.DataFrame) -> pd.DataFrame:
-        return rows.assign(**dict.fromkeys(set(schema.names).difference(rows.columns)))[schema.names]
+    own.write.parquet(f"{folder}/aligned")
+    docs = spark.read.parquet(f"{folder}/aligned")
 
     def spill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows, links, pairs = [], [], 0
         for batch in batches:
-            yield full(batch[["doc", "row"]])
             for row, link in zip(batch["row"], batch["links"]):
-                if link:
-                    rows.append(row)
-                    links.append(_unpacked_pairs(link))
-                    pairs += len(links[-1])
+                rows.append(row)
+                links.append(_unpacked_pairs(link))
+                pairs += len(links[-1])
                 if pairs >= RUN_PAIRS:
-                    yield full(_runs(np.array(rows), links))
+                    yield _runs(np.array(rows), links)
                     rows, links, pairs = [], [], 0
         if links:
-            yield full(_runs(np.array(rows), links))
+            yield _runs(np.array(rows), links)
 
-    own.mapInPandas(spill, schema).write.parquet(f"{folder}/runs")
-    stored = spark.read.parquet(f"{folder}/runs")
-    docs, runs = stored.where("part is null").select("doc", "row"), stored.where("part is not null").drop("doc", "row")
+    linked = docs.where(F.octet_length("links") > 0).select("row", "links")
+    linked.mapInPandas(spill, f"part int, {RUNS}").write.parquet(f"{folder}/runs")
+    runs = spark.read.parquet(f"{folder}/runs")
     largest = runs.groupBy("part").agg(F.sum(F.octet_length("document")).alias("size")).agg(F.max("size")).first()[0]
     lots = math.ceil((largest or 1) / MERGE_BYTES)
     dealt = runs.withColumn("lot", F.pmod(F.xxhash64("rows"), F.lit(lots)).cast("int"))
