@@ -7,6 +7,7 @@ ones, which is several times faster on ordinary text and gives the same ids.
 
 from __future__ import annotations
 
+import os
 import re
 from collections import defaultdict
 from collections.abc import Callable, Iterator
@@ -21,7 +22,7 @@ SLICE_CHARS = 2_000_000
 
 #: A word with the white space before it; white space at the end of a text stands alone.
 #: Letters before a comma or the like are a word of their own.
-SPACED_WORD = re.compile(r"\s*(?:[^\W\d_]+(?=[.,;:!?])|\S+)|\s+")
+SPACED_WORD = re.compile(r"\s*+(?:[^\W\d_]++(?=[.,;:!?\s]|\Z)|\S+)|\s+")
 #: A word with the spaces before it.
 BLANKED_WORD = re.compile(r" +[^ ]*")
 #: Control characters that Python takes for white space and tokenizers do not.
@@ -31,13 +32,13 @@ SEPARATORS = re.compile(r"[\x1c-\x1f]")
 class WordEncoder:
     """Encodes texts by ``split`` (text to words) and ``encode`` (words to lists of ids).
 
-    ``spelling`` lists the bytes of each id; with it, :meth:`spelled` tells which
-    texts their tokens spell exactly.
+    ``spelling`` lists the bytes of each id. After more than ``remembered`` words
+    the encoder starts afresh.
     """
 
-    def __init__(self, split: Callable, encode: Callable, spelling: list[bytes] | None = None):
-        self.split, self.encode, self.spelling = split, encode, spelling
-        self.byte_lengths = np.array([len(token) for token in spelling or []], dtype=np.int64)
+    def __init__(self, split: Callable, encode: Callable, spelling: list[bytes], remembered: int):
+        self.split, self.encode, self.spelling, self.remembered = split, encode, spelling, remembered
+        self.byte_lengths = np.array([len(token) for token in spelling], dtype=np.int64)
         self._forget()
 
     def _forget(self):
@@ -48,7 +49,7 @@ class WordEncoder:
 
     def _words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of all words in a row, and how many each text has."""
-        if len(self.codes) > REMEMBERED_WORDS:
+        if len(self.codes) > self.remembered:
             self._forget()
         split = [self.split(text) for text in texts]
         known = len(self.codes)
@@ -58,10 +59,6 @@ class WordEncoder:
             found = self.encode(new)
             self.lengths = np.append(self.lengths, np.fromiter(map(len, found), np.int64, len(found)))
             self.ids = np.append(self.ids, np.fromiter(chain.from_iterable(found), np.uint32))
-            if self.spelling:
-                spelled = (b"".join(map(self.spelling.__getitem__, ids)) for ids in found)
-                exact = [word.encode() == tokens for word, tokens in zip(new, spelled)]
-                self.exact = np.append(self.exact, np.array(exact, dtype=bool))
         return codes, np.fromiter(map(len, split), np.int64, len(split))
 
     def _ids(self, codes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +72,15 @@ class WordEncoder:
     def spelled(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids in a row, how many each text has, and whether they spell it exactly."""
         codes, words = self._words(texts)
+        checked = len(self.exact)
+        first = int(self.lengths[:checked].sum())
+        ids, ends = self.ids[first:].tolist(), np.cumsum(self.lengths[checked:]).tolist()
+        starts = [0, *ends]
+        exact = [
+            word.encode() == b"".join(map(self.spelling.__getitem__, ids[start:end]))
+            for word, start, end in zip(islice(self.codes, checked, None), starts, ends)
+        ]
+        self.exact = np.append(self.exact, np.array(exact, dtype=bool))
         return *self._ids(codes, words), sums((~self.exact[codes]).astype(np.int64), words) == 0
 
 
@@ -101,31 +107,40 @@ def byte_characters() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def byte_bpe(path: str, plain_specials: bool) -> WordEncoder:
+def byte_bpe(path: str, plain_specials: bool, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
     """Encoder of a byte-level tokenizer file, without special tokens around texts.
 
     With ``plain_specials`` the names of special tokens inside texts are ordinary text.
     A worker keeps the encoder, and the words it knows, from one task to the next.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = plain_specials
     byte_of = byte_characters()
+    characters = {byte: character for character, byte in byte_of.items()}
     tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     spelling = [bytes(byte_of[c] for c in token) if set(token) <= byte_of.keys() else token.encode() for token in tokens]
 
     def encode(words: list[str]) -> list[list[int]]:
-        return [found.ids for found in tokenizer.encode_batch(words, add_special_tokens=False)]
+        # A word of letters is one piece of text to the tokenizer, so its model can be asked directly.
+        whole = [(word[1:] if word[0] == " " else word).isalpha() for word in words]
+        others = iter(tokenizer.encode_batch([w for w, one in zip(words, whole) if not one], add_special_tokens=False))
+        model = tokenizer.model
+        return [
+            [token.id for token in model.tokenize(word.encode().decode("latin-1").translate(characters))] if one else next(others).ids
+            for word, one in zip(words, whole)
+        ]
 
     def split(text: str) -> list[str]:
         return [text] if SEPARATORS.search(text) else SPACED_WORD.findall(text)
 
-    return WordEncoder(split, encode, spelling)
+    return WordEncoder(split, encode, spelling, remembered)
 
 
 @lru_cache(maxsize=1)
-def piece_bpe(path: str) -> WordEncoder:
+def piece_bpe(path: str, remembered: int = REMEMBERED_WORDS) -> WordEncoder:
     """Encoder of a sentence-piece model that puts a space before every text.
 
     The texts it takes begin with that space. Its pieces hold no space after another character.
@@ -147,15 +162,15 @@ def piece_bpe(path: str) -> WordEncoder:
             words[-2:] = [words[-2] + words[-1]]
         return words
 
-    return WordEncoder(split, encode, spelling)
+    return WordEncoder(split, encode, spelling, remembered)
 
 
-def slices(texts: list[str]) -> Iterator[slice]:
-    """Cut a list of texts into slices of about ``SLICE_CHARS`` characters."""
+def slices(texts: list[str], chars: int = SLICE_CHARS) -> Iterator[slice]:
+    """Cut a list of texts into slices of about ``chars`` characters."""
     start, size = 0, 0
     for place, text in enumerate(texts):
         size += len(text)
-        if size >= SLICE_CHARS:
+        if size >= chars:
             yield slice(start, place + 1)
             start, size = place + 1, 0
     if start < len(texts):
