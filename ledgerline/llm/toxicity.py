@@ -4,13 +4,16 @@ Disguised words (``1d10t``, ``i d i o t``, ``idiiiot``) are restored as a noisy
 channel: each character allows several readings, and a Viterbi search picks the
 spelling that is likeliest under a character language model of the corpus. The
 restored text is scored by the toxic evidence of its words, learned from
-labelled documents. A word is judged by the longest of its beginnings that
-enough documents hold, so ``loser`` does not taint every word in ``lose``.
+labelled documents. A word is judged as a whole if enough documents hold it, and
+else by the longest of its beginnings that they do, the less the more letters
+follow. So ``loser`` does not taint every word in ``lose``. Letters of all scripts
+count alike.
 """
 
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -25,56 +28,96 @@ READINGS = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t",
 }
+#: What digits, signs and Latin letters stand for in words that hold letters of another script.
+CYRILLIC = {
+    "0": "о", "3": "зе", "4": "ч", "6": "б", "@": "а",
+    "a": "а", "b": "в", "c": "с", "e": "е", "h": "н", "k": "к", "m": "м", "o": "о", "p": "р", "t": "т", "x": "х", "y": "у",
+}
+GREEK = {
+    "0": "ο", "3": "ε", "@": "α",
+    "a": "α", "e": "ε", "i": "ι", "k": "κ", "n": "η", "o": "ο", "p": "ρ", "t": "τ", "u": "υ", "v": "ν", "w": "ω", "x": "χ", "y": "γ",
+}
 #: Signs that may also just end a word.
 CLOSING = "!|+"
 #: Log probabilities of the channel: a sign for a letter, a letter repeated, a separator put in.
 SUBSTITUTED, REPEATED, SPACED = -1.0, -1.0, -0.5
 
-#: Symbols of the language model: 0 for anything between words, a-z, and one for other letters.
-SYMBOLS = 28
-OTHER_LETTER = 27
-_SYMBOL = np.zeros(256, np.int32)
-_SYMBOL[ord("a") : ord("z") + 1] = range(1, 27)
-_SYMBOL[128:] = OTHER_LETTER
-_SIGN = np.zeros(256, bool)
+#: Symbols of the language model: 0 for anything between words, a-z, and 32 for other
+#: letters. Letters 32 code points apart share one, so those of an alphabet have their own.
+OTHER_LETTERS = 27
+SYMBOLS = OTHER_LETTERS + 32
+#: The tables below end at this code point, a letter that stands for all above it.
+LAST_CODE = 0x20000
+
+
+def _symbol(letter: str) -> int:
+    if letter.isascii():
+        return ord(letter) - ord("a") + 1 if letter.isalpha() else 0
+    return OTHER_LETTERS + ord(letter) % 32 if unicodedata.category(letter)[0] in "LM" else 0
+
+
+_SYMBOL = np.array([_symbol(chr(code).lower()[0]) for code in range(LAST_CODE + 1)], np.uint8)
+_SIGN = np.zeros(LAST_CODE + 1, bool)
 _SIGN[[ord(c) for c in READINGS]] = True
-_DIGIT = np.zeros(256, bool)
+_DIGIT = np.zeros(LAST_CODE + 1, bool)
 _DIGIT[ord("0") : ord("9") + 1] = True
 
 #: Labelled documents that word evidence is learned from, about: a sample by hash of the text.
 TRAINING_DOCUMENTS = 40_000
-#: Buckets for word beginnings of these many bytes.
+#: Buckets for words and for their beginnings of these many letters.
 FEATURES = 1 << 21
 HEADS = (4, 5, 6, 8)
 #: Evidence of a word beginning starts at so many documents with the usual share of toxic ones.
 #: One that as many documents hold overrules the shorter beginnings of its words.
 PRIOR_DOCUMENTS = 4.0
+#: Each letter that follows a known beginning leaves so much of its evidence.
+UNKNOWN_LETTER = 0.97
 #: In long texts the second strongest word counts so much, since one word may look
 #: toxic by chance; in a text of ``FEW_WORDS`` half of that.
 NEXT = 0.5
 FEW_WORDS = 20
 CHUNK = 1 << 20
 
-#: Masks for the first n bytes of a packed word.
-_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
-
 _SPACED = re.compile(r"(?<![^\W_]|[@$!|+])(?:[^\W_]|[@$!|+])(?:[ .*_-](?:[^\W_]|[@$!|+])){2,}(?![^\W_]|[@$!|+])")
 _ALIKE = re.compile(r"(.)\1{2,}", re.DOTALL)
+_CYRILLIC = re.compile("[\u0400-\u04ff]")
+_GREEK = re.compile("[\u0370-\u03ff]")
+
+
+#: Characters that show nothing, and spaces outside ASCII.
+_HIDDEN = re.compile("[\u00ad\u200b-\u200f\u2060\ufeff]")
+_WIDE_SPACE = re.compile(r"[^\S\x00-\x7f]")
+
 
+def _plain(text: str | None) -> str:
+    """The text in lower case, without hidden characters, all its spaces in ASCII."""
+    text = (text or "").lower()
+    return text if text.isascii() else _WIDE_SPACE.sub(" ", _HIDDEN.sub("", text))
 
-def _bytes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+
+def _codes(text: str) -> np.ndarray:
+    return np.minimum(np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4"), LAST_CODE)
 
 
 def trigram_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Counts of three symbols in a row, over all texts of a partition."""
     counts = np.zeros(SYMBOLS**3, np.int64)
+
+    def add(texts: list[str]) -> None:
+        symbols = _SYMBOL[_codes("  ".join(["", *texts, ""]))]
+        for start in range(0, len(symbols) - 2, CHUNK):
+            part = symbols[start : start + CHUNK + 2].astype(np.int32)
+            counts[:] += np.bincount((part[:-2] * SYMBOLS + part[1:-1]) * SYMBOLS + part[2:], minlength=SYMBOLS**3)
+
+    waiting, size = [], 0
     for batch in batches:
         for text in batch["text"]:
-            symbols = _SYMBOL[_bytes(f"  {(text or '').lower()} ")]
-            for start in range(0, len(symbols) - 2, CHUNK):
-                part = symbols[start : start + CHUNK + 2]
-                counts += np.bincount((part[:-2] * SYMBOLS + part[1:-1]) * SYMBOLS + part[2:], minlength=SYMBOLS**3)
+            waiting.append(_plain(text))
+            size += len(waiting[-1])
+            if size >= CHUNK:
+                add(waiting)
+                waiting, size = [], 0
+    add(waiting)
     filled = np.flatnonzero(counts)
     yield pd.DataFrame({"trigram": filled, "n": counts[filled]})
 
@@ -91,13 +134,11 @@ class Restorer:
         return _restorer, (np.array(self.logs),)
 
     @staticmethod
-    def readings(char: str) -> list[tuple[str, float]]:
+    def readings(char: str, alike: dict[str, str] = READINGS) -> list[tuple[str, float]]:
         """What a character may stand for, with its log probability."""
-        if char.isalpha():
-            return [(char, 0.0)]
-        if char in READINGS:
-            return [(letter, SUBSTITUTED) for letter in READINGS[char]]
-        return [("", SPACED), (" ", 0.0)]
+        found = [(char, 0.0)] if _symbol(char) else []
+        found += [(letter, SUBSTITUTED) for letter in alike.get(char) or ("" if found else READINGS.get(char, ""))]
+        return found or [("", SPACED), (" ", 0.0)]
 
     def word(self, written: str, pairs: bool = False) -> str:
         """The likeliest word or words behind ``written``.
@@ -108,11 +149,12 @@ class Restorer:
         """
         if not any(map(str.isalpha, written)) and any(map(str.isdigit, written)):
             return written
+        alike = CYRILLIC if _CYRILLIC.search(written) else GREEK if _GREEK.search(written) else READINGS
         drawn_out = {i for m in _ALIKE.finditer(written) for i in range(*m.span())}
         closing = len(written.rstrip(CLOSING))
         paths: dict[tuple[int, int, str], tuple[float, tuple]] = {(0, 0, ""): (0.0, ())}
         for place, char in enumerate(written):
-            readings = self.readings(char) + [(" ", 0.0)] * (place >= closing)
+            readings = self.readings(char, alike) + [(" ", 0.0)] * (place >= closing)
             may_repeat = pairs or place in drawn_out
             ahead: dict[tuple[int, int, str], tuple[float, tuple]] = {}
 
@@ -136,116 +178,126 @@ class Restorer:
             letters.append(letter)
         return "".join(reversed(letters))
 
-    def text(self, text: str, pairs: bool = False) -> np.ndarray:
-        """UTF-8 bytes of ``text`` in lower case with disguised words restored.
+    def text(self, text: str | None, pairs: bool = False) -> np.ndarray:
+        """Code points of ``text`` in lower case with disguised words restored.
 
         Many words are rightly spelled with two letters alike, so these are
         only read as one with ``pairs``.
         """
-        text = text.lower()
-        data = _bytes(text)
-        if _spaced_out(data):
+        text = _plain(text)
+        codes = _codes(text)
+        if _spaced_out(codes):
             text = _SPACED.sub(lambda m: self._word(m[0], pairs), text)
-            data = _bytes(text)
-        disguised = _disguised(data, pairs)
+            codes = _codes(text)
+        disguised = _disguised(codes, pairs)
         if not len(disguised):
-            return data
-        raw, gaps = data.tobytes(), np.concatenate([[-1], np.flatnonzero(data <= 32), [len(data)]])
+            return codes
+        gaps = np.concatenate([[-1], np.flatnonzero(codes <= 32), [len(codes)]])
         pieces, done = [], 0
         for word in np.unique(np.searchsorted(gaps, disguised)).tolist():
             start, end = int(gaps[word - 1]) + 1, int(gaps[word])
-            written = raw[start:end].decode("utf-8", "replace").strip(".,;:?\"'()")
-            pieces += [raw[done:start], self._word(written, pairs).encode("utf-8", "replace")]
+            pieces += [text[done:start], self._word(text[start:end].strip(".,;:?\"'()"), pairs)]
             done = end
-        return np.frombuffer(b"".join([*pieces, raw[done:]]), np.uint8)
+        return _codes("".join([*pieces, text[done:]]))
 
 
 def _restorer(logs: np.ndarray) -> Restorer:
     return Restorer(np.exp(logs) * 1e9)
 
 
-def _symbol(letter: str) -> int:
-    return int(_SYMBOL[ord(letter)]) if ord(letter) < 128 else OTHER_LETTER
-
-
-def _spaced_out(data: np.ndarray) -> bool:
+def _spaced_out(codes: np.ndarray) -> bool:
     """Whether the text has three single letters in a row."""
-    drawn = np.zeros(len(data) + 2, bool)
-    drawn[1:-1] = (_SYMBOL[data] > 0) | _SIGN[data]
+    drawn = np.zeros(len(codes) + 2, bool)
+    drawn[1:-1] = (_SYMBOL[codes] > 0) | _SIGN[codes]
     alone = drawn[1:-1] & ~drawn[:-2] & ~drawn[2:]
     return bool((alone[:-4] & alone[2:-2] & alone[4:]).any())
 
 
-def _disguised(data: np.ndarray, pairs: bool) -> np.ndarray:
+def _disguised(codes: np.ndarray, pairs: bool) -> np.ndarray:
     """Places with more than one reading.
 
     These are signs beside a letter or another sign, separators inside a word,
-    and letters three times in a row, or twice with ``pairs``. Digits count as
-    signs only beside letters.
+    Latin letters beside Greek or Cyrillic ones, and letters three times in a row,
+    or twice with ``pairs``. Digits count as signs only beside letters.
     """
-    letter, sign = _SYMBOL[data] > 0, _SIGN[data]
-    mark = sign & ~_DIGIT[data]
+    letter, sign = _SYMBOL[codes] > 0, _SIGN[codes]
+    mark = sign & ~_DIGIT[codes]
     beside = (sign[1:] & letter[:-1]) | (letter[1:] & sign[:-1]) | (mark[1:] & mark[:-1])
+    if len(codes) and codes.max() >= 0x370:
+        latin, other = letter & (codes < 128), (codes >= 0x370) & (codes < 0x500)
+        beside |= (latin[1:] & other[:-1]) | (other[1:] & latin[:-1])
     drawn = np.flatnonzero(letter | sign)
-    gaps = np.cumsum(data <= 32)[drawn]
+    gaps = np.cumsum(codes <= 32)[drawn]
     split = (np.diff(drawn) > 1) & (np.diff(gaps) == 0) & (letter[drawn[1:]] | letter[drawn[:-1]])
-    alike = (data[1:] == data[:-1]) & letter[1:] & (data[1:] < 128)
+    alike = (codes[1:] == codes[:-1]) & letter[1:]
     if not pairs:
         alike = alike[1:] & alike[:-1]
     return np.concatenate([np.flatnonzero(beside), drawn[:-1][split], np.flatnonzero(alike)])
 
 
-def word_features(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Feature buckets of a text, the word that each belongs to, and the words' first bytes.
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+
+
+def word_features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Feature buckets of a text, the word of each and its letters after it, and hashes of the words.
 
-    A word gives one feature for each of its beginnings of ``HEADS`` bytes, and
-    one for the whole if it is shorter than the longest. Shorter beginnings come first.
+    A word gives one feature for each of its beginnings of ``HEADS`` letters, and
+    one for the whole if it has three at least. Shorter beginnings come first.
     """
-    data = np.concatenate([np.full(1, 32, np.uint8), data, np.full(9, 32, np.uint8)])
-    letter = _SYMBOL[data] > 0
-    edges = np.flatnonzero(letter[1:] != letter[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    packed = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-    found, words = [], []
-    for size in (*HEADS, 0):
-        chosen = np.flatnonzero((lengths >= size) if size else (lengths < 8) & (lengths > 2))
-        mixed = ((packed[chosen] & _FIRST_BYTES[size or 8]) + np.uint64(size)) * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
-        found.append((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(43))
+    letter = np.concatenate([[False], _SYMBOL[codes] > 0, [False]])
+    edges = np.flatnonzero(letter[1:] != letter[:-1])
+    lengths = edges[1::2] - edges[::2]
+    first = np.cumsum(lengths) - lengths
+    letters = codes[letter[1:-1]].astype(np.uint64)
+    places = (np.arange(len(letters)) - np.repeat(first, lengths)).astype(np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed((places << np.uint64(21)) | letters))])
+    whole = sums[first + lengths] - sums[first]
+    found, words, after = [], [], []
+    for size in HEADS:
+        chosen = np.flatnonzero(lengths >= size)
+        found.append(sums[first[chosen] + size] - sums[first[chosen]] + np.uint64(size))
         words.append(chosen)
-    return np.concatenate(found).astype(np.int64), np.concatenate(words), packed
+        after.append(lengths[chosen] - size)
+    chosen = np.flatnonzero(lengths > 2)
+    found.append(whole[chosen])
+    words.append(chosen)
+    after.append(np.zeros(len(chosen), np.int64))
+    buckets = (_mixed(np.concatenate(found)) >> np.uint64(43)).astype(np.int64)
+    return buckets, np.concatenate(words), np.concatenate(after), whole
 
 
 @dataclass
 class ToxicityModel:
-    """Restores texts and scores them by the toxic share of their word beginnings.
+    """Restores texts and scores them by the toxic share of their words and word beginnings.
 
-    ``settled`` marks the beginnings that enough documents hold.
+    ``settled`` marks those that enough documents hold.
     """
 
     restorer: Restorer
     evidence: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, np.float32))
     settled: np.ndarray = field(default_factory=lambda: np.zeros(FEATURES, bool))
 
-    def features(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return word_features(self.restorer.text(text or ""))
+    def features(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        return word_features(self.restorer.text(text))
 
     def score(self, text: str | None) -> float:
         """The higher score of the text's two readings: pairs of letters kept, or read as one where likelier."""
-        kept, single = (self.restorer.text(text or "", pairs) for pairs in (False, True))
+        kept, single = (self.restorer.text(text, pairs) for pairs in (False, True))
         score = self._evidence(kept)
         return score if np.array_equal(kept, single) else max(score, self._evidence(single))
 
     def _evidence(self, restored: np.ndarray) -> float:
         """Weighted evidence of the two strongest words, 0 to 1; the shorter the text, the more of the first."""
-        found, words, packed = word_features(restored)
-        evidence = self.evidence[found]
-        shares = np.zeros(len(packed) + 2, np.float32)
+        found, words, after, whole = word_features(restored)
+        evidence = self.evidence[found] * np.float32(UNKNOWN_LETTER) ** after
+        shares = np.zeros(len(whole) + 2)
         np.maximum.at(shares, words[evidence > 0], evidence[evidence > 0])
         settled = self.settled[found]
         shares[words[settled]] = evidence[settled]  # of several, the last and longest stays
         second, first = np.partition(shares, -2)[-2:]
-        weight = NEXT * len(packed) / (len(packed) + FEW_WORDS)
+        weight = NEXT * len(whole) / (len(whole) + FEW_WORDS)
         return float((1 - weight) * first + weight * second)
 
 
@@ -256,10 +308,10 @@ def _toxic_contexts(shared):
         for batch in batches:
             parts = []
             for text in batch["text"]:
-                found, words, packed = shared.value.features(text)
+                found, words, _, whole = shared.value.features(text)
                 found, first = np.unique(found, return_index=True)
                 words = words[first]
-                before = np.where(words > 0, packed[words - 1], 0) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(40)
+                before = np.where(words > 0, whole[words - 1], np.uint64(0)) >> np.uint64(40)
                 parts.append((found.astype(np.uint64) << np.uint64(24)) | before)
             pairs = np.unique(np.concatenate(parts or [np.empty(0, np.uint64)]))
             yield pd.DataFrame({"feature": pairs >> np.uint64(24), "context": pairs & np.uint64(0xFFFFFF)}).astype("int32")
@@ -274,8 +326,8 @@ def _clean_counts(shared, wanted: np.ndarray):
         counts = np.zeros(FEATURES, np.int32)
         for batch in batches:
             for text in batch["text"]:
-                found, words, packed = shared.value.features(text)
-                suspect = np.zeros(len(packed), bool)
+                found, words, _, whole = shared.value.features(text)
+                suspect = np.zeros(len(whole), bool)
                 suspect[words[wanted[found]]] = True
                 counts[np.unique(found[suspect[words]])] += 1
         filled = np.flatnonzero(counts)
@@ -323,7 +375,10 @@ def fit(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
-    """``docs`` plus ``toxicity``, 0 to 1; texts without words (or null) score 0."""
+    """``docs`` plus ``toxicity``, 0 to 1; texts without words (or null) score 0.
+
+    A column of that name is replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

@@ -250,6 +250,37 @@ def test_every_ambiguous_spelling_is_searched(spark):
     assert model.restorer.word("yellow!!").strip() == "yellow" and model.restorer.word("1,050") == "1,050"
 
 
+def insults_learned(spark, insult, rng):
+    """A model of made-up texts in which every fifth holds the made-up ``insult``."""
+    plain = [" ".join(rng.choice(["garden", "летний", "жёлтый", "summer", "καλημέρα"]) for _ in range(30)) for _ in range(300)]
+    texts = [f"{t} {insult} {t[::-1]}" if i % 5 == 0 else t for i, t in enumerate(plain)]
+    docs = spark.createDataFrame([*enumerate(texts), *enumerate(texts[:9])], "doc_id long, text string")
+    return toxicity.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 5 = 0) AS toxic"))
+
+
+def test_every_letter_of_a_word_counts(spark):
+    model = insults_learned(spark, "grumbledorf", random.Random(21))
+    assert model.score("you grumbledorf") > max(model.score(f"you {other}") for other in ("grumbledish", "grumbledork", "grumbledorfs"))
+
+
+def test_disguises_in_other_scripts_are_read(spark):
+    """The insults are made up: Latin letters, signs, gaps and repeats hide them."""
+    model = insults_learned(spark, "бормотак", random.Random(22))
+    for hidden in ("бормотак", "БОРМОТАК", "бopмoтaк", "б0рм0т@к", "б о р м о т а к", "б-о-р-м-о-т-а-к", "борррмотак", "бор\u200bмотак", "«бормотак»"):
+        assert model.score(f"летний {hidden}") >= 0.5, hidden
+    for clean in ("летний жёлтый garden", "жёлтый-летний", "καλημέρα!", "", None):
+        assert model.score(clean) < 0.5, clean
+    greek = insults_learned(spark, "μπουρδας", random.Random(23))
+    assert min(greek.score(w) for w in ("μπουρδας", "μπoυρδaς", "μ π ο υ ρ δ α ς", "μππππουρδας")) >= 0.5
+
+
+def test_toxicity_of_empty_tables(spark):
+    none = spark.createDataFrame([], "doc_id long, text string, toxicity string")
+    model = toxicity.fit(none, spark.createDataFrame([], "doc_id long, toxic int"))
+    assert toxicity.with_toxicity(none, model).count() == 0
+    assert model.score("any text") == 0
+
+
 def test_order_minhash_follows_order(spark):
     rng = random.Random(11)
     parts = [words(rng, 100, 5000) for _ in range(4)]
