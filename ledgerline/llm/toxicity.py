@@ -64,13 +64,14 @@ _DIGIT[ord("0") : ord("9") + 1] = True
 
 #: Labelled documents that word evidence is learned from, about: a sample by hash of the text.
 TRAINING_DOCUMENTS = 40_000
-#: Buckets for words and for their beginnings of these many letters.
+#: Buckets for words and for their beginnings of these many UTF-8 bytes. Letters outside ASCII
+#: take two or more, so words that start with them share shorter beginnings: this spares false alarms.
 FEATURES = 1 << 21
 HEADS = (4, 5, 6, 8)
 #: Evidence of a word beginning starts at so many documents with the usual share of toxic ones.
 #: One that as many documents hold overrules the shorter beginnings of its words.
 PRIOR_DOCUMENTS = 4.0
-#: Each letter that follows a known beginning leaves so much of its evidence.
+#: Each byte that follows a known beginning leaves so much of its evidence.
 UNKNOWN_LETTER = 0.97
 #: In long texts the second strongest word counts so much, since one word may look
 #: toxic by chance; in a text of ``FEW_WORDS`` half of that.
@@ -235,24 +236,32 @@ def _disguised(codes: np.ndarray, pairs: bool) -> np.ndarray:
     return np.concatenate([np.flatnonzero(beside), drawn[:-1][split], np.flatnonzero(alike)])
 
 
+def _utf8(codes: np.ndarray) -> np.ndarray:
+    """The text in UTF-8, with a space for each character outside ASCII that is no letter."""
+    codes = np.where((codes < 128) | (_SYMBOL[codes] > 0), codes, 32).astype("<u4")
+    text = codes.tobytes().decode("utf-32-le", "surrogatepass")
+    return np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+
+
 def _mixed(values: np.ndarray) -> np.ndarray:
     values = (values + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
     return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
 
 
 def word_features(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Feature buckets of a text, the word of each and its letters after it, and hashes of the words.
+    """Feature buckets of a text, the word of each and its bytes after it, and hashes of the words.
 
-    A word gives one feature for each of its beginnings of ``HEADS`` letters, and
+    A word gives one feature for each of its beginnings of ``HEADS`` bytes, and
     one for the whole if it has three at least. Shorter beginnings come first.
     """
-    letter = np.concatenate([[False], _SYMBOL[codes] > 0, [False]])
+    data = _utf8(codes)
+    letter = np.concatenate([[False], (_SYMBOL[data] > 0) | (data >= 128), [False]])
     edges = np.flatnonzero(letter[1:] != letter[:-1])
     lengths = edges[1::2] - edges[::2]
     first = np.cumsum(lengths) - lengths
-    letters = codes[letter[1:-1]].astype(np.uint64)
+    letters = data[letter[1:-1]].astype(np.uint64)
     places = (np.arange(len(letters)) - np.repeat(first, lengths)).astype(np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed((places << np.uint64(21)) | letters))])
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed((places << np.uint64(8)) | letters))])
     whole = sums[first + lengths] - sums[first]
     found, words, after = [], [], []
     for size in HEADS:
