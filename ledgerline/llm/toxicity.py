@@ -347,9 +347,9 @@ def _clean_counts(shared, wanted: np.ndarray):
 
 def _totals(counted: DataFrame, key: str, size: int) -> np.ndarray:
     """Counts of partitions added up, as one array of fixed size."""
-    rows = counted.groupBy(key).agg(F.sum("n").alias("n")).toPandas()
+    rows = counted.groupBy(key).agg(F.sum("n").alias("n")).toArrow()
     totals = np.zeros(size)
-    totals[rows[key].to_numpy(np.int64)] = rows["n"]
+    totals[rows[key].to_numpy()] = rows["n"].to_numpy()
     return totals
 
 
