@@ -32,7 +32,8 @@ OFFSET_TEXT = r"(Z|[+-][0-9]{2}:?[0-9]{2})\z"
 
 # A JSON string, matched without going back, so that long ones need no stack.
 STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
-FLAT_OBJECT = r"^\s*\{[^{}\[\]]*\}\s*\z"
+# What is left of an object once its strings are blanked; text in single quotes is not JSON.
+FLAT_OBJECT = r"^\s*\{[^{}\[\]']*\}\s*\z"
 
 RAW_SCHEMA = T.StructType([T.StructField(name, T.StringType(), True) for name in JSON_NAMES])
 

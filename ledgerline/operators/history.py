@@ -12,25 +12,56 @@ from ..session import cut_lineage
 from .decode import classify_messages, one_row_per_seq
 
 
-def transaction_history(messages: DataFrame) -> DataFrame:
+def transaction_history(messages: DataFrame, chunk_span: int = 1 << 28) -> DataFrame:
     """Every version of each transaction with the time it was valid.
 
     An id's accepted messages are taken in ``seq`` order. One whose decoded
     columns equal those before it is a retry and adds no version; contents that
     return later are a new one. ``valid_to`` is null for the current version.
+
+    Messages are compared within chunks of ``chunk_span`` in ``seq``, so that an
+    id with very many of them is spread over tasks. One row per id and chunk
+    then tells whether its first contents go on from the chunk before, how many
+    versions came earlier, and when the next one starts.
     """
     accepted = classify_messages(messages, keep=("log_time",)).where("reason IS NULL")
     rows = one_row_per_seq(accepted.select("transaction_id", *VALUE_COLUMNS, "seq", "log_time"))
-    by_id = Window.partitionBy("transaction_id").orderBy("seq")
+    chunk = ["transaction_id", "_chunk"]
+    in_chunk = Window.partitionBy(*chunk).orderBy("seq")
     contents = F.struct(*VALUE_COLUMNS)
-    changed = rows.withColumn("_repeated", F.lag(contents).over(by_id).eqNullSafe(contents)).where("NOT _repeated")
-    return changed.select(
+    starts = (
+        rows.withColumn("_chunk", F.expr(f"seq div {chunk_span}"))
+        .withColumn("_repeated", F.lag(contents).over(in_chunk).eqNullSafe(contents))
+        .where("NOT _repeated")
+        .withColumns({"_place": F.row_number().over(in_chunk), "_next": F.lead("log_time").over(in_chunk)})
+    )
+    ends = starts.groupBy(*chunk).agg(
+        F.min_by(contents, "seq").alias("_first"),
+        F.max_by(contents, "seq").alias("_last"),
+        F.min_by(F.struct("log_time", "_next"), "seq").alias("_times"),
+        F.count("*").alias("_starts"),
+    )
+    by_id = Window.partitionBy("transaction_id")
+    earlier = by_id.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    later = by_id.orderBy(F.desc("_chunk")).rowsBetween(Window.unboundedPreceding, -1)
+    goes_on = F.lag("_last").over(by_id.orderBy("_chunk")).eqNullSafe(F.col("_first")).cast("int")
+    new_from = F.when(F.col("_goes_on") == 0, F.struct(F.col("_times.log_time").alias("at"))).when(
+        F.col("_starts") > 1, F.struct(F.col("_times._next").alias("at"))
+    )
+    borders = ends.withColumn("_goes_on", goes_on).select(
+        *chunk,
+        "_goes_on",
+        "_starts",
+        F.coalesce(F.sum(F.col("_starts") - F.col("_goes_on")).over(earlier), F.lit(0)).alias("_before"),
+        F.last(new_from, ignorenulls=True).over(later).alias("_after"),
+    )
+    return starts.join(borders, chunk).where("_place > _goes_on").select(
         "transaction_id",
-        F.row_number().over(by_id).alias("version"),
+        (F.col("_before") + F.col("_place") - F.col("_goes_on")).cast("int").alias("version"),
         *VALUE_COLUMNS,
         F.col("seq").alias("first_seq"),
         F.col("log_time").alias("valid_from"),
-        F.lead("log_time").over(by_id).alias("valid_to"),
+        F.when(F.col("_place") < F.col("_starts"), F.col("_next")).otherwise(F.col("_after.at")).alias("valid_to"),
     )
 
 

@@ -42,7 +42,7 @@ from ..sources.files import write_folder
 from ..sources.keyed import KeyedTable
 from ..sources.search import reindex_mapping
 from ..sources.tables import read_messages, read_table
-from . import backfill
+from . import backfill, replay
 
 
 def _accepted(
@@ -234,7 +234,8 @@ def late_sale_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def transaction_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each transaction with the time it was valid, written to a folder."""
     use_utc(spark)
-    versions = history.transaction_history(read_messages(spark, tables_dir))
+    messages = read_messages(spark, tables_dir)
+    versions = history.transaction_history(messages, run.choose_chunk_span(messages))
     return write_folder(versions, new_work_folder(spark, "history"))
 
 
@@ -404,6 +405,12 @@ def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("messages"))
 
 
+def replay_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages that a repair saves, brought into the transactions table and the totals."""
+    use_utc(spark)
+    return replay.replay_quarantine(read_messages(spark, tables_dir), new_work_folder(spark, "replay"))
+
+
 def payload_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields and value types of all payloads per day of arrival, to notice new ones."""
     use_utc(spark)

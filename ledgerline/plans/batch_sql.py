@@ -9,6 +9,7 @@ values; documents are compared as parsed JSON.
 from __future__ import annotations
 
 from ..operators.decode import CLASSIFIED_MESSAGES_SQL
+from ..schema import JSON_NAMES
 
 
 def with_decoded(body: str) -> str:
@@ -405,6 +406,31 @@ SELECT doc_id, CASE WHEN held THEN 'replaced' ELSE 'added' END AS action, doc_ve
 FROM live""")
 
 
+# The same rules once more, over rejected payloads written anew with the known names only.
+REPLAY_QUARANTINE_SQL = with_decoded(f"""
+objects AS (
+  SELECT DISTINCT seq, msg_key, msg_value, json_keys(msg_value) AS names FROM classified
+  WHERE reason IS NOT NULL AND CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END
+),
+fields AS (
+  SELECT seq, msg_key, name, CASE WHEN list_contains(names, name) THEN name
+    ELSE list_filter(names, lambda x: lower(x) = lower(name))[-1] END AS sent, msg_value
+  FROM objects, (SELECT unnest({JSON_NAMES}) AS name)
+),
+sent_values AS (
+  SELECT seq, msg_key, name, CASE WHEN sent IS NOT NULL THEN json_extract(msg_value, '$."' || sent || '"') END AS sent FROM fields
+),
+repaired AS (
+  SELECT seq, msg_key, '{{' || string_agg('"' || name || '":' || CASE
+      WHEN name = 'transactionId' AND coalesce(CAST(sent AS VARCHAR), 'null') = 'null' THEN coalesce(CAST(to_json(msg_key) AS VARCHAR), 'null')
+      ELSE coalesce(CAST(sent AS VARCHAR), 'null') END, ',') || '}}' AS msg_value
+  FROM sent_values GROUP BY seq, msg_key
+),
+rescued AS (WITH {CLASSIFIED_MESSAGES_SQL.replace("FROM sale_messages", "FROM repaired")} SELECT * FROM decoded)
+SELECT *, seq = (SELECT max(seq) FROM (SELECT transaction_id, seq FROM decoded UNION ALL SELECT transaction_id, seq FROM rescued) a
+                 WHERE a.transaction_id = rescued.transaction_id) AS is_latest
+FROM rescued""")
+
 BATCH_SQL = {
     "decode_transactions": DECODE_TRANSACTIONS_SQL,
     "quarantine_messages": QUARANTINE_MESSAGES_SQL,
@@ -440,6 +466,7 @@ BATCH_SQL = {
     "transaction_history": TRANSACTION_HISTORY_SQL,
     "month_close_changes": MONTH_CLOSE_CHANGES_SQL,
     "customer_cohorts": CUSTOMER_COHORTS_SQL,
+    "replay_quarantine": REPLAY_QUARANTINE_SQL,
     "payload_field_drift": PAYLOAD_FIELD_DRIFT_SQL,
     "monthly_product_report": MONTHLY_PRODUCT_REPORT_SQL,
     "reindex_changes": REINDEX_CHANGES_SQL,

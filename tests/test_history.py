@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 from ledgerline.operators import decode, history, latest, totals
 from ledgerline.schema import MESSAGE_SCHEMA
@@ -33,6 +34,25 @@ def test_versions_skip_retries_and_keep_returning_contents(spark):
     ]
 
 
+def test_versions_do_not_depend_on_chunks(spark):
+    draw = random.Random(7)
+    sent = [(draw.choice("aaaaab"), draw.choice([1.0, 1.0, 1.0, 2.0])) for _ in range(300)]
+    rows = spark.createDataFrame(
+        [(i, None, payload(transactionId=k, totalAmount=x), "t", 0, i, JAN + dt.timedelta(hours=i)) for i, (k, x) in enumerate(sent)],
+        MESSAGE_SCHEMA,
+    )
+    expected = set()
+    for key in "ab":
+        mine = [(i, x) for i, (k, x) in enumerate(sent) if k == key]
+        firsts = [mine[n] for n in range(len(mine)) if n == 0 or mine[n][1] != mine[n - 1][1]]
+        ends = [JAN + dt.timedelta(hours=i) for i, _ in firsts[1:]] + [None]
+        expected |= {(key, n, x, i, end) for n, ((i, x), end) in enumerate(zip(firsts, ends), 1)}
+    for span in (1, 3, 40, 1000):
+        got = history.transaction_history(rows, span).collect()
+        assert {(r.transaction_id, r.version, r.total_amount, r.first_seq, r.valid_to) for r in got} == expected
+        assert len(got) == len(expected)
+
+
 def test_months_change_by_late_sales_and_corrections(spark):
     got = {tuple(r) for r in history.month_close_changes(sales(spark)).collect()}
     assert got == {(2025, 1, 13.9, 7.0, -5.0, 15.9), (2025, 2, 5.0, 0.0, 0.0, 5.0)}
