@@ -141,13 +141,18 @@ def near_links(fingerprints: DataFrame, radius: int = 4) -> DataFrame:
     )
     tiles = cut_lineage(tiles)
     whole = tiles.where(~large).select("left", F.lit(None).cast("array<bigint>").alias("right"))
+    # Joined by population count too, so that the tiles of one group are compared in many tasks.
     other = tiles.where(large).select(
-        *group, F.col("ones").alias("ones2"), F.col("part").alias("part2"), F.col("left").alias("right")
+        *group,
+        F.explode(F.sequence(F.col("ones") - radius, "ones")).alias("ones"),
+        F.col("ones").alias("ones2"),
+        F.col("part").alias("part2"),
+        F.col("left").alias("right"),
     )
     pairs = (
         tiles.where(large)
-        .join(other, group)
-        .where(f"ones2 - ones BETWEEN 0 AND {radius} AND (ones2 > ones OR part2 >= part)")
+        .join(other, [*group, "ones"])
+        .where("ones2 > ones OR part2 >= part")
         .select("left", "right")
     )
     return whole.unionByName(pairs).mapInPandas(_compare_tiles(radius), "node long, root long").distinct()
