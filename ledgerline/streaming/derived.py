@@ -130,41 +130,47 @@ _DAY_SCHEMA = T.StructType(
     [T.StructField("transaction_date", T.DateType()), T.StructField("total", TOTAL)]
 )
 _DELTA_SCHEMA = "transaction_date date, exact decimal(30,2), large double"
-_ID_STATE_SCHEMA = "day date, exact decimal(30,2), large double, seq long"
+# Groups that transaction ids are dealt to. A call of the state function costs about as much as
+# hundreds of ids in it, and a group's state is written anew when one of its ids changes.
+ID_GROUPS = 1 << 16
 
 
-def _latest_version_deltas_fn():
-    """The per-id state function, built as a closure so it ships by value.
+def _newest_version_deltas_fn():
+    """The state function of one group of ids, built as a closure so it ships by value.
 
     Python workers then need only pandas, not this package on their path.
     """
 
     def deltas(key, frames, state):
-        """Per transaction id: day-total changes caused by its newest version.
+        """Day-total changes caused by the newest versions of the group's ids.
 
-        State holds the id's current day, amount and seq. A newer version takes
-        its old amount off the old day and puts the new amount on the new day;
-        every day a message names gets a zero row so that the day exists. Rows
-        are read one Arrow batch at a time, so an id may have any number.
+        State holds each id's current seq, day and amount as JSON. A newer version
+        takes the old amount off the old day and puts its own on the new day; every
+        day a message names gets a zero row so that the day exists. Rows are read
+        one Arrow batch at a time, so an id may have any number.
         """
+        import json
+
         import pandas as pd
 
-        old = tuple(state.get) if state.exists else None
-        newest, out = old, {}
+        known = json.loads(state.get[0]) if state.exists else {}
+        newer, days = {}, set()
         for rows in frames:
-            for day, exact, large, seq in zip(rows["day"], rows["exact"], rows["large"], rows["seq"]):
-                out.setdefault(day, (exact - exact, 0.0))
-                if newest is None or seq > newest[3]:
-                    newest = (day, exact, float(large), int(seq))
-        if newest != old:
-            if old is not None:
-                exact, large = out.get(old[0], (0, 0.0))
-                out[old[0]] = exact - old[1], large - old[2]
-            exact, large = out[newest[0]]
-            out[newest[0]] = exact + newest[1], large + newest[2]
-            state.update(newest)
-        exact, large = zip(*out.values())
-        yield pd.DataFrame({"transaction_date": list(out), "exact": exact, "large": large})
+            for sale in map(json.loads, rows["sale"]):
+                name, sale = sale["id"], [sale["seq"], sale["day"], sale["cents"], sale["large"]]
+                days.add(sale[1])
+                current = newer.get(name) or known.get(name)
+                if current is None or sale[0] > current[0]:
+                    newer[name] = sale
+        out = [(day, 0, 0.0) for day in days.difference(sale[1] for sale in newer.values())]
+        for name, (_, day, cents, large) in newer.items():
+            if name in known:
+                _, old_day, old_cents, old_large = known[name]
+                out.append((old_day, -old_cents, -old_large))
+            out.append((day, cents, large))
+        if newer:
+            state.update((json.dumps({**known, **newer}, separators=(",", ":")),))
+        yield pd.DataFrame(out, columns=["day", "cents", "large"])
 
     return deltas
 
@@ -172,24 +178,35 @@ def _latest_version_deltas_fn():
 def latest_version_deltas(messages: DataFrame, dedupe: bool = True) -> DataFrame:
     """A stream of signed per-day amount changes, one id's newest version at a time.
 
-    The latest version of every id lives in the streaming state store, keyed
-    by transaction id, so state grows with ids but is checkpointed
-    incrementally instead of being rewritten per micro-batch.
+    The latest version of every id lives in the streaming state store, where
+    ids share :data:`ID_GROUPS` entries, so state grows with ids but only the
+    entries a micro-batch changes are written.
     """
     accepted = dec.decode_transactions(messages, on_error="quarantine", one_per_seq=False)
-    rows = accepted.select(
-        "transaction_id",
-        utc_date(F.col("transaction_date")).alias("day"),
-        parts(F.col("total_amount")).alias("amount"),
+    amount = parts(F.col("total_amount"))
+    sale = F.struct(
+        F.col("transaction_id").alias("id"),
         "seq",
-    ).select("transaction_id", "day", "amount.*", "seq")
-    return drop_copies(rows, dedupe).groupBy("transaction_id").applyInPandasWithState(
-        _latest_version_deltas_fn(),
-        outputStructType=_DELTA_SCHEMA,
-        stateStructType=_ID_STATE_SCHEMA,
+        F.unix_date(utc_date(F.col("transaction_date"))).alias("day"),
+        (amount["exact"] * 100).cast("long").alias("cents"),
+        amount["large"].alias("large"),
+    )
+    # One text column: each further column of a group costs more to hand to Python than its rows do.
+    rows = accepted.select(
+        F.pmod(F.xxhash64("transaction_id"), F.lit(ID_GROUPS)).alias("id_group"), F.to_json(sale).alias("sale"), "seq"
+    )
+    changes = drop_copies(rows, dedupe).drop("seq").groupBy("id_group").applyInPandasWithState(
+        _newest_version_deltas_fn(),
+        outputStructType="day int, cents long, large double",
+        stateStructType="versions string",
         outputMode="append",
         timeoutConf="NoTimeout",
     )
+    return changes.select(
+        F.date_from_unix_date("day").alias("transaction_date"),
+        (F.col("cents").cast("decimal(20,0)") / 100).cast(SUMMED_CENTS).alias("exact"),
+        "large",
+    )
 
 
 def start_reconciled_totals_queries(
@@ -201,7 +218,7 @@ def start_reconciled_totals_queries(
 ) -> list[StreamingQuery]:
     """Keep reconciled day totals in ``folder/days``.
 
-    Two queries: per-id state turns versions into signed day deltas (appended
+    Two queries: state per id turns versions into signed day deltas (appended
     to ``folder/deltas``), and a streaming sum per day upserts the changed
     days. With ``trigger=None`` the first drains before the second starts.
     """

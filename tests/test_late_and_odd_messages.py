@@ -115,3 +115,22 @@ def test_large_amounts_stop_no_job(spark, scratch_dir, amount):
     for query in derived.start_reconciled_totals_queries(stream, f"{scratch_dir}/days", f"{scratch_dir}/days-state", None):
         query.awaitTermination()
     assert [r.total_sales for r in derived.reconciled_day_totals(spark, f"{scratch_dir}/days").collect()] == [amount]
+
+
+def test_ids_of_one_state_entry_keep_their_own_newest_version(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(derived, "ID_GROUPS", 1)
+    parts = [
+        [message(1, totalAmount=0.1), message(2, totalAmount=5.0), message(6, transactionId='q"ö', totalAmount=-1.5)],
+        [message(4, transactionId="t1", totalAmount=0.3, transactionDate="2025-01-02"), message(6, transactionId='q"ö', totalAmount=-1.5)],
+        [message(3, transactionId="t1", totalAmount=9.0, transactionDate="2025-01-03")],
+    ]
+    for i, rows in enumerate(parts):
+        spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch_dir}/landing/part={i}")
+        stream = pipeline.read_message_files(spark, f"{scratch_dir}/landing")
+        queries = derived.start_reconciled_totals_queries(stream, f"{scratch_dir}/days", f"{scratch_dir}/state", None)
+        for query in queries:
+            query.awaitTermination()
+    days = {str(r.transaction_date): r.total_sales for r in derived.reconciled_day_totals(spark, f"{scratch_dir}/days").collect()}
+    assert days == {"2025-01-01": 3.5, "2025-01-02": 0.3, "2025-01-03": 0.0}
+    entries = {s["operatorName"]: s["numRowsTotal"] for s in queries[0].lastProgress["stateOperators"]}
+    assert entries["applyInPandasWithState"] == 1
