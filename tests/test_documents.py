@@ -84,3 +84,11 @@ def test_drift_statuses(spark):
     ).unionByName(spark.createDataFrame([("idx", "{}")], "doc_id string, doc string"))
     got = {r.transaction_id: r.status for r in doc.index_table_drift(index, tx).collect()}
     assert got == {"diff": "differs", "tab": "only_in_table", "idx": "only_in_index"}
+
+
+def test_documents_are_split_after_one_parse(spark):
+    rows = [("a", '{"transactionDate":1000,"n":1}'), ("b", '{"transactionDate":"x"}'), ("c", "no JSON")]
+    both = doc.reindexed_or_rejected(spark.createDataFrame(rows, "doc_id string, doc string"))
+    copied, rejected = doc.split_reindexed(both)
+    assert [tuple(r) for r in copied.collect()] == [("a", '{"transactionDate":"1970-01-01T00:00:01","n":1}')]
+    assert {(r.doc_id, r.doc) for r in rejected.collect()} == set(rows[1:])
