@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 
+from ledgerline.operators import decode as dec
 from ledgerline.plans import batch
 
+from .builders import messages, payload
+
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
@@ -35,3 +38,7 @@ def test_running_totals_decode_once(spark, data_dir):
 def test_category_totals_never_window_a_whole_category(spark, data_dir):
     plan = plan_of(batch.sales_by_category(spark, f"{data_dir}/sf0.001"))
     assert "Window" not in plan
+
+
+def test_payloads_are_checked_without_rewriting_them(spark):
+    assert "regexp_replace(msg_value" not in plan_of(dec.classify_messages(messages(spark, [payload()])))
