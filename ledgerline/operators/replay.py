@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.decode import field_names, raw_fields, rejection_reason, timestamp_value, typed_columns
+from ..functions.decode import field_names, parsed_values, raw_fields, rejection_reason, typed_columns
 from ..schema import COLUMNS, JSON_NAMES
 from ..session import setting
 from ..sources.files import write_folder
@@ -52,11 +52,11 @@ def repair_messages(rejected: DataFrame, path: str) -> DataFrame:
         raw = F.col("_raw").withField("transactionId", F.coalesce("_raw.transactionId", "msg_key"))
         known = F.map_values(F.map_filter("_values", lambda name, _: name.isin(*JSON_NAMES)))
         flat = ~F.exists(known, lambda value: F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)"))
-        ts = timestamp_value(F.col("_raw.transactionDate"))
+        typed = F.struct(*parsed_values(F.col("_raw")))
         no_names = F.when(F.col("_values").isNotNull(), F.array().cast("array<string>"))
-        reason = rejection_reason(F.col("msg_value"), raw, flat, no_names, ts)
+        reason = rejection_reason(F.col("msg_value"), raw, flat, no_names, typed)
         return write_folder(
-            parsed.select("seq", "msg_key", "msg_value", reason.alias("reason"), *typed_columns(raw, ts)), path
+            parsed.select("seq", "msg_key", "msg_value", reason.alias("reason"), *typed_columns(raw, typed)), path
         )
 
 

@@ -40,5 +40,12 @@ def test_category_totals_never_window_a_whole_category(spark, data_dir):
     assert "Window" not in plan
 
 
+def test_decoding_is_compiled(spark, capsys):
+    """The JVM interprets methods over 8,000 bytes, which takes several times as long."""
+    dec.classify_messages(messages(spark, [payload()])).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_payloads_are_checked_without_rewriting_them(spark):
     assert "regexp_replace(msg_value" not in plan_of(dec.classify_messages(messages(spark, [payload()])))
