@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from ledgerline.operators import decode as dec
+from ledgerline.operators import documents as doc
 from ledgerline.plans import batch
 
 from .builders import messages, payload
@@ -49,3 +50,9 @@ def test_decoding_is_compiled(spark, capsys):
 
 def test_payloads_are_checked_without_rewriting_them(spark):
     assert "regexp_replace(msg_value" not in plan_of(dec.classify_messages(messages(spark, [payload()])))
+
+
+def test_reindex_takes_only_documents_with_nested_dates_apart(spark):
+    docs = spark.createDataFrame([("a", '{"transactionDate":0}')], "doc_id string, doc string")
+    generated = [line for line in plan_of(doc.reindexed_or_rejected(docs)).splitlines() if "Generate" in line]
+    assert generated and not any("map<string,variant>" in line or "MapType" in line for line in generated)
