@@ -16,12 +16,13 @@ def _without_customers(rows: DataFrame, text: str, customers: DataFrame) -> Data
 
     Adds ``erased``. Other texts and other fields stay as they are.
     """
+    # Only the text and the customer go through the join; the few texts to change are parsed again after it.
     parsed = F.when(is_one_value(F.col(text)), F.try_parse_json(text))
-    read = rows.select("*", once(F.try_variant_get(parsed, "$", "map<string,variant>").alias("_fields")))
-    read = read.withColumn("_customer", F.try_variant_get(F.col("_fields")["customerId"], "$", "string"))
+    read = rows.select("*", once(F.try_variant_get(parsed, "$.customerId", "string").alias("_customer")))
     listed = customers.select(F.col("customer_id").alias("_customer"), F.lit(True).alias("erased"))
     nobody = F.try_parse_json(F.lit("null"))
-    cleaned = F.transform_values("_fields", lambda name, value: F.when(name == "customerId", nobody).otherwise(value))
+    fields = F.try_variant_get(F.try_parse_json(text), "$", "map<string,variant>")
+    cleaned = F.transform_values(fields, lambda name, value: F.when(name == "customerId", nobody).otherwise(value))
     return (
         read.join(listed, "_customer", "left")
         .withColumn("erased", F.coalesce("erased", F.lit(False)))
@@ -40,7 +41,8 @@ def erase_customers(
     Nothing else about a record changes, so totals stay the same. A repeated
     name in a JSON object counts by its last value.
     """
-    customers = customers.where("customer_id IS NOT NULL").select("customer_id").distinct()
+    # The list may take a pass over the whole topic, and three stores read it. It names people, so it is not written.
+    customers = customers.where("customer_id IS NOT NULL").select("customer_id").distinct().persist()
     listed = customers.withColumn("erased", F.lit(True))
     table = transactions.join(listed, "customer_id", "left").withColumn("erased", F.coalesce("erased", F.lit(False)))
     kept = F.when(~F.col("erased"), F.col("customer_id"))
@@ -50,7 +52,10 @@ def erase_customers(
             "table": table.withColumn("customer_id", kept).select(*transactions.columns, "erased"),
             "index": _without_customers(index, "doc", customers),
         }
-        stores = {name: write_folder(rows, f"{folder}/{name}") for name, rows in cleaned.items()}
+        try:
+            stores = {name: write_folder(rows, f"{folder}/{name}") for name, rows in cleaned.items()}
+        finally:
+            customers.unpersist()
 
     def changed(name: str, key: str, content: Column) -> DataFrame:
         rows = stores[name].where("erased")

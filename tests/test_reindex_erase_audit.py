@@ -46,6 +46,21 @@ def test_erased_customers_are_gone(spark, scratch_dir):
     assert erase.erase_customers(listed, topic.drop("erased"), table.drop("erased"), index.drop("erased"), f"{scratch_dir}/2").count() == 0
 
 
+def test_list_of_customers_is_computed_once(spark, scratch_dir):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    customers = spark.createDataFrame([("c1",)], "customer_id string").coalesce(1).mapInPandas(count, "customer_id string")
+    table = spark.createDataFrame([], TRANSACTION_SCHEMA)
+    index = spark.createDataFrame([], "doc_id string, doc string")
+    erase.erase_customers(customers, messages(spark, [payload()]), table, index, scratch_dir).collect()
+    assert seen.value == 1
+
+
 def test_repeated_names_count_by_their_last_value(spark):
     rows = messages(spark, ['{"a":1,"a":"x","b":{"c":1}}', '{"a":"y"}', '{"a":2}} ', "[]"])
     found = payload_fields.payload_field_drift(rows).collect()
