@@ -7,6 +7,7 @@ import re
 from ledgerline.operators import decode as dec
 from ledgerline.operators import documents as doc
 from ledgerline.plans import batch
+from ledgerline.sources.keyed import KeyedTable
 
 from .builders import messages, payload
 
@@ -56,3 +57,12 @@ def test_reindex_takes_only_documents_with_nested_dates_apart(spark):
     docs = spark.createDataFrame([("a", '{"transactionDate":0}')], "doc_id string, doc string")
     generated = [line for line in plan_of(doc.reindexed_or_rejected(docs)).splitlines() if "Generate" in line]
     assert generated and not any("map<string,variant>" in line or "MapType" in line for line in generated)
+
+
+def test_keyed_tables_read_only_the_columns_asked_for(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 1, "x")], "k string, n int, text string")
+    table = KeyedTable(spark, f"{scratch_dir}/t", rows.schema, ["k"])
+    table.create_if_missing(rows)
+    table.merge(rows, 1)
+    scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan_of(table.read().select("n")))
+    assert len(scans) == 2 and not any("text" in scan for scan in scans)
