@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 
 from ..operators.latest import keep_latest
 
+#: Documents and rows of one table are much alike, which this codec turns into far smaller files.
+COMPRESSION = "zstd"
+
 _MARKER = re.compile(r"/commits/kind=(changes|whole)/version=(\d+)/")
 _MISSING = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
@@ -118,7 +121,8 @@ class KeyedTable:
         return keep_latest(merged, self.key, "version").select(*self.schema.fieldNames())
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/{kind}/version={version}")
+        files = rows.select(*self.schema.fieldNames()).write.mode("overwrite").option("compression", COMPRESSION)
+        files.parquet(f"{self.path}/{kind}/version={version}")
         marker = self.spark.range(1).select(F.lit(True).alias("committed"))
         marker.write.mode("overwrite").parquet(f"{self.path}/commits/kind={kind}/version={version}")
         self._written.add((kind, version))

@@ -50,7 +50,7 @@ from ..schema import (
     TRANSACTIONS_KEY,
 )
 from ..operators.upsert import merge_by_key
-from ..sources.keyed import KeyedTable, start_version
+from ..sources.keyed import COMPRESSION, KeyedTable, start_version
 from ..sources.search import reindex_mapping
 
 # Interval between micro-batches (and checkpoints) of the running job.
@@ -253,7 +253,7 @@ class Targets:
             else:
                 mapping = self.spark.createDataFrame([(json.dumps(reindex_mapping()),)], "mapping string")
                 mapping.write.mode("overwrite").json(f"{self.reindexed}/mapping")
-                copied.write.mode("overwrite").parquet(f"{self.reindexed}/index")
+                copied.write.mode("overwrite").option("compression", COMPRESSION).parquet(f"{self.reindexed}/index")
             rejected.write.mode("overwrite").parquet(f"{self.reindexed}/rejected")
         finally:
             documents.unpersist()

@@ -66,3 +66,9 @@ def test_keyed_tables_read_only_the_columns_asked_for(spark, scratch_dir):
     table.merge(rows, 1)
     scans = re.findall(r"ReadSchema: struct<([^>]*)>", plan_of(table.read().select("n")))
     assert len(scans) == 2 and not any("text" in scan for scan in scans)
+
+
+def test_keyed_tables_are_compressed_well(spark, scratch_dir):
+    table = KeyedTable(spark, f"{scratch_dir}/t", spark.range(1).schema, ["id"])
+    table.create_if_missing(spark.range(1))
+    assert all(name.endswith(".zstd.parquet") for name in table.read().inputFiles())
